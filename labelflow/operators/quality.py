@@ -103,30 +103,28 @@ def cardinality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def cardinality_profile_approx(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct counts per column (HyperLogLog++), one scan per table.
-
-    Columns whose estimate is below ``exact_below`` are counted exactly in a
-    second, narrow pass, so the constant and low classes stay exact.
+def cardinality_profile_approx(tables: dict[str, DataFrame], rsd: float = 0.01,
+                               exact_below: int = 10) -> DataFrame:
+    """Approximate distinct counts per column with HyperLogLog++ sketches.
+
+    The table is laid out long as (column, value); each partition merges one
+    sketch per column before the shuffle, so memory is bounded whatever the
+    row count.  Columns estimated below ``exact_below`` are recounted exactly
+    (they have few values), so the constant and low classes stay exact.
     """
-    exact_below = 10
     parts = []
     for name, df in tables.items():
-        aggs = [F.count("*").alias("_rows")]
-        for f in df.schema.fields:
-            c = F.col(f"`{f.name}`")
-            aggs.append((F.approx_count_distinct(c, rsd) + F.max(c.isNull().cast("int"))).alias(f"d_{f.name}"))
-        row = df.agg(*aggs).collect()[0]
-        rows = row["_rows"]
-        small = [f.name for f in df.schema.fields if (row[f"d_{f.name}"] or 0) < exact_below]
-        exact = {}
-        if small:
-            sub = df.select(*[F.col(f"`{c}`") for c in small])
-            counted = cardinality_profile({name: sub}).select("column", "distinct").collect()
-            exact = {r["column"]: r["distinct"] for r in counted}
-        data = [(name, c, rows, int(exact.get(c, row[f"d_{c}"] or 0))) for c in df.columns]
-        res = df.sparkSession.createDataFrame(data, "dataset string, column string, rows bigint, distinct bigint")
-        parts.append(res.withColumn("cardinality", _classify(F.col("distinct"), F.col("rows"))))
+        pairs = df.select(F.explode(F.array(*_as_text(df))).alias("p")).select("p.column", "p.value")
+        est = pairs.groupBy("column").agg(
+            (F.approx_count_distinct("value", rsd) + F.max(F.col("value").isNull().cast("int"))).alias("_est"))
+        small = pairs.join(F.broadcast(est.filter(F.col("_est") < exact_below).select("column")), "column") \
+                     .distinct().groupBy("column").agg(F.count("*").alias("_exact"))
+        rows = df.count()
+        cols = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "column string, _i int")
+        res = cols.join(est, "column", "left").join(small, "column", "left").orderBy("_i")
+        parts.append(res.select(F.lit(name).alias("dataset"), "column", F.lit(rows).cast("long").alias("rows"),
+                                F.coalesce("_exact", "_est", F.lit(0)).cast("long").alias("distinct"))
+                     .withColumn("cardinality", _classify(F.col("distinct"), F.col("rows"))))
     return _union(parts)
 
 

@@ -211,3 +211,77 @@ def top_ports(spark, base_dir):
 
 def biflow_audit_report(spark, base_dir):
     return flow_audit.biflow_audit_report({"biflow_records": _biflows(spark, base_dir)})
+
+
+# ---- two-way flows from captures -------------------------------------------
+
+def _flow_parts(spark, base_dir):
+    from labelflow.operators import biflows
+    fp = biflows.flow_packets(load_table(spark, base_dir, "capture_frames"))
+    return biflows, fp
+
+
+def assemble_flows(spark, base_dir):
+    biflows, fp = _flow_parts(spark, base_dir)
+    return biflows.flow_core(fp).select(*biflows.FLOW_KEY_OUT, "packets")
+
+
+def _core_features(spark, base_dir, cols):
+    biflows, fp = _flow_parts(spark, base_dir)
+    return biflows.flow_core(fp).select(*biflows.FLOW_KEY_OUT, *cols)
+
+
+def flow_volume_features(spark, base_dir):
+    return _core_features(spark, base_dir, [
+        "flow_duration", "tot_fwd_pkts", "tot_bwd_pkts", "totlen_fwd_pkts", "totlen_bwd_pkts", "flow_byts_s",
+        "flow_pkts_s", "fwd_pkts_s", "bwd_pkts_s", "down_up_ratio"])
+
+
+def flow_size_features(spark, base_dir):
+    return _core_features(spark, base_dir, [
+        "fwd_pkt_len_max", "fwd_pkt_len_min", "fwd_pkt_len_mean", "fwd_pkt_len_std",
+        "bwd_pkt_len_max", "bwd_pkt_len_min", "bwd_pkt_len_mean", "bwd_pkt_len_std",
+        "pkt_len_max", "pkt_len_min", "pkt_len_mean", "pkt_len_std", "pkt_len_var", "pkt_size_avg",
+        "fwd_header_len", "bwd_header_len", "fwd_seg_size_avg", "bwd_seg_size_avg", "fwd_seg_size_min",
+        "fwd_act_data_pkts"])
+
+
+def flow_iat_features(spark, base_dir):
+    return _core_features(spark, base_dir, [
+        "flow_iat_mean", "flow_iat_max", "flow_iat_min", "flow_iat_std",
+        "fwd_iat_tot", "fwd_iat_max", "fwd_iat_min", "fwd_iat_mean", "fwd_iat_std",
+        "bwd_iat_tot", "bwd_iat_max", "bwd_iat_min", "bwd_iat_mean", "bwd_iat_std"])
+
+
+def flow_flag_features(spark, base_dir):
+    return _core_features(spark, base_dir, [
+        "fwd_psh_flags", "bwd_psh_flags", "fwd_urg_flags", "bwd_urg_flags", "fin_flag_cnt", "syn_flag_cnt",
+        "rst_flag_cnt", "psh_flag_cnt", "ack_flag_cnt", "urg_flag_cnt", "ece_flag_cnt", "cwr_flag_count",
+        "init_fwd_win_byts", "init_bwd_win_byts"])
+
+
+def flow_subflow_features(spark, base_dir):
+    return _core_features(spark, base_dir, [
+        "subflow_fwd_pkts", "subflow_bwd_pkts", "subflow_fwd_byts", "subflow_bwd_byts"])
+
+
+def flow_activity_features(spark, base_dir):
+    biflows, fp = _flow_parts(spark, base_dir)
+    keys = biflows.flow_core(fp).select(*biflows.FLOW, *biflows.FLOW_KEY_OUT)
+    act = biflows.flow_activity(fp)
+    return keys.join(act, on=biflows.FLOW, how="inner").select(
+        *biflows.FLOW_KEY_OUT, "active_max", "active_min", "active_mean", "active_std",
+        "idle_max", "idle_min", "idle_mean", "idle_std")
+
+
+def flow_bulk_features(spark, base_dir, gap_s: float = 1.0):
+    biflows, fp = _flow_parts(spark, base_dir)
+    keys = biflows.flow_core(fp).select(*biflows.FLOW, *biflows.FLOW_KEY_OUT)
+    bulk = biflows.flow_bulk(fp, gap_us=int(gap_s * 1_000_000))
+    out = keys.join(bulk, on=biflows.FLOW, how="left").fillna(0.0, subset=biflows.BULK_COLUMNS)
+    return out.select(*biflows.FLOW_KEY_OUT, *biflows.BULK_COLUMNS)
+
+
+def build_biflow_dataset(spark, base_dir):
+    from labelflow.operators import biflows
+    return biflows.build_biflow_dataset(load_table(spark, base_dir, "capture_frames"))
