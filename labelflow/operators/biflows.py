@@ -29,7 +29,7 @@ SUBFLOW_GAP_US = 1 * 1_000_000
 BULK_GAP_US = 1 * 1_000_000
 BULK_MIN_PACKETS = 4
 
-CONV = ["run_id", "source_file", "protocol", "lo_ip", "lo_port", "hi_ip", "hi_port"]
+CONV = ["run_id", "source_file", "proto", "lo_ip", "lo_port", "hi_ip", "hi_port"]
 FLOW = CONV + ["flow_seq"]
 
 # TCP flag bit numbers.
@@ -50,7 +50,7 @@ def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US) -> DataFr
     icmp = F.col("transport_protocol") == "ICMP"
     sport = F.when(icmp, F.lit(-1)).otherwise(F.coalesce("src_port", "udp_sport"))
     dport = F.when(icmp, F.lit(-1)).otherwise(F.coalesce("dst_port", "udp_dport"))
-    p = p.select("run_id", "source_file", "frame_no", "ts_us", F.col("ip_proto").alias("protocol"),
+    p = p.select("run_id", "source_file", "frame_no", "ts_us", F.col("ip_proto").alias("proto"),
                  "ip_src", "ip_dst", sport.cast("int").alias("sport"), dport.cast("int").alias("dport"),
                  F.coalesce("payload_len", F.lit(0)).cast("long").alias("payload"),
                  F.coalesce("header_len", F.lit(0)).cast("long").alias("hdr"),
@@ -92,7 +92,7 @@ def _key_columns() -> list[Column]:
     return [F.col("run_id"), F.col("source_file"),
             F.col("first.ip_src").alias("src_ip"), F.col("first.ip_dst").alias("dst_ip"),
             F.col("first.sport").alias("src_port"), F.col("first.dport").alias("dst_port"),
-            F.col("protocol").cast("int").alias("protocol"),
+            F.col("proto").cast("int").alias("protocol"),
             (F.col("first.ts_us") / F.lit(1e6)).alias("timestamp")]
 
 
@@ -113,7 +113,7 @@ def flow_core(fp: DataFrame) -> DataFrame:
     """Per flow: key, volumes, sizes, inter-arrival times, flags and subflows."""
     fwd, bwd = F.col("fwd"), ~F.col("fwd")
     pay, hdr = F.col("payload"), F.col("hdr")
-    tcp = F.col("protocol") == 6
+    tcp = F.col("proto") == 6
 
     def first_win(cond):
         return F.min_by(F.struct(F.col("tcp_window").alias("w")), F.when(cond, F.struct("ts_us", "frame_no")))

@@ -60,7 +60,7 @@ def protocol_by_class(flows: DataFrame) -> DataFrame:
     if not protocols:
         return classes.select(F.col(LABEL).alias("label"), F.lit(None).cast("int").alias("protocol"),
                               F.lit(0).cast("long").alias("flows")).limit(0)
-    wide = classes.groupBy(LABEL).pivot("protocol", protocols).agg(F.count("*")).fillna(0)
+    wide = classes.groupBy(LABEL).pivot("protocol", protocols).agg(F.count(F.lit(1))).fillna(0)
     entries = [F.struct(F.lit(p).cast("int").alias("protocol"), F.col(f"`{p}`").cast("long").alias("flows"))
                for p in protocols]
     return wide.select(F.col(LABEL).alias("label"), F.explode(F.array(*entries)).alias("e")) \
