@@ -285,3 +285,26 @@ def flow_bulk_features(spark, base_dir, gap_s: float = 1.0):
 def build_biflow_dataset(spark, base_dir):
     from labelflow.operators import biflows
     return biflows.build_biflow_dataset(load_table(spark, base_dir, "capture_frames"))
+
+
+# ---- capture files ---------------------------------------------------------
+
+def inter_arrival_stats(spark, base_dir):
+    from labelflow.operators import captures
+    return captures.inter_arrival_stats(load_table(spark, base_dir, "capture_frames"))
+
+
+def inter_arrival_stats_approx(spark, base_dir):
+    from labelflow.operators import captures
+    return captures.inter_arrival_stats(load_table(spark, base_dir, "capture_frames"), approx_accuracy=10_000)
+
+
+def capture_inventory(spark, base_dir):
+    from labelflow.operators import captures
+    return captures.capture_inventory(load_table(spark, base_dir, "capture_listing"),
+                                      load_table(spark, base_dir, "capture_frames"))
+
+
+def merge_captures(spark, base_dir):
+    from labelflow.operators import captures
+    return captures.merge_captures(load_table(spark, base_dir, "capture_frames"))
