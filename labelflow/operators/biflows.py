@@ -22,6 +22,7 @@ from labelflow.operators.labels import binary_label
 from labelflow.operators.packets import class_of_file
 from labelflow.operators.sequences import ordered_scan
 from labelflow.schemas import BIFLOW_FEATURES, FLOW_KEY, LABEL_CODES
+from labelflow.session import materialize
 
 FLOW_TIMEOUT_US = 120 * 1_000_000
 IDLE_US = 5 * 1_000_000
@@ -60,6 +61,7 @@ def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US) -> DataFr
     lo, hi = F.least(a, bb), F.greatest(a, bb)
     p = p.withColumns({"lo_ip": lo["ip"], "lo_port": lo["port"], "hi_ip": hi["ip"], "hi_port": hi["port"]})
     p = p.withColumn("from_lo", (F.col("ip_src") == F.col("lo_ip")) & (F.col("sport") == F.col("lo_port")))
+    p = materialize(p)
     # Pass 1: previous packet of the conversation, last packet from each endpoint,
     # and the previous payload packet.
     pay = F.col("payload") > 0
@@ -77,15 +79,16 @@ def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US) -> DataFr
     }, carries={"first": (F.when(F.col("new_flow"), F.struct(
         F.col("ip_src").alias("ip_src"), F.col("sport").alias("sport"), F.col("ip_dst").alias("ip_dst"),
         F.col("dport").alias("dport"), F.col("ts_us").alias("ts_us"))), True)})
+    p = materialize(p)
     start = F.col("first.ts_us")
     fwd = (F.col("ip_src") == F.col("first.ip_src")) & (F.col("sport") == F.col("first.sport"))
     prev_dir = F.when(F.col("from_lo"), F.col("prev_lo_ts")).otherwise(F.col("prev_hi_ts"))
-    return p.select(
+    return materialize(p.select(
         *FLOW, "seg_seq", "frame_no", "ts_us", fwd.alias("fwd"), "from_lo", "payload", "hdr", "bits", "tcp_window",
         F.when(~F.col("new_flow"), gap).alias("gap_us"),
         F.when(prev_dir >= start, F.col("ts_us") - prev_dir).alias("dir_gap_us"),
         F.col("first").alias("first"),
-        F.when(F.col("prev_pay.ts") >= start, F.col("prev_pay")).alias("prev_pay"))
+        F.when(F.col("prev_pay.ts") >= start, F.col("prev_pay")).alias("prev_pay")))
 
 
 def _key_columns() -> list[Column]:

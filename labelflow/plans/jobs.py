@@ -7,7 +7,7 @@ returns a DataFrame.  Nothing is collected; the caller decides how to act.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelflow.operators import alignment, flow_audit, flow_stats, labels, packets, quality
@@ -308,3 +308,105 @@ def capture_inventory(spark, base_dir):
 def merge_captures(spark, base_dir):
     from labelflow.operators import captures
     return captures.merge_captures(load_table(spark, base_dir, "capture_frames"))
+
+
+# ---- leakage audit ---------------------------------------------------------
+
+def leakage_screen(spark, base_dir):
+    from labelflow.operators import leakage
+    return leakage.leakage_screen(quality.cardinality_profile(_imported(spark, base_dir)))
+
+
+def _packets_with_row_no(spark, base_dir):
+    return with_row_numbers(load_table(spark, base_dir, "packet_records"))
+
+
+def encode_features(spark, base_dir):
+    from labelflow.operators import leakage
+    enc = leakage.encode_for_probe(_packets_with_row_no(spark, base_dir))
+    return enc.select("row_no", *[c for c in enc.columns if c != "row_no"])
+
+
+def feature_stats_by_class(spark, base_dir):
+    from labelflow.operators import leakage
+    return leakage.feature_stats_by_class(load_table(spark, base_dir, "packet_records"))
+
+
+def stratified_split(spark, base_dir, seed: int = 42):
+    from labelflow.operators import leakage
+    split = leakage.stratified_split(_packets_with_row_no(spark, base_dir), "Label_binary", seed=seed)
+    return split.select("row_no", F.col("Label_binary").cast("int").alias("label"), "split")
+
+
+class Probe:
+    """A fitted probe tree with its test predictions, importances and rules."""
+
+    def __init__(self, spark, table: DataFrame, target: str, seed: int = 42):
+        from labelflow.operators import leakage
+        from labelflow.session import materialize
+        rows = table if "row_no" in table.columns else with_row_numbers(table)
+        enc = leakage.encode_for_probe(rows)
+        if target == "Label_multi":
+            enc = leakage.rank_encode(enc.filter(F.col(target).isNotNull()), target)
+        enc = enc.drop(*[c for c in leakage.LABELS if c != target])
+        split = materialize(leakage.stratified_split(enc, target, seed=seed))
+        self.features = [c for c in enc.columns if c not in ("row_no", target)]
+        self.model, self.assembler = leakage.probe_tree(split.filter(F.col("split") == "train"), self.features, target,
+                                                        seed=seed)
+        self.predictions = leakage.predict(self.model, self.assembler, split.filter(F.col("split") == "test"), target)
+        self.importances = leakage.importances(self.model, self.features, spark)
+        self.rules = leakage.tree_rules(self.model, self.features, 3)
+
+
+def _packet_probe(spark, base_dir):
+    return Probe(spark, _packets_with_row_no(spark, base_dir), "Label_binary")
+
+
+def tree_probe(spark, base_dir):
+    return _packet_probe(spark, base_dir).predictions
+
+
+def confusion_matrix(spark, base_dir):
+    from labelflow.operators import leakage
+    return leakage.confusion_matrix(_packet_probe(spark, base_dir).predictions)
+
+
+def classification_report(spark, base_dir):
+    from labelflow.operators import leakage
+    return leakage.classification_report(leakage.confusion_matrix(_packet_probe(spark, base_dir).predictions))
+
+
+def rank_feature_risk(spark, base_dir):
+    from labelflow.operators import leakage
+    return leakage.rank_feature_risk(_packet_probe(spark, base_dir).importances)
+
+
+def prune_leaky_features(spark, base_dir):
+    from labelflow.operators import leakage
+    return leakage.prune_decisions(_packet_probe(spark, base_dir).importances)
+
+
+def leakage_validation(spark, base_dir, targets=("Label_binary", "Label_multi")):
+    """Per imported table and target: probe accuracy, importance concentration, indicators and risk."""
+    from labelflow.operators import leakage
+    rows = []
+    for name, table in _imported(spark, base_dir).items():
+        for target in targets:
+            probe = Probe(spark, table, target)
+            report = leakage.classification_report(leakage.confusion_matrix(probe.predictions))
+            acc = report.filter(F.col("class") == "accuracy").select(F.col("precision").alias("accuracy"))
+            imp = probe.importances
+            w = Window.orderBy(F.desc("importance"), F.asc("feature"))
+            top = imp.withColumn("_r", F.row_number().over(w)).agg(
+                F.max(F.when(F.col("_r") == 1, F.col("importance"))).alias("top1"),
+                F.sum(F.when(F.col("_r") <= 3, F.col("importance"))).alias("top3"),
+                F.avg((F.col("importance") == 0).cast("double")).alias("zero_share"),
+                F.max_by("feature", F.struct(F.col("importance"), F.lit(0) - F.col("_r"))).alias("top_feature"))
+            one = acc.crossJoin(top).select(F.lit(name).alias("dataset"), F.lit(target).alias("target"), "*")
+            rows.append(one)
+    from functools import reduce
+    out = reduce(lambda a, b: a.unionByName(b), rows)
+    g = leakage.leakage_grade(F.col("accuracy"), F.col("top1"), F.col("top3"), F.col("zero_share"))
+    out = out.withColumns(g)
+    best = F.max("accuracy").over(Window.partitionBy("dataset"))
+    return out.withColumn("dataset_risk", F.when(best > 0.95, "HIGH").when(best > 0.90, "MEDIUM").otherwise("LOW"))

@@ -64,3 +64,29 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one job's output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once to the shared checkpoint folder and read it back from there.
+
+    Used where one intermediate feeds several branches of a plan (which
+    would otherwise recompute it per branch); it also cuts the lineage, so
+    a lost executor only costs the work after this point.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Give a scan that arrived in fewer splits than cores one split per core.
+
+    Large inputs arrive in many splits and pass through untouched; only a
+    small table read as one or two splits is redistributed (a round-robin
+    shuffle of a small input) so that per-row work such as frame decoding
+    uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
