@@ -410,3 +410,31 @@ def leakage_validation(spark, base_dir, targets=("Label_binary", "Label_multi"))
     out = out.withColumns(g)
     best = F.max("accuracy").over(Window.partitionBy("dataset"))
     return out.withColumn("dataset_risk", F.when(best > 0.95, "HIGH").when(best > 0.90, "MEDIUM").otherwise("LOW"))
+
+
+# ---- combine, clean and export ---------------------------------------------
+
+def _combine(spark, base_dir, name):
+    from labelflow.operators import clean
+    from labelflow.session import scratch_path
+    table = load_table(spark, base_dir, name)
+    out = scratch_path(spark, f"combined-{name}")
+    clean.run_row_counts(table).write.parquet(f"{out}/{name}_run_counts.parquet")
+    return clean.write_combined(clean.combine_runs(table), out, name)
+
+
+def combine_packet_runs(spark, base_dir):
+    return _combine(spark, base_dir, "packet_records")
+
+
+def combine_flow_stat_runs(spark, base_dir):
+    return _combine(spark, base_dir, "flow_stat_rows")
+
+
+def export_chunked(spark, base_dir, max_mb: float = 95.0):
+    from functools import reduce
+    from labelflow.operators import clean
+    from labelflow.session import scratch_path
+    out = scratch_path(spark, "export")
+    parts = [clean.export_chunked(df, name, out, max_mb) for name, df in _imported(spark, base_dir).items()]
+    return reduce(lambda a, b: a.unionByName(b), parts)
