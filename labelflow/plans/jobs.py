@@ -438,3 +438,47 @@ def export_chunked(spark, base_dir, max_mb: float = 95.0):
     out = scratch_path(spark, "export")
     parts = [clean.export_chunked(df, name, out, max_mb) for name, df in _imported(spark, base_dir).items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# ---- streams -----------------------------------------------------------------
+
+def _stream(spark, base_dir, name):
+    from labelflow.sources.tables import table_path
+    from labelflow.streaming.changelog import stream_files
+    return stream_files(spark, table_path(base_dir, name), load_table(spark, base_dir, name).schema)
+
+
+def latest_flow_table(spark, base_dir, switch_id: str | None = None):
+    from labelflow.streaming import changelog, controller
+    out, ck = changelog.workspace(spark, "latest-flow-table")
+    return controller.latest_flow_table_stream(_stream(spark, base_dir, "flow_polls"), out, ck, switch_id)
+
+
+def host_bindings(spark, base_dir):
+    from labelflow.streaming import changelog, controller
+    out, ck = changelog.workspace(spark, "host-bindings")
+    return controller.host_bindings_stream(_stream(spark, base_dir, "host_sightings"), out, ck)
+
+
+def port_bindings(spark, base_dir):
+    from labelflow.streaming import changelog, controller
+    out, ck = changelog.workspace(spark, "port-bindings")
+    return controller.port_bindings_stream(_stream(spark, base_dir, "host_sightings"), out, ck)
+
+
+def host_bindings_windowed(spark, base_dir):
+    from labelflow.streaming import changelog, controller
+    out, ck = changelog.workspace(spark, "host-windows")
+    return controller.host_windows_stream(_stream(spark, base_dir, "host_sightings"), out, ck)
+
+
+def traffic_counters(spark, base_dir):
+    from labelflow.streaming import changelog, controller
+    out, ck = changelog.workspace(spark, "traffic-counters")
+    return controller.traffic_counters_stream(_stream(spark, base_dir, "host_sightings"), out, ck)
+
+
+def traffic_counters_approx(spark, base_dir):
+    from labelflow.streaming import changelog, controller
+    out, ck = changelog.workspace(spark, "traffic-counters-approx")
+    return controller.traffic_counters_stream(_stream(spark, base_dir, "host_sightings"), out, ck, approx=True)
