@@ -97,3 +97,56 @@ def merge_captures(frames: DataFrame, classes: list[str] = TRAFFIC_CLASSES) -> D
     return out.select(F.concat(F.col("_class"), F.lit("_combined.pcap")).alias("combined_file"),
                       (F.col("_pos") - F.col("_first") + 1).alias("merged_no"),
                       "run_id", "frame_no", "ts_us", "link_type", "frame")
+
+
+PCAP_MAGIC_US = 0xA1B2C3D4
+PCAP_SNAPLEN = 262144
+FRAMES_PER_PART = 1_000_000
+
+
+def write_merged_captures(merged: DataFrame, out_dir: str, frames_per_part: int = FRAMES_PER_PART) -> DataFrame:
+    """Write each combined capture as classic pcap files in merged order; report files, frames and bytes per class.
+
+    Frames are cut into parts of ``frames_per_part`` consecutive merged
+    numbers; each part (and link type, since one pcap file holds one) is
+    written by one task in order, named
+    ``<combined_file stem>.part-NNNNN.lt<link type>.pcap``.  ``out_dir`` must
+    be a folder every executor can write to (a mounted shared file system).
+    """
+    import os
+    import struct
+
+    part = F.floor((F.col("merged_no") - 1) / F.lit(frames_per_part)).cast("long")
+    wire = F.col("wire_length") if "wire_length" in merged.columns else F.octet_length("frame")
+    rows = merged.select("combined_file", "merged_no", "ts_us", "link_type", wire.cast("long").alias("wire_length"),
+                         "frame", part.alias("_part"))
+    rows = rows.repartition("combined_file", "_part").sortWithinPartitions("combined_file", "_part", "merged_no")
+
+    def write(batches):
+        import pandas as pd
+        handles, stats = {}, {}
+        for pdf in batches:
+            for cf, p, ts, lt, wl, fr in zip(pdf["combined_file"], pdf["_part"], pdf["ts_us"], pdf["link_type"],
+                                              pdf["wire_length"], pdf["frame"]):
+                key = (cf, int(p), int(lt))
+                if key not in handles:
+                    name = f"{cf[:-5]}.part-{int(p):05d}.lt{int(lt)}.pcap"
+                    fh = open(os.path.join(out_dir, name), "wb")
+                    fh.write(struct.pack("<IHHiIII", PCAP_MAGIC_US, 2, 4, 0, 0, PCAP_SNAPLEN, int(lt)))
+                    handles[key] = fh
+                    stats[key] = [name, 0, 24]
+                data = bytes(fr)
+                handles[key].write(struct.pack("<IIII", int(ts) // 1_000_000, int(ts) % 1_000_000, len(data),
+                                               int(wl)) + data)
+                stats[key][1] += 1
+                stats[key][2] += 16 + len(data)
+        for fh in handles.values():
+            fh.close()
+        yield pd.DataFrame([(k[0], v[0], v[1], v[2]) for k, v in stats.items()],
+                           columns=["combined_file", "file_name", "frames", "bytes"])
+
+    os.makedirs(out_dir, exist_ok=True)
+    written = rows.mapInPandas(write, "combined_file string, file_name string, frames long, bytes long")
+    return written.groupBy("combined_file").agg(
+        F.count("*").alias("files"), F.sum("frames").alias("frames"), F.sum("bytes").alias("bytes"),
+        F.sort_array(F.collect_list("file_name")).alias("file_names"))

@@ -210,7 +210,11 @@ def top_ports(spark, base_dir):
 
 
 def biflow_audit_report(spark, base_dir):
-    return flow_audit.biflow_audit_report({"biflow_records": _biflows(spark, base_dir)})
+    """All two-way flow audits of the table, saved as one JSON report folder per dataset."""
+    from labelflow.session import materialize, scratch_path
+    report = materialize(flow_audit.biflow_audit_report({"biflow_records": _biflows(spark, base_dir)}))
+    report.write.partitionBy("dataset").json(scratch_path(spark, "biflow-audit-report"))
+    return report
 
 
 # ---- two-way flows from captures -------------------------------------------
@@ -482,3 +486,28 @@ def traffic_counters_approx(spark, base_dir):
     from labelflow.streaming import changelog, controller
     out, ck = changelog.workspace(spark, "traffic-counters-approx")
     return controller.traffic_counters_stream(_stream(spark, base_dir, "host_sightings"), out, ck, approx=True)
+
+
+# ---- publishing ----------------------------------------------------------------
+
+def publish_packet_dataset(spark, base_dir, out_dir):
+    """Write the labelled packet table one folder per run, with the per-file yield (and fallback flag)."""
+    alignment = packets.file_alignment(load_table(spark, base_dir, "capture_frames"),
+                                       load_table(spark, base_dir, "run_phases"))
+    from labelflow.session import materialize
+    alignment = materialize(alignment)
+    table = packets.build_packet_dataset(load_table(spark, base_dir, "capture_frames"),
+                                         load_table(spark, base_dir, "run_phases"), alignment=alignment)
+    table.write.partitionBy("run_id").parquet(f"{out_dir}/packets")
+    packets.labelling_yield(alignment).write.parquet(f"{out_dir}/labelling_yield")
+    return spark.read.parquet(f"{out_dir}/labelling_yield")
+
+
+def publish_flow_stats_dataset(spark, base_dir, out_dir):
+    """Write the labelled flow statistics one folder per run, with the poll health and empty streaks."""
+    polls = load_table(spark, base_dir, "flow_polls")
+    phases = load_table(spark, base_dir, "run_phases")
+    flow_stats.build_flow_stats_dataset(polls, phases).write.partitionBy("run_id").parquet(f"{out_dir}/flow_stats")
+    flow_stats.poll_health(polls).write.parquet(f"{out_dir}/poll_health")
+    flow_stats.empty_poll_streaks(polls, phases).write.parquet(f"{out_dir}/empty_poll_streaks")
+    return spark.read.parquet(f"{out_dir}/poll_health")

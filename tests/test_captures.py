@@ -77,3 +77,28 @@ def test_flow_features_match_plain_assembly(spark, folder):
                 if c in FLOW_KEY or c in OPEN:
                     continue
                 assert _same(float(v), float(e[c])), (name, c, v, e[c])
+
+
+def test_merged_capture_files(spark, tmp_path):
+    import struct
+    from labelflow.operators import captures
+    path = data_dir("odd")
+    merged = jobs.merge_captures(spark, path)
+    report = {r["combined_file"]: r for r in captures.write_merged_captures(merged, str(tmp_path)).collect()}
+    expected = {}
+    for r in merged.collect():
+        expected.setdefault(r["combined_file"], []).append((r["merged_no"], r["ts_us"], bytes(r["frame"])))
+    for cf, frames in expected.items():
+        frames.sort()
+        assert report[cf]["frames"] == len(frames)
+        got = []
+        for name in report[cf]["file_names"]:
+            data = (tmp_path / name).read_bytes()
+            assert struct.unpack("<I", data[:4])[0] == 0xA1B2C3D4
+            pos = 24
+            while pos < len(data):
+                sec, usec, incl, _ = struct.unpack("<IIII", data[pos:pos + 16])
+                got.append((sec * 1_000_000 + usec, data[pos + 16:pos + 16 + incl]))
+                pos += 16 + incl
+        assert sorted(got) == sorted((t, f) for _, t, f in frames)
+        assert sum((tmp_path / n).stat().st_size for n in report[cf]["file_names"]) == report[cf]["bytes"]
