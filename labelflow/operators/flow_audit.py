@@ -82,9 +82,13 @@ def flow_characteristics(flows: DataFrame) -> DataFrame:
         F.count_distinct("dst_port").alias("_ddst"),
         F.count_if(src_eph).alias("_eph"), F.count("src_port").alias("_src"),
         F.avg("d").alias("mean_duration"), F.avg("fp").alias("mean_fwd_pkts"), F.avg("bp").alias("mean_bwd_pkts"))
-    meds = [exact_percentiles(base, [LABEL], c, {name: 0.5}, count_col=f"_n_{c}").drop(f"_n_{c}")
-            for c, name in [("d", "median_duration"), ("fp", "median_fwd_pkts"), ("bp", "median_bwd_pkts")]]
-    out = reduce(lambda a, m: a.join(maybe_broadcast(m), on=LABEL, how="left"), meds, agg)
+    stacked = base.select(LABEL, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("m"), F.col(c).alias("v")) for c, name in
+        [("d", "median_duration"), ("fp", "median_fwd_pkts"), ("bp", "median_bwd_pkts")]])).alias("e")) \
+        .select(LABEL, "e.m", "e.v")
+    meds = exact_percentiles(stacked, [LABEL, "m"], "v", {"_med": 0.5}).groupBy(LABEL).pivot(
+        "m", ["median_duration", "median_fwd_pkts", "median_bwd_pkts"]).agg(F.first("_med"))
+    out = agg.join(maybe_broadcast(meds), on=LABEL, how="left")
 
     def share(n):
         return n / F.col("flows") * 100.0
@@ -186,34 +190,37 @@ def duration_box_stats(flows: DataFrame) -> DataFrame:
 
 def feature_correlation(flows: DataFrame, features: list[str] = CORRELATION_FEATURES,
                         min_features: int = 6) -> DataFrame:
-    """Pearson matrix over the named features present, one aggregation for all pairs.
+    """Pearson matrix over the named features present.
 
-    Each pair uses the rows where both values are finite; r is null with
-    fewer than 2 such rows or a zero variance.
+    Each row emits one (pair, x, y) entry for every pair of its features
+    where both values are finite, and one grouped aggregation computes all
+    pairs; partial aggregation leaves one row per pair and task in the
+    shuffle.  r is null with fewer than 2 rows or a zero variance.
     """
     spark = flows.sparkSession
     present = [f for f in features if f in flows.columns]
     schema = "feature_a string, feature_b string, pairs bigint, r double"
     if len(present) < min_features:
         return spark.createDataFrame([], schema)
-    vals = flows.select(*[_finite(F.col(f).cast("double")).alias(f) for f in present])
-    aggs = []
-    pairs = [(i, j) for i in range(len(present)) for j in range(i, len(present))]
-    for i, j in pairs:
-        a, b = F.col(present[i]), F.col(present[j])
-        aggs += [F.regr_count(a, b).alias(f"n_{i}_{j}"), F.regr_sxy(a, b).alias(f"xy_{i}_{j}"),
-                 F.regr_sxx(a, b).alias(f"xx_{i}_{j}"), F.regr_syy(a, b).alias(f"yy_{i}_{j}")]
-    row = vals.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        n = F.col(f"n_{i}_{j}")
-        denom = F.sqrt(F.col(f"xx_{i}_{j}") * F.col(f"yy_{i}_{j}"))
-        r = F.when((n >= 2) & (F.col(f"xx_{i}_{j}") > 0) & (F.col(f"yy_{i}_{j}") > 0),
-                   F.try_divide(F.col(f"xy_{i}_{j}"), denom))
-        for x, y in ({(i, j), (j, i)}):
-            entries.append(F.struct(F.lit(present[x]).alias("feature_a"), F.lit(present[y]).alias("feature_b"),
-                                    n.alias("pairs"), r.alias("r")))
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    vals = flows.select(F.array(*[_finite(F.col(f).cast("double")) for f in present]).alias("v"))
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
+                      for i in range(len(present)) for j in range(i, len(present))])
+    entries = vals.select(F.explode(F.transform(pairs, lambda p: F.struct(
+        p["i"].alias("i"), p["j"].alias("j"), F.col("v")[p["i"]].alias("x"), F.col("v")[p["j"]].alias("y")))).alias("e"))
+    entries = entries.select("e.*").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    g = entries.groupBy("i", "j").agg(F.count("*").alias("pairs"), F.covar_pop("x", "y").alias("cxy"),
+                                      F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
+    r = F.when((F.col("pairs") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
+               F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
+    names = F.array(*[F.lit(f) for f in present])
+    all_pairs = spark.createDataFrame([(i, j) for i in range(len(present)) for j in range(i, len(present))], "i int, j int")
+    full = all_pairs.join(g.withColumn("r", r), ["i", "j"], "left")
+    mirrored = full.select(F.explode(F.array(
+        F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
+        F.struct(F.col("j").alias("a"), F.col("i").alias("b")))).alias("ab"), "pairs", "r")
+    mirrored = mirrored.select("ab.a", "ab.b", "pairs", "r").distinct()
+    return mirrored.select(names[F.col("a")].alias("feature_a"), names[F.col("b")].alias("feature_b"),
+                           F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"), "r")
 
 
 def top_ports(flows: DataFrame, classes: list[str] = SYN_CLASSES, k: int = 10) -> DataFrame:
