@@ -258,8 +258,7 @@ def build_biflow_dataset(frames: DataFrame, bulk_gap_us: int = BULK_GAP_US,
 
     Files whose name is not a known class are skipped before any work.
     """
-    cls = class_of_file(F.col("source_file"))
-    known = frames.filter(cls.isin(*codes))
+    known = frames.filter(F.col("source_file").isin(*[f"{c}.pcap" for c in codes]))
     feats = biflow_features(known, bulk_gap_us)
     label = class_of_file(F.col("source_file"))
     return feats.select("run_id", "source_file", *BIFLOW_FEATURES, label.alias("Label_multi"),

@@ -86,7 +86,7 @@ def merge_captures(frames: DataFrame, classes: list[str] = TRAFFIC_CLASSES) -> D
     of the frames is still spread over many tasks.
     """
     cls = class_of_file(F.col("source_file"))
-    f = frames.withColumn("_class", cls).filter(F.col("_class").isin(*classes))
+    f = frames.filter(F.col("source_file").isin(*[f"{c}.pcap" for c in classes])).withColumn("_class", cls)
     files = f.groupBy("_class").agg(F.count_distinct("run_id", "source_file").alias("_files"))
     f = f.join(maybe_broadcast(files), "_class")
     key = F.when(F.col("_files") > 1, F.col("ts_us")).otherwise(F.lit(0))

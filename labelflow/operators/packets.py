@@ -30,8 +30,9 @@ def class_of_file(source_file) -> F.Column:
 
 def class_files(frames: DataFrame, classes: list[str] = TRAFFIC_CLASSES) -> DataFrame:
     """Frames of the per-class capture files only, with their ``file_class``."""
-    return frames.withColumn("file_class", class_of_file(F.col("source_file"))) \
-                 .filter(F.col("file_class").isin(*classes))
+    names = [f"{c}.pcap" for c in classes]
+    return frames.filter(F.col("source_file").isin(*names)) \
+                 .withColumn("file_class", class_of_file(F.col("source_file")))
 
 
 def file_alignment(frames: DataFrame, phases: DataFrame,
@@ -81,7 +82,9 @@ def build_packet_dataset(frames: DataFrame, phases: DataFrame,
     files = alignment if alignment is not None else file_alignment(frames, phases, classes)
     files = maybe_broadcast(files.select(*FILE_KEY, "file_class", "first_ts", "offset_us", "fallback"))
     runs = maybe_broadcast(phase_arrays(phases))
-    rows = frames.join(files, on=FILE_KEY, how="inner").join(runs, on="run_id", how="left")
+    names = [f"{c}.pcap" for c in classes]
+    rows = frames.filter(F.col("source_file").isin(*names)) \
+                 .join(files, on=FILE_KEY, how="inner").join(runs, on="run_id", how="left")
     aligned = label_at(F.coalesce(F.col("_phases"), F.array()), F.col("ts_us") + F.col("offset_us"))
     in_window = F.col("ts_us").between(F.col("first_ts"), F.col("first_ts") + FALLBACK_WINDOW_US)
     label = F.when(F.col("fallback"), F.when(in_window, F.col("file_class"))).otherwise(aligned)
