@@ -71,7 +71,7 @@ def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US) -> DataFr
         "prev_pay": (F.when(pay, F.struct(F.col("ts_us").alias("ts"), F.col("from_lo").alias("from_lo"))), False),
     })
     gap = F.col("ts_us") - F.col("prev_ts")
-    p = p.withColumn("new_flow", ~F.col("has_prev") | (gap > timeout_us))
+    p = materialize(p.withColumn("new_flow", ~F.col("has_prev") | (gap > timeout_us)))
     # Pass 2: flow and active-period numbers, and the flow's first packet.
     p = ordered_scan(p.drop("has_prev"), CONV, sums={
         "flow_seq": F.col("new_flow").cast("long"),
@@ -79,7 +79,6 @@ def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US) -> DataFr
     }, carries={"first": (F.when(F.col("new_flow"), F.struct(
         F.col("ip_src").alias("ip_src"), F.col("sport").alias("sport"), F.col("ip_dst").alias("ip_dst"),
         F.col("dport").alias("dport"), F.col("ts_us").alias("ts_us"))), True)})
-    p = materialize(p)
     start = F.col("first.ts_us")
     fwd = (F.col("ip_src") == F.col("first.ip_src")) & (F.col("sport") == F.col("first.sport"))
     prev_dir = F.when(F.col("from_lo"), F.col("prev_lo_ts")).otherwise(F.col("prev_hi_ts"))

@@ -131,7 +131,7 @@ def write_merged_captures(merged: DataFrame, out_dir: str, frames_per_part: int
                 key = (cf, int(p), int(lt))
                 if key not in handles:
                     name = f"{cf[:-5]}.part-{int(p):05d}.lt{int(lt)}.pcap"
-                    fh = open(os.path.join(out_dir, name), "wb")
+                    fh = open(os.path.join(out_dir, name), "xb")
                     fh.write(struct.pack("<IHHiIII", PCAP_MAGIC_US, 2, 4, 0, 0, PCAP_SNAPLEN, int(lt)))
                     handles[key] = fh
                     stats[key] = [name, 0, 24]
