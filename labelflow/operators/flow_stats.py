@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelflow.operators.labels import binary_label, drop_labels, label_by_timeline
+from labelflow.operators.sequences import ordered_scan
 from labelflow.schemas import FLOW_STAT_COLUMNS
 
 # Match text holds in_port, eth_src and eth_dst in this order, or none of them is taken.
@@ -93,19 +94,18 @@ def poll_health(polls: DataFrame) -> DataFrame:
 def empty_poll_streaks(polls: DataFrame, phases: DataFrame, every: int = 30) -> DataFrame:
     """Flag every ``every``-th consecutive empty poll of a run, with its phase.
 
-    Islands of empty polls: a running count of non-empty polls gives the
-    island id, and the position inside the island is the streak.  The
-    ordering window is per run (polls are two per second, so a run is a few
-    thousand rows).
+    A poll's streak is its position in the run minus the position of the
+    run's last non-empty poll up to it.  Both come from ordered scans over
+    (run, time bucket), so a run with a very long recording is spread over
+    many tasks rather than sent to one.
     """
     empty = F.coalesce(F.size("flows"), F.lit(0)) <= 0
-    w = Window.partitionBy("run_id").orderBy("ts_us", "_tie")
-    p = polls.select("run_id", "ts_us", empty.alias("_empty"), F.monotonically_increasing_id().alias("_tie"))
-    p = p.withColumn("_island", F.sum(F.when(~F.col("_empty"), 1).otherwise(0)).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    wi = Window.partitionBy("run_id", "_island").orderBy("ts_us", "_tie")
-    p = p.withColumn("streak", F.when(F.col("_empty"), F.row_number().over(wi) - F.when(
-        F.first("_empty").over(wi.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)), 0).otherwise(1)))
-    flagged = p.filter(F.col("_empty") & (F.col("streak") % every == 0) & (F.col("streak") > 0))
+    p = polls.select("run_id", "ts_us", empty.alias("is_empty"), F.monotonically_increasing_id().alias("tie"))
+    order = ["ts_us", "tie"]
+    p = ordered_scan(p, ["run_id"], order=order, sums={"pos": F.lit(1)})
+    p = ordered_scan(p.drop("has_prev"), ["run_id"], order=order, carries={
+        "last_full": (F.when(~F.col("is_empty"), F.col("pos")), True)})
+    p = p.withColumn("streak", F.col("pos") - F.coalesce(F.col("last_full"), F.lit(0)))
+    flagged = p.filter(F.col("is_empty") & (F.col("streak") % every == 0) & (F.col("streak") > 0))
     labelled = label_by_timeline(flagged, phases, F.col("ts_us"), label_col="phase")
     return labelled.select("run_id", "ts_us", F.col("streak").cast("long"), "phase")
