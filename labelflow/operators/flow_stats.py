@@ -109,3 +109,36 @@ def empty_poll_streaks(polls: DataFrame, phases: DataFrame, every: int = 30) ->
     flagged = p.filter(F.col("is_empty") & (F.col("streak") % every == 0) & (F.col("streak") > 0))
     labelled = label_by_timeline(flagged, phases, F.col("ts_us"), label_col="phase")
     return labelled.select("run_id", "ts_us", F.col("streak").cast("long"), "phase")
+
+
+RULE_KEY = ["run_id", "switch_id", "table_id", "cookie", "priority", "in_port", "eth_src", "eth_dst", "out_port"]
+
+
+def flow_stats_deltas(flow_stats: DataFrame, key: list[str] = RULE_KEY) -> DataFrame:
+    """Per rule reading: packets and bytes added since the rule's previous distinct reading, and the rates.
+
+    Counters are lifetime totals that refresh every few seconds, so the
+    table repeats each reading many times; repeats are dropped first, then
+    each reading is compared with the previous one of the same rule in
+    (timestamp, packet_count, byte_count, label) order.  A counter that went down
+    (the rule was re-installed) starts again from its own value.  Placeholder
+    rows of empty polls (no switch) are skipped.  The ordered scan splits a
+    busy rule over time buckets.
+    """
+    readings = flow_stats.filter(F.col("switch_id").isNotNull()) \
+        .select(*key, "timestamp", "packet_count", "byte_count", "Label_multi").dropDuplicates()
+    readings = readings.withColumn("ts_us", F.round(F.col("timestamp") * 1_000_000).cast("long"))
+    scanned = ordered_scan(readings, key, order=["ts_us", "packet_count", "byte_count", "Label_multi"], lags={
+        "prev_ts": F.col("ts_us"), "prev_packets": F.col("packet_count"), "prev_bytes": F.col("byte_count")})
+    reset = F.col("packet_count") < F.col("prev_packets")
+    dp = F.when(~F.col("has_prev"), F.lit(None)).when(reset, F.col("packet_count")) \
+          .otherwise(F.col("packet_count") - F.col("prev_packets"))
+    db = F.when(~F.col("has_prev"), F.lit(None)).when(reset, F.col("byte_count")) \
+          .otherwise(F.col("byte_count") - F.col("prev_bytes"))
+    dt = (F.col("ts_us") - F.col("prev_ts")) / F.lit(1e6)
+    out = scanned.select(*key, "timestamp", "packet_count", "byte_count", dp.alias("packets_added"),
+                         db.alias("bytes_added"), F.when(F.col("has_prev"), dt).alias("interval_s"), "Label_multi")
+    return out.withColumns({
+        "pkt_rate_interval": F.when(F.col("interval_s") > 0, F.col("packets_added") / F.col("interval_s")),
+        "byte_rate_interval": F.when(F.col("interval_s") > 0, F.col("bytes_added") / F.col("interval_s")),
+    })

@@ -201,3 +201,26 @@ def schema_drift(tables: dict[str, DataFrame]) -> DataFrame:
         extra = sorted(c for c in cols if c not in ref)
         rows.append((name, missing, extra, not missing and not extra))
     return spark.createDataFrame(rows, "dataset string, missing array<string>, extra array<string>, consistent boolean")
+
+
+def label_shift_by_run(tables: dict[str, DataFrame], label_col: str = "Label_multi") -> DataFrame:
+    """Per table, run and class: rows, share within the run, share in the whole table and the shift.
+
+    A run whose class shares differ a lot from the combined table (a
+    shortened flood phase, a missing capture) shows up with a large
+    ``shift_pct``.  Null labels count in the denominators only.  One
+    aggregation per table; the shares are windows over the small result.
+    """
+    parts = []
+    for name, df in tables.items():
+        per = df.groupBy("run_id", label_col).agg(F.count("*").alias("rows"))
+        run_total = F.sum("rows").over(Window.partitionBy("run_id"))
+        label_total = F.sum("rows").over(Window.partitionBy(label_col))
+        all_total = F.sum("rows").over(Window.partitionBy())
+        per = per.select("run_id", F.col(label_col).alias("label"), "rows",
+                         (F.col("rows") / run_total * 100.0).alias("run_pct"),
+                         (label_total / all_total * 100.0).alias("overall_pct"))
+        parts.append(per.filter(F.col("label").isNotNull()).select(
+            F.lit(name).alias("dataset"), "run_id", "label", "rows", "run_pct", "overall_pct",
+            (F.col("run_pct") - F.col("overall_pct")).alias("shift_pct")))
+    return _union(parts)

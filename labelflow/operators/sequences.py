@@ -60,7 +60,11 @@ def ordered_scan(df: DataFrame, part: list[str], order: list[str] = ("ts_us", "f
     cross += [F.last(f"_t_{k}", True).over(prior).alias(f"_p_{k}") for k in carries]
     cross += [F.sum(f"_tot_{k}").over(prior).alias(f"_ps_{k}") for k in sums]
     tails = tails.select(*cross)
-    d = d.join(tails, on=[*part, b], how="left")
+    # Key columns may hold nulls (a null key is a group of its own), so the join is null-safe.
+    tails = tails.select(*[F.col(c).alias(f"_k_{c}") for c in [*part, b]],
+                         *[c for c in tails.columns if c not in (*part, b)])
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in [*part, b]]
+    d = d.join(tails, on=cond, how="left").drop(*[f"_k_{c}" for c in [*part, b]])
     first_in_bucket = ~F.col("_has_prev_in")
     out = {"has_prev": F.col("_has_prev_in") | F.coalesce(F.col("_has_prev_bkt"), F.lit(False))}
     out.update({k: F.when(first_in_bucket, F.col("_plast")[k]).otherwise(F.col(f"_l_{k}")) for k in lags})

@@ -511,3 +511,13 @@ def publish_flow_stats_dataset(spark, base_dir, out_dir):
     flow_stats.poll_health(polls).write.parquet(f"{out_dir}/poll_health")
     flow_stats.empty_poll_streaks(polls, phases).write.parquet(f"{out_dir}/empty_poll_streaks")
     return spark.read.parquet(f"{out_dir}/poll_health")
+
+
+# ---- further audits ------------------------------------------------------------
+
+def label_shift_by_run(spark, base_dir):
+    return quality.label_shift_by_run(_imported(spark, base_dir))
+
+
+def flow_stats_deltas(spark, base_dir):
+    return flow_stats.flow_stats_deltas(load_table(spark, base_dir, "flow_stat_rows"))
