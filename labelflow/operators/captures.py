@@ -91,7 +91,7 @@ def merge_captures(frames: DataFrame, classes: list[str] = TRAFFIC_CLASSES) -> D
     f = f.join(maybe_broadcast(files), "_class")
     key = F.when(F.col("_files") > 1, F.col("ts_us")).otherwise(F.lit(0))
     ordered = f.withColumn("_k", key).orderBy("_class", "_k", "run_id", "frame_no")
-    numbered = with_row_numbers(ordered, "_pos")
+    numbered = with_row_numbers(ordered, "_pos", materialize_input=True)
     starts = numbered.groupBy("_class").agg(F.min("_pos").alias("_first"))
     out = numbered.join(maybe_broadcast(starts), "_class")
     return out.select(F.concat(F.col("_class"), F.lit("_combined.pcap")).alias("combined_file"),

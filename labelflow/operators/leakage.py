@@ -67,7 +67,7 @@ def rank_encode(df: DataFrame, column: str) -> DataFrame:
     """Replace a string column by its 0-based rank among the sorted distinct values (null -> 'nan')."""
     text = F.coalesce(F.col(column), F.lit("nan"))
     values = df.select(text.alias("_v")).distinct().orderBy("_v")
-    ranks = with_row_numbers(values, "_r").select("_v", (F.col("_r") - 1).cast("int").alias("_rank"))
+    ranks = with_row_numbers(values, "_r", materialize_input=True).select("_v", (F.col("_r") - 1).cast("int").alias("_rank"))
     out = df.withColumn("_v", text).join(maybe_broadcast(ranks), "_v", "left")
     return out.withColumn(column, F.col("_rank")).drop("_v", "_rank")
 

@@ -26,12 +26,18 @@ def _split_id(df: DataFrame) -> DataFrame:
               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
 
 
-def with_row_numbers(df: DataFrame, col: str = "row_no") -> DataFrame:
+def with_row_numbers(df: DataFrame, col: str = "row_no", materialize_input: bool = False) -> DataFrame:
     """Add the 1-based position of each row in the input's order.
 
-    Must be applied directly to a scan (before filters or shuffles) for the
-    position to mean the stored row order.
+    Applied directly to a scan, the position is the stored row order.  The
+    input is read twice (partition sizes, then numbering); an input whose
+    partition layout can differ between two evaluations (a sort whose
+    partitions adaptive execution may coalesce) must be written once first
+    with ``materialize_input``.
     """
+    if materialize_input:
+        from labelflow.session import materialize
+        df = materialize(df)
     base = _split_id(df)
     sizes = base.groupBy("_pid").agg((F.max("_idx") + 1).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
