@@ -37,7 +37,7 @@ FLOW = CONV + ["flow_seq"]
 FIN, SYN, RST, PSH, ACK, URG, ECE, CWR = range(8)
 
 
-def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US) -> DataFrame:
+def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US, bulk_gap_us: int = BULK_GAP_US) -> DataFrame:
     """Transport packets of every capture with their flow and sequence context.
 
     Columns: the conversation key, ``flow_seq``, ``seg_seq`` (active period
@@ -73,9 +73,15 @@ def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US) -> DataFr
     gap = F.col("ts_us") - F.col("prev_ts")
     p = materialize(p.withColumn("new_flow", ~F.col("has_prev") | (gap > timeout_us)))
     # Pass 2: flow and active-period numbers, and the flow's first packet.
+    # A bulk run starts at a payload packet whose previous payload packet of the conversation is
+    # missing, in the other direction or more than the bulk gap earlier (a new flow always starts
+    # one, since its gap exceeds the flow timeout).
+    new_run = pay & (F.col("prev_pay").isNull() | (F.col("prev_pay.from_lo") != F.col("from_lo"))
+                     | (F.col("ts_us") - F.col("prev_pay.ts") > bulk_gap_us))
     p = ordered_scan(p.drop("has_prev"), CONV, sums={
         "flow_seq": F.col("new_flow").cast("long"),
         "seg_seq": (F.col("new_flow") | (gap > IDLE_US)).cast("long"),
+        "run_seq": new_run.cast("long"),
     }, carries={"first": (F.when(F.col("new_flow"), F.struct(
         F.col("ip_src").alias("ip_src"), F.col("sport").alias("sport"), F.col("ip_dst").alias("ip_dst"),
         F.col("dport").alias("dport"), F.col("ts_us").alias("ts_us"))), True)})
@@ -83,7 +89,7 @@ def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US) -> DataFr
     fwd = (F.col("ip_src") == F.col("first.ip_src")) & (F.col("sport") == F.col("first.sport"))
     prev_dir = F.when(F.col("from_lo"), F.col("prev_lo_ts")).otherwise(F.col("prev_hi_ts"))
     return materialize(p.select(
-        *FLOW, "seg_seq", "frame_no", "ts_us", fwd.alias("fwd"), "from_lo", "payload", "hdr", "bits", "tcp_window",
+        *FLOW, "seg_seq", "run_seq", "frame_no", "ts_us", fwd.alias("fwd"), "from_lo", "payload", "hdr", "bits", "tcp_window",
         F.when(~F.col("new_flow"), gap).alias("gap_us"),
         F.when(prev_dir >= start, F.col("ts_us") - prev_dir).alias("dir_gap_us"),
         F.col("first").alias("first"),
@@ -203,18 +209,15 @@ def flow_activity(fp: DataFrame, idle_us: int = IDLE_US) -> DataFrame:
                       "idle_max", "idle_min", "idle_mean", "idle_std")
 
 
-def flow_bulk(fp: DataFrame, gap_us: int = BULK_GAP_US, min_packets: int = BULK_MIN_PACKETS) -> DataFrame:
+def flow_bulk(fp: DataFrame, min_packets: int = BULK_MIN_PACKETS) -> DataFrame:
     """Per flow and direction: bulk bytes, packets and rate averages.
 
     Over payload packets only, a run continues while the direction stays the
-    same and the gap to the previous payload packet is at most ``gap_us``;
-    runs of at least ``min_packets`` packets are bulks.
+    same and the gap to the previous payload packet is at most the bulk gap
+    given to ``flow_packets`` (``run_seq`` numbers the runs); runs of at
+    least ``min_packets`` packets are bulks.
     """
-    pay = fp.filter(F.col("payload") > 0)
-    new_run = (F.col("prev_pay").isNull() | (F.col("prev_pay.from_lo") != F.col("from_lo"))
-               | (F.col("ts_us") - F.col("prev_pay.ts") > gap_us))
-    runs = ordered_scan(pay.withColumn("new_run", new_run), CONV,
-                        sums={"run_seq": F.col("new_run").cast("long")})
+    runs = fp.filter(F.col("payload") > 0)
     per_run = runs.groupBy(*FLOW, "run_seq").agg(
         F.first("fwd").alias("fwd"), F.count("*").alias("_pk"), F.sum("payload").alias("_by"),
         ((F.max("ts_us") - F.min("ts_us")) / F.lit(1e6)).alias("_dur"))
@@ -243,10 +246,10 @@ BULK_COLUMNS = ["fwd_byts_b_avg", "fwd_pkts_b_avg", "bwd_byts_b_avg", "bwd_pkts_
 
 def biflow_features(frames: DataFrame, bulk_gap_us: int = BULK_GAP_US) -> DataFrame:
     """All 82 features per assembled flow (plus run_id and source_file)."""
-    fp = flow_packets(frames)
+    fp = flow_packets(frames, bulk_gap_us=bulk_gap_us)
     core = flow_core(fp)
     act = flow_activity(fp)
-    bulk = flow_bulk(fp, gap_us=bulk_gap_us)
+    bulk = flow_bulk(fp)
     out = core.join(act, on=FLOW, how="left").join(bulk, on=FLOW, how="left").fillna(0.0, subset=BULK_COLUMNS)
     return out
 

@@ -219,9 +219,10 @@ def biflow_audit_report(spark, base_dir):
 
 # ---- two-way flows from captures -------------------------------------------
 
-def _flow_parts(spark, base_dir):
+def _flow_parts(spark, base_dir, bulk_gap_us: int | None = None):
     from labelflow.operators import biflows
-    fp = biflows.flow_packets(load_table(spark, base_dir, "capture_frames"))
+    frames = load_table(spark, base_dir, "capture_frames")
+    fp = biflows.flow_packets(frames, bulk_gap_us=bulk_gap_us or biflows.BULK_GAP_US)
     return biflows, fp
 
 
@@ -279,9 +280,9 @@ def flow_activity_features(spark, base_dir):
 
 
 def flow_bulk_features(spark, base_dir, gap_s: float = 1.0):
-    biflows, fp = _flow_parts(spark, base_dir)
+    biflows, fp = _flow_parts(spark, base_dir, bulk_gap_us=int(gap_s * 1_000_000))
     keys = biflows.flow_core(fp).select(*biflows.FLOW, *biflows.FLOW_KEY_OUT)
-    bulk = biflows.flow_bulk(fp, gap_us=int(gap_s * 1_000_000))
+    bulk = biflows.flow_bulk(fp)
     out = keys.join(bulk, on=biflows.FLOW, how="left").fillna(0.0, subset=biflows.BULK_COLUMNS)
     return out.select(*biflows.FLOW_KEY_OUT, *biflows.BULK_COLUMNS)
 
