@@ -32,6 +32,10 @@ CORRELATION_FEATURES = [
 
 EPHEMERAL = (32768, 65535)
 
+# Protocol numbers are 8-bit, plus the odd EtherType put in their place; the
+# zero-filled cross table pivots on this bounded list.
+MAX_PROTOCOLS = 1024
+
 
 def _finite(c):
     return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
@@ -55,7 +59,9 @@ def protocol_validity(flows: DataFrame) -> DataFrame:
 def protocol_by_class(flows: DataFrame) -> DataFrame:
     """Class x protocol flow counts, zero-filled (pivot, then back to long form)."""
     protocols = [r[0] for r in flows.filter(F.col("protocol").isNotNull()).select("protocol").distinct()
-                 .orderBy("protocol").collect()]
+                 .orderBy("protocol").limit(MAX_PROTOCOLS + 1).collect()]
+    if len(protocols) > MAX_PROTOCOLS:
+        raise ValueError(f"more than {MAX_PROTOCOLS} distinct protocol values; not a protocol column")
     classes = flows.filter(F.col(LABEL).isNotNull())
     if not protocols:
         return classes.select(F.col(LABEL).alias("label"), F.lit(None).cast("int").alias("protocol"),

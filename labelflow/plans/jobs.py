@@ -368,7 +368,14 @@ def _packet_probe(spark, base_dir):
 
 
 def tree_probe(spark, base_dir):
-    return _packet_probe(spark, base_dir).predictions
+    """Test-row predictions of the probe tree; its rules (to depth 3) and importances are saved beside them."""
+    from labelflow.session import scratch_path
+    from labelflow.sources import files
+    probe = _packet_probe(spark, base_dir)
+    out = scratch_path(spark, "tree-probe")
+    files.write_text(spark, f"{out}/tree_rules.txt", probe.rules + "\n")
+    probe.importances.write.parquet(f"{out}/importances.parquet")
+    return probe.predictions
 
 
 def confusion_matrix(spark, base_dir):
