@@ -148,7 +148,10 @@ def alignment_score(spark, base_dir):
 
 
 def alignment_score_by_run(spark, base_dir):
-    return alignment.alignment_score(alignment.label_spans(_times(spark, base_dir)[:2], by_run=True), by_run=True)
+    runs = load_table(spark, base_dir, "packet_records").select("run_id").union(
+        load_table(spark, base_dir, "flow_stat_rows").select("run_id"))
+    return alignment.alignment_score(alignment.label_spans(_times(spark, base_dir)[:2], by_run=True), by_run=True,
+                                     runs=runs)
 
 
 def align_three_way(spark, base_dir):

@@ -121,3 +121,15 @@ def test_cardinality_classes(spark):
     got = {r["column"]: r["cardinality"] for r in quality.cardinality_profile({"t": df}).collect()}
     assert got == {"c1": "constant", "c4": "low", "c5": "near_constant", "c10": "unclassified",
                    "c180": "unclassified", "c181": "high"}
+
+
+def test_run_without_aligned_labels_is_reported(spark):
+    packets = spark.createDataFrame([("a", 1.0, "normal"), ("a", 50.0, "normal"), ("x", 3.0, "unknown"), ("x", 4.0, None)],
+                                    "run_id string, timestamp double, Label_multi string")
+    flows = spark.createDataFrame([("a", 2.0, "normal"), ("a", 49.0, "normal")], "run_id string, timestamp double, Label_multi string")
+    times = [alignment.source_times(packets, "packet"), alignment.source_times(flows, "flow")]
+    runs = packets.select("run_id").union(flows.select("run_id"))
+    got = {r["run_id"]: r for r in alignment.alignment_score(alignment.label_spans(times, by_run=True), by_run=True,
+                                                              runs=runs).collect()}
+    assert got["a"]["grade"] == "EXCELLENT" and got["a"]["labels"] == 1
+    assert (got["x"]["labels"], got["x"]["grade"], got["x"]["missing_in_flow"]) == (0, "NO_DATA", [])
