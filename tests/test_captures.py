@@ -102,3 +102,26 @@ def test_merged_capture_files(spark, tmp_path):
                 pos += 16 + incl
         assert sorted(got) == sorted((t, f) for _, t, f in frames)
         assert sum((tmp_path / n).stat().st_size for n in report[cf]["file_names"]) == report[cf]["bytes"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_basic_packet_layout(spark, folder):
+    path = data_dir(folder)
+    phases = [r.asDict() for r in load_table(spark, path, "run_phases").collect()]
+    by_run = {}
+    for p in phases:
+        by_run.setdefault(p["run_id"], []).append(p)
+    frames = {tuple(f[k] for k in KEY): f for f in _frames(spark, folder) if f["ts_us"] != 0}
+    got = jobs.build_packet_dataset_basic(spark, path).collect()
+    assert len(got) == len(frames)
+    for r in got:
+        f = frames[tuple(r[k] for k in KEY)]
+        d = brute.decode(bytes(f["frame"]), f["link_type"])
+        label = brute.label_at(by_run.get(f["run_id"], []), f["ts_us"])
+        exp = dict(d, timestamp=f["ts_us"] / 1e6, Label_multi=label,
+                   Label_binary=0 if label in ("normal", "unknown") else 1,
+                   src_port=d["src_port"] if d["src_port"] is not None else d["udp_sport"],
+                   dst_port=d["dst_port"] if d["dst_port"] is not None else d["udp_dport"])
+        for c, v in r.asDict().items():
+            if c not in KEY:
+                assert _same(v, exp[c]), (c, v, exp[c])

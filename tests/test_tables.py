@@ -262,3 +262,15 @@ def test_approximate_profiles_within_bounds(spark):
             true_rank = (len(g) - 1) / 2
             ranks = [i for i, v in enumerate(g) if v == r["median_s"]]
             assert ranks and min(abs(i - true_rank) for i in ranks) <= 0.01 * len(g) + 1
+
+
+def test_combine_skips_existing_output(spark):
+    path = data_dir("odd")
+    out = scratch_path(spark, "test-combine")
+    first = clean.write_combined(clean.combine_runs(load_table(spark, path, "flow_stat_rows")), out, "flow_stat_rows")
+    n = first.count()
+    again = clean.write_combined(clean.combine_runs(load_table(spark, path, "packet_records")), out, "flow_stat_rows")
+    assert again.count() == n
+    header = [x for x in files.list_names(spark, os.path.join(out, "flow_stat_rows_csv")) if x.endswith(".csv")]
+    with open(os.path.join(out, "flow_stat_rows_csv", header[0])) as fh:
+        assert fh.readline().strip() == ",".join(first.columns)
