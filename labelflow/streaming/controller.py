@@ -176,10 +176,13 @@ def counter_partials(rows: DataFrame, approx: bool = False) -> DataFrame:
 def merge_counters(parts: DataFrame, approx: bool = False) -> DataFrame:
     counters = parts.groupBy("run_id").agg(
         F.sum("packets").cast("long").alias("packets"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("switches")))).cast("long").alias("switches"),
         ((F.max("max_ts") - F.min("min_ts")) / F.lit(1e6)).alias("elapsed_s"),
         *([F.hll_sketch_estimate(F.hll_union_agg("mac_sketch")).alias("learned_macs"),
            F.hll_sketch_estimate(F.hll_union_agg("ip_sketch")).alias("learned_ips")] if approx else []))
+    switches = parts.select("run_id", F.explode("switches").alias("sw")).groupBy("run_id").agg(
+        F.count_distinct("sw").alias("switches"))
+    counters = counters.join(switches, "run_id", "left").withColumn(
+        "switches", F.coalesce(F.col("switches"), F.lit(0)).cast("long"))
     if not approx:
         keys = parts.filter(F.col("kind").isNotNull()).select("run_id", "kind", "key").distinct() \
                     .groupBy("run_id").agg(F.count_if(F.col("kind") == "mac").alias("learned_macs"),
