@@ -30,16 +30,8 @@ def run_micro_batches(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     (blocking); otherwise it keeps running on ``processing_time`` and the
     started query is returned.
     """
-    spark = stream.sparkSession
-    attempts = out_dir.rstrip("/") + "_attempts"
-
     def handle(rows: DataFrame, batch_id: int) -> None:
-        target = os.path.join(out_dir, f"batch={batch_id:010d}")
-        if files.exists(spark, target):
-            return
-        attempt = os.path.join(attempts, f"{batch_id:010d}-{uuid.uuid4().hex[:8]}")
-        per_batch(rows, batch_id).write.parquet(attempt)
-        files.rename(spark, attempt, target)
+        write_once(per_batch(rows, batch_id), out_dir, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -49,6 +41,26 @@ def run_micro_batches(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     return writer.trigger(processingTime=processing_time or "10 seconds").start()
 
 
+def write_once(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write ``df`` as ``<out_dir>/batch=<id>`` unless a committed copy exists (attempt folder, then rename)."""
+    spark = df.sparkSession
+    target = os.path.join(out_dir, f"batch={batch_id:010d}")
+    if files.exists(spark, target):
+        return
+    attempt = os.path.join(out_dir.rstrip("/") + "_attempts", f"{batch_id:010d}-{uuid.uuid4().hex[:8]}")
+    df.write.parquet(attempt)
+    files.rename(spark, attempt, target)
+
+
+def latest_before(spark: SparkSession, out_dir: str, batch_id: int, schema: str) -> DataFrame:
+    """The committed output of the latest batch before ``batch_id`` (empty if there is none)."""
+    limit = f"batch={batch_id:010d}"
+    names = [n for n in files.list_names(spark, out_dir) if n.startswith("batch=") and n < limit]
+    if not names:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(os.path.join(out_dir, max(names)))
+
+
 def read_changelog(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All committed partial results (with their ``batch`` number); empty before the first batch."""
     if not files.exists(spark, out_dir) or not any(n.startswith("batch=") for n in files.list_names(spark, out_dir)):

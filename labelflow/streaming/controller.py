@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.operators.sequences import ordered_scan
-from labelflow.streaming.changelog import read_changelog, run_micro_batches
+from labelflow.streaming.changelog import latest_before, read_changelog, run_micro_batches, write_once
 
 LLDP = "0x88cc"
 RULE_FIELDS = ["table_id", "priority", "cookie", "match", "instructions", "actions", "packet_count", "byte_count",
@@ -125,18 +125,22 @@ def host_windows_stream(sightings: DataFrame, out_dir: str, checkpoint_dir: str,
     """Per (run_id, ip_src, minute) sightings, dropping rows more than ``lateness_us`` behind their run.
 
     Each micro-batch keeps a row when its time is at most ``lateness_us``
-    behind the latest time its run reached in earlier batches (a per-run
-    watermark kept in the changelog itself, so runs recorded on different
-    days never hold each other back).  A row that is on time against every
+    behind the latest time its run reached in earlier batches.  That per-run
+    watermark is a small table written once per batch next to the output,
+    so each batch reads one row per run, and runs recorded on different
+    days never hold each other back.  A row that is on time against every
     earlier row is always kept.
     """
     spark = sightings.sparkSession
+    marks_dir = out_dir.rstrip("/") + "_marks"
 
-    def per_batch(rows: DataFrame, _batch_id: int) -> DataFrame:
-        marks = read_changelog(spark, out_dir, WINDOW_PARTIAL_SCHEMA).groupBy("run_id").agg(
-            F.max("last_seen_us").alias("_mark"))
+    def per_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+        marks = latest_before(spark, marks_dir, batch_id, "run_id string, _mark bigint")
         kept = rows.filter(F.col("ip_src").isNotNull()).join(F.broadcast(marks), "run_id", "left") \
                    .filter(F.col("_mark").isNull() | (F.col("ts_us") >= F.col("_mark") - lateness_us))
+        new_marks = marks.unionByName(kept.groupBy("run_id").agg(F.max("ts_us").alias("_mark"))) \
+                         .groupBy("run_id").agg(F.max("_mark").alias("_mark"))
+        write_once(new_marks.coalesce(1), marks_dir, batch_id)
         start = (F.floor(F.col("ts_us") / F.lit(window_us)) * F.lit(window_us)).cast("long")
         return kept.groupBy("run_id", "ip_src", start.alias("window_start_us")).agg(
             F.count("*").alias("sightings"), F.min("ts_us").alias("first_seen_us"), F.max("ts_us").alias("last_seen_us"))
