@@ -125,3 +125,30 @@ def test_basic_packet_layout(spark, folder):
         for c, v in r.asDict().items():
             if c not in KEY:
                 assert _same(v, exp[c]), (c, v, exp[c])
+
+
+def test_pcap_source_reads_written_captures(spark, tmp_path):
+    import struct
+    from labelflow.operators import captures
+    from labelflow.sources.captures import read_captures
+    path = data_dir("odd")
+    merged = jobs.merge_captures(spark, path)
+    run_dir = tmp_path / "010126-1"
+    run_dir.mkdir()
+    captures.write_merged_captures(merged, str(run_dir)).collect()
+    # made-up damaged inputs for the test: a truncated capture and a file that is not a capture
+    good = sorted(run_dir.glob("*.pcap"))[0].read_bytes()
+    (run_dir / "cut.pcap").write_bytes(good[:24 + 16 + 10])
+    (run_dir / "junk.pcap").write_bytes(b"hello")
+    (run_dir / "nanos.pcap").write_bytes(struct.pack(">IHHiIII", 0xA1B23C4D, 2, 4, 0, 0, 65535, 1)
+                                         + struct.pack(">IIII", 5, 7_000, 3, 60) + b"abc")
+    rows = read_captures(spark, str(run_dir / "*.pcap")).collect()
+    frames = [r for r in rows if r["error"] is None]
+    errors = {r["source_file"]: r["error"] for r in rows if r["error"] is not None}
+    assert set(errors) == {"cut.pcap", "junk.pcap"}
+    nano = [r for r in frames if r["source_file"] == "nanos.pcap"]
+    assert [(r["frame_no"], r["ts_us"], r["wire_length"], bytes(r["frame"])) for r in nano] == [(1, 5_000_007, 60, b"abc")]
+    got = sorted((r["ts_us"], bytes(r["frame"])) for r in frames if r["source_file"] not in ("nanos.pcap", "cut.pcap"))
+    exp = sorted((r["ts_us"], bytes(r["frame"])) for r in merged.collect())
+    assert got == exp
+    assert all(r["run_id"] == "010126-1" for r in rows)
