@@ -274,3 +274,25 @@ def test_combine_skips_existing_output(spark):
     header = [x for x in files.list_names(spark, os.path.join(out, "flow_stat_rows_csv")) if x.endswith(".csv")]
     with open(os.path.join(out, "flow_stat_rows_csv", header[0])) as fh:
         assert fh.readline().strip() == ",".join(first.columns)
+
+
+def test_feature_csv_import_with_differing_headers(spark, tmp_path):
+    from labelflow.sources.feature_csv import file_headers, read_feature_csv
+    df = load_table(spark, data_dir("odd"), "flow_stat_rows")
+    schema = df.drop("run_id").schema
+    pdf = df.toPandas()
+    runs = sorted(pdf["run_id"].unique())
+    for i, run in enumerate(runs):
+        d = tmp_path / run
+        d.mkdir()
+        part = pdf[pdf["run_id"] == run].drop(columns=["run_id"])
+        if i % 2:
+            part = part[list(reversed(part.columns))]      # a run written with its columns reversed
+        part.to_csv(d / "flow_stats.csv", index=False)
+    (tmp_path / "notes").mkdir()
+    got = read_feature_csv(spark, str(tmp_path / "*" / "flow_stats.csv"), schema)
+    assert got.columns == ["run_id"] + [f.name for f in schema.fields]
+    assert got.exceptAll(df.select(*got.columns)).count() == 0
+    assert df.select(*got.columns).exceptAll(got).count() == 0
+    heads = file_headers(spark, str(tmp_path / "*" / "flow_stats.csv"))
+    assert heads.select("path").distinct().count() == len(runs)
