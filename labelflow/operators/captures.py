@@ -63,9 +63,7 @@ def capture_inventory(listing: DataFrame, frames: DataFrame,
     counts = frames.groupBy(*FILE_KEY).agg(F.count("*").alias("_frames"))
     listed = listing.select(*FILE_KEY, "size_bytes", F.lit(True).alias("_listed"))
     runs = listing.select("run_id").union(frames.select("run_id")).distinct()
-    spark = listing.sparkSession
-    expected = runs.crossJoin(F.broadcast(spark.createDataFrame(
-        [(f"{c}.pcap",) for c in classes], "source_file string")))
+    expected = runs.select("run_id", F.explode(F.array(*[F.lit(f"{c}.pcap") for c in classes])).alias("source_file"))
     absent = expected.join(listed.select(*FILE_KEY), FILE_KEY, "left_anti") \
                      .select(*FILE_KEY, F.lit(None).cast("long").alias("size_bytes"), F.lit(False).alias("_listed"))
     rows = listed.unionByName(absent).join(counts, FILE_KEY, "left")

@@ -72,6 +72,30 @@ def rank_encode(df: DataFrame, column: str) -> DataFrame:
     return out.withColumn(column, F.col("_rank")).drop("_v", "_rank")
 
 
+def rank_encode_all(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``rank_encode`` of several string columns with one sort and one written rank table.
+
+    The (column, value) pairs of all columns are de-duplicated, sorted and
+    numbered together; a value's rank is its position minus the first
+    position of its column.
+    """
+    if not columns:
+        return df
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_c"), F.coalesce(F.col(f"`{c}`"), F.lit("nan")).alias("_v")) for c in columns]))
+        .alias("p")).select("p._c", "p._v").distinct().orderBy("_c", "_v")
+    numbered = with_row_numbers(pairs, "_pos", materialize_input=True)
+    firsts = numbered.groupBy("_c").agg(F.min("_pos").alias("_first"))
+    ranks = maybe_broadcast(numbered.join(firsts, "_c").select(
+        "_c", "_v", (F.col("_pos") - F.col("_first")).cast("int").alias("_rank")))
+    out = df
+    for c in columns:
+        one = ranks.filter(F.col("_c") == c).select(F.col("_v").alias(f"_v_{c}"), F.col("_rank").alias(f"_r_{c}"))
+        out = out.withColumn(f"_v_{c}", F.coalesce(F.col(f"`{c}`"), F.lit("nan"))).join(one, f"_v_{c}", "left") \
+                 .withColumn(c, F.col(f"_r_{c}")).drop(f"_v_{c}", f"_r_{c}")
+    return out
+
+
 def encode_for_probe(df: DataFrame, identifiers: list[str] = IDENTIFIER_COLUMNS,
                      keep: list[str] = ("row_no",)) -> DataFrame:
     """Drop run_id and identifiers, rank-encode strings, set numeric nulls, NaN and infinities to 0.
@@ -80,12 +104,13 @@ def encode_for_probe(df: DataFrame, identifiers: list[str] = IDENTIFIER_COLUMNS,
     """
     drop = [c for c in ["run_id", *identifiers] if c in df.columns]
     out = df.drop(*drop)
+    strings = [f.name for f in out.schema.fields if isinstance(f.dataType, T.StringType)
+               and f.name not in LABELS and f.name not in keep]
+    out = rank_encode_all(out, strings)
     for f in out.schema.fields:
-        if f.name in LABELS or f.name in keep:
+        if f.name in LABELS or f.name in keep or f.name in strings:
             continue
-        if isinstance(f.dataType, T.StringType):
-            out = rank_encode(out, f.name)
-        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.col(f"`{f.name}`")
             out = out.withColumn(f.name, F.when(c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")), 0.0)
                                  .otherwise(c).cast(f.dataType))

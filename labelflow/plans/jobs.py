@@ -417,7 +417,8 @@ def leakage_validation(spark, base_dir, targets=("Label_binary", "Label_multi"))
                 F.sum(F.when(F.col("_r") <= 3, F.col("importance"))).alias("top3"),
                 F.avg((F.col("importance") == 0).cast("double")).alias("zero_share"),
                 F.max_by("feature", F.struct(F.col("importance"), F.lit(0) - F.col("_r"))).alias("top_feature"))
-            one = acc.crossJoin(top).select(F.lit(name).alias("dataset"), F.lit(target).alias("target"), "*")
+            one = acc.withColumn("_k", F.lit(1)).join(top.withColumn("_k", F.lit(1)), "_k").drop("_k") \
+                     .select(F.lit(name).alias("dataset"), F.lit(target).alias("target"), "*")
             rows.append(one)
     from functools import reduce
     out = reduce(lambda a, b: a.unionByName(b), rows)

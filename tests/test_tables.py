@@ -296,3 +296,14 @@ def test_feature_csv_import_with_differing_headers(spark, tmp_path):
     assert df.select(*got.columns).exceptAll(got).count() == 0
     heads = file_headers(spark, str(tmp_path / "*" / "flow_stats.csv"))
     assert heads.select("path").distinct().count() == len(runs)
+
+
+def test_header_drift(spark, tmp_path):
+    from labelflow.sources.feature_csv import file_headers, header_drift
+    # made-up header lines for the test
+    for run, header in [("010126-1", "a,b,c"), ("010126-2", "c,b,a"), ("010126-3", "a,c,d")]:
+        (tmp_path / run).mkdir()
+        (tmp_path / run / "t.csv").write_text(header + "\n1,2,3\n")
+    got = {r["path"].split("/")[-2]: (r["missing"], r["extra"], r["consistent"])
+           for r in header_drift(file_headers(spark, str(tmp_path / "*" / "t.csv"))).collect()}
+    assert got == {"010126-2": ([], [], True), "010126-3": (["b"], ["d"], False)}
