@@ -366,19 +366,49 @@ class Probe:
         self.rules = leakage.tree_rules(self.model, self.features, 3)
 
 
-def _packet_probe(spark, base_dir):
-    return Probe(spark, _packets_with_row_no(spark, base_dir), "Label_binary")
+class StoredProbe:
+    """A probe fitted once and kept in the shared folder: predictions, importances and rules."""
 
+    def __init__(self, spark, root: str):
+        self.root = root
+        self.predictions = spark.read.parquet(f"{root}/predictions")
+        self.importances = spark.read.parquet(f"{root}/importances")
 
-def tree_probe(spark, base_dir):
-    """Test-row predictions of the probe tree; its rules (to depth 3) and importances are saved beside them."""
-    from labelflow.session import scratch_path
+    @property
+    def rules(self) -> str:
+        spark = self.predictions.sparkSession
+        return spark.read.text(f"{self.root}/rules", wholetext=True).first()[0]
+
+
+def _packet_probe(spark, base_dir, target: str = "Label_binary", seed: int = 42):
+    """The packet table's probe, fitted once per table version and reused by every report on it.
+
+    The key covers the table's file listing, the target, the seed and the
+    tree settings, so a changed table is probed again.  A new probe is
+    written to an attempt folder and renamed into place.
+    """
+    import uuid
+    from labelflow.operators import leakage
+    from labelflow.session import shared_dir
     from labelflow.sources import files
-    probe = _packet_probe(spark, base_dir)
-    out = scratch_path(spark, "tree-probe")
-    files.write_text(spark, f"{out}/tree_rules.txt", probe.rules + "\n")
-    probe.importances.write.parquet(f"{out}/importances.parquet")
-    return probe.predictions
+    from labelflow.sources.tables import table_path
+    stamp = files.fingerprint(spark, table_path(base_dir, "packet_records"))
+    key = f"{stamp}-{target}-{seed}-d{leakage.TREE_DEPTH}-m{leakage.TREE_MIN_LEAF}-t{leakage.TEST_SHARE}"
+    root = f"{shared_dir(spark)}/probes/{key}"
+    if not files.exists(spark, root):
+        probe = Probe(spark, _packets_with_row_no(spark, base_dir), target, seed=seed)
+        attempt = f"{shared_dir(spark)}/probes/_attempts/{key}-{uuid.uuid4().hex[:8]}"
+        probe.predictions.write.parquet(f"{attempt}/predictions")
+        probe.importances.write.parquet(f"{attempt}/importances")
+        spark.createDataFrame([(probe.rules,)], "value string").coalesce(1).write.text(f"{attempt}/rules")
+        if not files.exists(spark, root):
+            files.rename(spark, attempt, root)
+    return StoredProbe(spark, root)
+
+
+def tree_probe(spark, base_dir):
+    """Test-row predictions of the probe tree; its rules (to depth 3) and importances are stored beside them."""
+    return _packet_probe(spark, base_dir).predictions
 
 
 def confusion_matrix(spark, base_dir):

@@ -41,6 +41,16 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of a file or folder's listing (names, sizes, modification times)."""
+    import hashlib
+    fs, p = _fs(spark, path)
+    entries = []
+    for st in fs.listStatus(p):
+        entries.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, False)

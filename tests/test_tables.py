@@ -307,3 +307,12 @@ def test_header_drift(spark, tmp_path):
     got = {r["path"].split("/")[-2]: (r["missing"], r["extra"], r["consistent"])
            for r in header_drift(file_headers(spark, str(tmp_path / "*" / "t.csv"))).collect()}
     assert got == {"010126-2": ([], [], True), "010126-3": (["b"], ["d"], False)}
+
+
+def test_stored_probe_is_reused(spark):
+    path = data_dir("sf0.001")
+    first = jobs._packet_probe(spark, path)
+    again = jobs._packet_probe(spark, path)
+    assert first.root == again.root
+    assert sorted(map(tuple, first.predictions.collect())) == sorted(map(tuple, again.predictions.collect()))
+    assert first.rules.strip() and sum(r["importance"] for r in first.importances.collect()) == pytest.approx(1.0)
