@@ -21,7 +21,7 @@ from labelflow.functions.decode import decode_headers
 from labelflow.operators.labels import binary_label
 from labelflow.operators.packets import class_of_file
 from labelflow.operators.sequences import ordered_scan
-from labelflow.schemas import BIFLOW_FEATURES, FLOW_KEY, LABEL_CODES
+from labelflow.schemas import BIFLOW_FEATURES, LABEL_CODES
 from labelflow.session import materialize
 
 FLOW_TIMEOUT_US = 120 * 1_000_000
@@ -267,9 +267,5 @@ def build_biflow_dataset(frames: DataFrame, bulk_gap_us: int = BULK_GAP_US,
                         binary_label(label).alias("Label_binary"))
 
 
-def select_features(features: DataFrame, cols: list[str]) -> DataFrame:
-    return features.select(*FLOW_KEY, *cols)
-
-
 # Output key of a flow: where it was captured, its 5-tuple and start time.
 FLOW_KEY_OUT = ["run_id", "source_file", "src_ip", "dst_ip", "src_port", "dst_port", "protocol", "timestamp"]

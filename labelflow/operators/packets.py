@@ -9,7 +9,7 @@ from labelflow.functions.addresses import in_cidr, ipv4_to_long
 from labelflow.functions.decode import decode_headers
 from labelflow.operators.joins import maybe_broadcast
 from labelflow.operators.labels import binary_label, label_at, label_by_timeline, phase_arrays
-from labelflow.schemas import PACKET_BASIC_COLUMNS, PACKET_COLUMNS, PACKET_FEATURES, TRAFFIC_CLASSES
+from labelflow.schemas import PACKET_BASIC_COLUMNS, PACKET_FEATURES, TRAFFIC_CLASSES
 
 FILE_KEY = ["run_id", "source_file"]
 
