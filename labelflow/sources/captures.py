@@ -2,10 +2,13 @@
 
 The reader only frames records (16-byte record header, then the captured
 bytes); decoding is left to the column expressions of
-``labelflow.functions.decode``.  Each file is one input partition, read on
-an executor from a path every executor can open (a mounted shared file
-system).  A file that cannot be read, or whose records stop early, yields
-its good frames and one row with the error instead of failing the job.
+``labelflow.functions.decode``.  ``read_captures`` splits large files: a
+header walk finds split points, and every split is read by its own task.
+The data source (``format("pcap")``) reads one file per partition.  Files
+are opened on executors from paths every executor can open (a mounted
+shared file system).  A file that cannot be read, or whose records stop
+early, yields its good frames and one row with the error instead of
+failing the job.
 """
 
 from __future__ import annotations
@@ -86,14 +89,100 @@ class PcapDataSource(DataSource):
         return PcapReader(paths)
 
 
-def read_captures(spark: SparkSession, pattern: str) -> DataFrame:
+def register(spark: SparkSession) -> None:
+    """Make ``spark.read.format("pcap")`` available in this session."""
+    spark.dataSource.register(PcapDataSource)
+
+
+SPLIT_SCHEMA = ("path string, split_no int, start bigint, stop bigint, first_frame bigint, order string, "
+                "per_us int, link_type int, error string")
+DEFAULT_SPLIT_BYTES = 128 << 20
+
+
+def _index_file(path: str, split_bytes: int):
+    """Split points of one capture: walk the record headers only, seeking past the captured bytes."""
+    try:
+        size = os.path.getsize(path)
+        with open(path, "rb") as fh:
+            header = fh.read(24)
+            if len(header) < 24 or header[:4] not in MAGICS:
+                yield (path, 0, 0, 0, 0, None, None, None, "not a pcap file" if header else "empty file")
+                return
+            order, per_us = MAGICS[header[:4]]
+            link_type = struct.unpack(order + "I", header[20:24])[0] & 0xFFFF
+            pos, frame, split_no, start, first = 24, 0, 0, 24, 1
+            while pos < size:
+                if pos - start >= split_bytes:
+                    yield (path, split_no, start, pos, first, order, per_us, link_type, None)
+                    split_no, start, first = split_no + 1, pos, frame + 1
+                fh.seek(pos)
+                rec = fh.read(16)
+                if len(rec) < 16:
+                    break
+                incl = struct.unpack(order + "I", rec[8:12])[0]
+                pos += 16 + incl
+                frame += 1
+            yield (path, split_no, start, size, first, order, per_us, link_type, None)
+    except OSError as exc:
+        yield (path, 0, 0, 0, 0, None, None, None, f"unreadable: {exc}")
+
+
+def _read_split(path, start, stop, first, order, per_us, link_type):
+    """Frames of one split, numbered from the split's first frame number."""
+    with open(path, "rb") as fh:
+        fh.seek(start)
+        pos, n = start, first - 1
+        while pos < stop:
+            rec = fh.read(16)
+            if len(rec) < 16:
+                yield (path, None, None, None, None, None, f"truncated record header after frame {n}")
+                return
+            sec, frac, incl, orig = struct.unpack(order + "IIII", rec)
+            data = fh.read(incl)
+            if len(data) < incl:
+                yield (path, None, None, None, None, None, f"truncated frame {n + 1}")
+                return
+            n += 1
+            pos += 16 + incl
+            yield (path, n, sec * 1_000_000 + frac // per_us, link_type, orig, data, None)
+
+
+def read_captures(spark: SparkSession, pattern: str, split_bytes: int = DEFAULT_SPLIT_BYTES) -> DataFrame:
     """Capture files as ``capture_frames`` rows: run_id from the parent folder, source_file the file name.
 
-    Rows of unreadable files keep their error and null frame columns; filter
-    on ``error IS NULL`` for the frames.
+    A first pass (one task per file) walks the record headers and emits a
+    split point every ``split_bytes`` with the number of the split's first
+    frame; a second pass reads every split in its own task, so one very
+    large capture is read by many tasks.  Rows of unreadable files keep
+    their error and null frame columns; filter on ``error IS NULL``.
     """
-    spark.dataSource.register(PcapDataSource)
-    raw = spark.read.format("pcap").load(pattern)
+    import pandas as pd
+
+    paths = sorted(globmod.glob(pattern)) if any(c in pattern for c in "*?[") else [pattern]
+    files_df = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, len(paths)), "path")
+
+    def index(batches):
+        for pdf in batches:
+            rows = [r for p in pdf["path"] for r in _index_file(p, split_bytes)]
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in SPLIT_SCHEMA.split(", ")])
+
+    splits = files_df.mapInPandas(index, SPLIT_SCHEMA)
+    from labelflow.session import materialize
+    splits = materialize(splits)
+    n_splits = max(1, splits.count())
+
+    def read(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                if r.error is not None:
+                    out.append((r.path, None, None, None, None, None, r.error))
+                else:
+                    out.extend(_read_split(r.path, int(r.start), int(r.stop), int(r.first_frame), r.order,
+                                           int(r.per_us), int(r.link_type)))
+            yield pd.DataFrame(out, columns=["path", "frame_no", "ts_us", "link_type", "wire_length", "frame", "error"])
+
+    raw = splits.repartition(n_splits, "path", "split_no").mapInPandas(read, SCHEMA)
     return raw.select(
         F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("run_id"),
         F.regexp_extract("path", r"([^/]+)$", 1).alias("source_file"),

@@ -142,7 +142,12 @@ def test_pcap_source_reads_written_captures(spark, tmp_path):
     (run_dir / "junk.pcap").write_bytes(b"hello")
     (run_dir / "nanos.pcap").write_bytes(struct.pack(">IHHiIII", 0xA1B23C4D, 2, 4, 0, 0, 65535, 1)
                                          + struct.pack(">IIII", 5, 7_000, 3, 60) + b"abc")
-    rows = read_captures(spark, str(run_dir / "*.pcap")).collect()
+    rows = read_captures(spark, str(run_dir / "*.pcap"), split_bytes=4096).collect()
+    from labelflow.sources.captures import register
+    register(spark)
+    via_source = spark.read.format("pcap").load(str(run_dir / "*.pcap")).collect()
+    assert sorted((r["path"], r["frame_no"] or 0, r["error"] or "") for r in via_source) == \
+        sorted((str(run_dir / r["source_file"]), r["frame_no"] or 0, r["error"] or "") for r in rows)
     frames = [r for r in rows if r["error"] is None]
     errors = {r["source_file"]: r["error"] for r in rows if r["error"] is not None}
     assert set(errors) == {"cut.pcap", "junk.pcap"}
