@@ -108,7 +108,9 @@ def write_merged_captures(merged: DataFrame, out_dir: str, frames_per_part: int
     Frames are cut into parts of ``frames_per_part`` consecutive merged
     numbers; each part (and link type, since one pcap file holds one) is
     written by one task in order, named
-    ``<combined_file stem>.part-NNNNN.lt<link type>.pcap``.  ``out_dir`` must
+    ``<combined_file stem>.part-NNNNN.lt<link type>.pcap``; a task writes
+    under an attempt name and renames the finished file, so a retried task
+    never meets a half-written one.  ``out_dir`` must
     be a folder every executor can write to (a mounted shared file system).
     """
     import os
@@ -122,6 +124,9 @@ def write_merged_captures(merged: DataFrame, out_dir: str, frames_per_part: int
 
     def write(batches):
         import pandas as pd
+        from pyspark import TaskContext
+        ctx = TaskContext.get()
+        attempt = f"{ctx.stageId()}-{ctx.partitionId()}-{ctx.taskAttemptId()}" if ctx else "0"
         handles, stats = {}, {}
         for pdf in batches:
             for cf, p, ts, lt, wl, fr in zip(pdf["combined_file"], pdf["_part"], pdf["ts_us"], pdf["link_type"],
@@ -129,7 +134,8 @@ def write_merged_captures(merged: DataFrame, out_dir: str, frames_per_part: int
                 key = (cf, int(p), int(lt))
                 if key not in handles:
                     name = f"{cf[:-5]}.part-{int(p):05d}.lt{int(lt)}.pcap"
-                    fh = open(os.path.join(out_dir, name), "xb")
+                    # A retried task writes its own attempt file; only a finished file gets the final name.
+                    fh = open(os.path.join(out_dir, f".{name}.attempt-{attempt}"), "xb")
                     fh.write(struct.pack("<IHHiIII", PCAP_MAGIC_US, 2, 4, 0, 0, PCAP_SNAPLEN, int(lt)))
                     handles[key] = fh
                     stats[key] = [name, 0, 24]
@@ -138,8 +144,10 @@ def write_merged_captures(merged: DataFrame, out_dir: str, frames_per_part: int
                                                int(wl)) + data)
                 stats[key][1] += 1
                 stats[key][2] += 16 + len(data)
-        for fh in handles.values():
+        for key, fh in handles.items():
             fh.close()
+            name = stats[key][0]
+            os.replace(os.path.join(out_dir, f".{name}.attempt-{attempt}"), os.path.join(out_dir, name))
         yield pd.DataFrame([(k[0], v[0], v[1], v[2]) for k, v in stats.items()],
                            columns=["combined_file", "file_name", "frames", "bytes"])
 
