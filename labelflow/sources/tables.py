@@ -18,17 +18,3 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Catalyst, so callers select only what they use.
     """
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def stream_table(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a file stream: new files landing in the folder are new rows."""
-    path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    # A table stored as one file: watch its folder for files of that name.
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

@@ -133,3 +133,15 @@ def test_run_without_aligned_labels_is_reported(spark):
                                                               runs=runs).collect()}
     assert got["a"]["grade"] == "EXCELLENT" and got["a"]["labels"] == 1
     assert (got["x"]["labels"], got["x"]["grade"], got["x"]["missing_in_flow"]) == (0, "NO_DATA", [])
+
+
+def test_label_codes_and_allow_list(spark):
+    from labelflow.schemas import LABEL_CODES
+    df = spark.createDataFrame([("normal",), ("ad_slow",), ("unknown",), (None,)], "Label_multi string")
+    coded = df.select("Label_multi", labels.label_code(F.col("Label_multi"), LABEL_CODES).alias("code"),
+                      labels.binary_label(F.col("Label_multi")).alias("b")).collect()
+    assert {(r["Label_multi"], r["code"], r["b"]) for r in coded} == {
+        ("normal", 0, 0), ("ad_slow", 6, 1), ("unknown", None, 1), (None, None, None)}
+    kept = [r["Label_multi"] for r in labels.keep_valid_labels(df).collect()]
+    dropped = sorted(r["Label_multi"] or "" for r in labels.drop_labels(df).collect())
+    assert kept == ["normal"] and dropped == ["", "ad_slow", "normal"]
