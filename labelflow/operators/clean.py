@@ -17,8 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.operators.joins import BROADCAST_ROW_LIMIT
 from labelflow.operators.labels import drop_labels
-from labelflow.operators.ordering import with_row_numbers
+from labelflow.operators.ordering import split_ids
 from labelflow.sources import files
 
 PROVENANCE = ["run_id"]
@@ -99,8 +100,8 @@ def clean_stored_table(spark: SparkSession, table_dir: str, dataset: str, dry_ru
         "dataset string, rows_before bigint, duplicates bigint, unknown_rows bigint, rows_after bigint, changed boolean")
 
 
-def csv_size_bytes(df: DataFrame) -> int:
-    """Bytes of ``df`` written as CSV with a header line (one newline per line)."""
+def csv_size_bytes(df: DataFrame) -> tuple[int, int]:
+    """Bytes of ``df`` written as CSV with a header line (one newline per line), and its rows."""
     line = F.octet_length(F.to_csv(F.struct(*[F.col(f"`{c}`") for c in df.columns]))) + 1
     body = df.agg(F.coalesce(F.sum(line), F.lit(0)).alias("b"), F.count("*").alias("n")).collect()[0]
     header = len(",".join(df.columns).encode("utf-8")) + 1
@@ -116,14 +117,27 @@ def export_chunked(df: DataFrame, name: str, out_dir: str, max_mb: float = 95.0)
     by one task; files are then given their final names.
     """
     spark = df.sparkSession
-    size, rows = csv_size_bytes(df)
+    # One pass gives the CSV size and the rows of every input partition; positions follow from them.
+    line = F.octet_length(F.to_csv(F.struct(*[F.col(f"`{c}`") for c in df.columns]))) + 1
+    base = split_ids(df)
+    parts = base.groupBy("_pid").agg((F.max("_idx") + 1).alias("_n"), F.sum(line).alias("_b")).collect()
+    rows = sum(int(r["_n"]) for r in parts)
+    size = sum(int(r["_b"]) for r in parts) + len(",".join(df.columns).encode("utf-8")) + 1
     size_mb = size / float(1 << 20)
     per_chunk = rows if size_mb <= max_mb else max(1, math.floor(rows / size_mb * max_mb * 0.9))
     chunks = max(1, math.ceil(rows / per_chunk)) if rows else 1
-    numbered = with_row_numbers(df, "_pos").withColumn(
-        "_chunk", ((F.col("_pos") - 1) / F.lit(max(per_chunk, 1))).cast("long") + 1)
+    starts, before = [], 0
+    for r in sorted(parts, key=lambda r: r["_pid"]):
+        starts.append((int(r["_pid"]), before))
+        before += int(r["_n"])
+    offsets = spark.createDataFrame(starts, "_pid long, _start long")
+    if len(starts) <= BROADCAST_ROW_LIMIT:
+        offsets = F.broadcast(offsets)
+    numbered = base.join(offsets, "_pid").withColumn(
+        "_chunk", ((F.col("_start") + F.col("_idx")) / F.lit(max(per_chunk, 1))).cast("long") + 1) \
+        .drop("_mid", "_pid", "_idx", "_start")
     staging = os.path.join(out_dir, f"_staging_{name}_{uuid.uuid4().hex[:8]}")
-    numbered.repartition(chunks, "_chunk").drop("_pos").write.partitionBy("_chunk") \
+    numbered.repartition(chunks, "_chunk").write.partitionBy("_chunk") \
         .option("header", "true").csv(staging)
     manifest = []
     for i in range(1, chunks + 1):

@@ -19,7 +19,8 @@ from labelflow.operators.joins import maybe_broadcast
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def _split_id(df: DataFrame) -> DataFrame:
+def split_ids(df: DataFrame) -> DataFrame:
+    """Add ``_pid`` (input partition) and ``_idx`` (row index inside it) to ``df``."""
     mid = F.monotonically_increasing_id()
     return (df.withColumn("_mid", mid)
               .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
@@ -38,7 +39,7 @@ def with_row_numbers(df: DataFrame, col: str = "row_no", materialize_input: bool
     if materialize_input:
         from labelflow.session import materialize
         df = materialize(df)
-    base = _split_id(df)
+    base = split_ids(df)
     sizes = base.groupBy("_pid").agg((F.max("_idx") + 1).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
@@ -57,7 +58,7 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     vals = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
     ordered = vals.repartitionByRange(*[F.col(c) for c in group_cols], F.col("_v")) \
                   .sortWithinPartitions(*group_cols, "_v")
-    ranked = _split_id(ordered)
+    ranked = split_ids(ordered)
     # Rows of one group are contiguous inside a partition; a group may span partitions.
     pieces = ranked.groupBy(*group_cols, "_pid").agg(F.count("*").alias("_cnt"), F.min("_idx").alias("_first"))
     wg = Window.partitionBy(*group_cols).orderBy("_pid")

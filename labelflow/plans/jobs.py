@@ -481,8 +481,12 @@ def export_chunked(spark, base_dir, max_mb: float = 95.0):
     from functools import reduce
     from labelflow.operators import clean
     from labelflow.session import scratch_path
+    from concurrent.futures import ThreadPoolExecutor
     out = scratch_path(spark, "export")
-    parts = [clean.export_chunked(df, name, out, max_mb) for name, df in _imported(spark, base_dir).items()]
+    tables = list(_imported(spark, base_dir).items())
+    # The tables are independent, so their jobs are submitted together and share the cluster.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        parts = list(pool.map(lambda item: clean.export_chunked(item[1], item[0], out, max_mb), tables))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
