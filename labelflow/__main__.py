@@ -33,7 +33,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(job_names()))
+        from labelflow.plans import jobs
+        for name in job_names():
+            doc = (inspect.getdoc(getattr(jobs, name)) or "").splitlines()
+            print(f"{name:30s} {doc[0] if doc else ''}")
         return 0
     if not (args.job and args.tables_dir and args.out_dir):
         parser.error("JOB, TABLES_DIR and OUT_DIR are required")

@@ -31,63 +31,76 @@ def _times(spark: SparkSession, base_dir: str) -> list[DataFrame]:
 # ---- labelling -------------------------------------------------------------
 
 def build_timeline(spark, base_dir):
+    """Phase starts of every run turned into intervals; each phase ends where the next begins."""
     return labels.build_timeline(load_table(spark, base_dir, "run_phases"))
 
 
 def label_by_timeline(spark, base_dir):
+    """Imported packet rows relabelled from their run's phases (last matching phase wins, 'unknown' otherwise)."""
     return packets.relabel_packets(load_table(spark, base_dir, "packet_records"),
                                    load_table(spark, base_dir, "run_phases"))
 
 
 def packet_features(spark, base_dir):
+    """Every captured frame decoded into the 30 link, IPv4 and transport header fields."""
     return packets.packet_features(load_table(spark, base_dir, "capture_frames"))
 
 
 def build_packet_dataset(spark, base_dir):
+    """The labelled packet table: frames decoded, each file's clock aligned to its run, labelled by phase, four classes kept."""
     return packets.build_packet_dataset(load_table(spark, base_dir, "capture_frames"),
                                         load_table(spark, base_dir, "run_phases"))
 
 
 def labelling_yield(spark, base_dir):
+    """Per class capture file: frames processed, kept and discarded by the labelling, and whether the fallback window was used."""
     align = packets.file_alignment(load_table(spark, base_dir, "capture_frames"),
                                    load_table(spark, base_dir, "run_phases"))
     return packets.labelling_yield(align)
 
 
 def build_packet_dataset_basic(spark, base_dir):
+    """The basic packet layout labelled by the run timeline without clock alignment; every label kept."""
     return packets.build_packet_dataset_basic(load_table(spark, base_dir, "capture_frames"),
                                               load_table(spark, base_dir, "run_phases"))
 
 
 def filter_network(spark, base_dir, cidr: str = "192.168.0.0/16"):
+    """Packet rows with either IPv4 address inside a CIDR block (192.168.0.0/16 by default)."""
     return packets.filter_network(load_table(spark, base_dir, "packet_records"), cidr)
 
 
 def header_anomalies(spark, base_dir):
+    """Protocol-compliance issues and a score for every TCP or UDP packet row."""
     return packets.header_anomalies(with_row_numbers(load_table(spark, base_dir, "packet_records")))
 
 
 def classify_subnets(spark, base_dir):
+    """Path class (same subnet, inter-subnet, gateway, unknown) of every address pair against the subnet table."""
     return packets.classify_subnets(load_table(spark, base_dir, "packet_records"),
                                     load_table(spark, base_dir, "subnets"))
 
 
 def tcp_issues(spark, base_dir):
+    """RST packets and retransmitted segments per capture file."""
     return packets.tcp_issues(load_table(spark, base_dir, "capture_frames"))
 
 
 # ---- counter polls ---------------------------------------------------------
 
 def build_flow_stats_dataset(spark, base_dir):
+    """Counter polls exploded, parsed and labelled into the flow statistics table."""
     return flow_stats.build_flow_stats_dataset(load_table(spark, base_dir, "flow_polls"),
                                                load_table(spark, base_dir, "run_phases"))
 
 
 def poll_health(spark, base_dir):
+    """Per run: answered and non-empty polls, rule rows and distinct rules."""
     return flow_stats.poll_health(load_table(spark, base_dir, "flow_polls"))
 
 
 def empty_poll_streaks(spark, base_dir):
+    """Every 30th consecutive empty poll of a run, with the phase it fell in."""
     return flow_stats.empty_poll_streaks(load_table(spark, base_dir, "flow_polls"),
                                          load_table(spark, base_dir, "run_phases"))
 
@@ -95,38 +108,47 @@ def empty_poll_streaks(spark, base_dir):
 # ---- table quality ---------------------------------------------------------
 
 def class_distribution(spark, base_dir):
+    """Rows and share per class, per binary class and in total, for each imported table."""
     return quality.class_distribution(_imported(spark, base_dir))
 
 
 def quality_profile(spark, base_dir):
+    """Per table and column: type, missing and infinite cells, with the table's size."""
     return quality.quality_profile(_imported(spark, base_dir))
 
 
 def cardinality_profile(spark, base_dir):
+    """Exact distinct values per column and a cardinality class, to spot identifiers and constants."""
     return quality.cardinality_profile(_imported(spark, base_dir))
 
 
 def cardinality_profile_approx(spark, base_dir):
+    """Cardinality profile from HyperLogLog sketches, for very wide or very large tables."""
     return quality.cardinality_profile_approx(_imported(spark, base_dir))
 
 
 def duplicate_report(spark, base_dir):
+    """Original, repeated and remaining rows per imported table, with totals."""
     return quality.duplicate_report(_imported(spark, base_dir))
 
 
 def unknown_label_report(spark, base_dir):
+    """Per imported table: rows, distinct labels and rows labelled 'unknown'."""
     return quality.unknown_label_report(_imported(spark, base_dir))
 
 
 def common_labels(spark, base_dir):
+    """Labels held by all imported tables and their share of the packet table's labels."""
     return quality.common_labels(_imported(spark, base_dir))
 
 
 def schema_drift(spark, base_dir):
+    """Columns each imported table lacks or adds against the packet table."""
     return quality.schema_drift(_imported(spark, base_dir))
 
 
 def normalize_timestamps(spark, base_dir):
+    """Mixed-format two-way flow times parsed to epoch microseconds; rows that fail are skipped."""
     ensure_utc(spark)
     rows = with_row_numbers(load_table(spark, base_dir, "biflow_records").select("timestamp"))
     out = rows.select("row_no", "timestamp", parse_epoch_us(F.col("timestamp")).alias("ts_us"))
@@ -136,18 +158,22 @@ def normalize_timestamps(spark, base_dir):
 # ---- timeline coverage -----------------------------------------------------
 
 def label_spans(spark, base_dir):
+    """First time, last time, duration and rows of each label in each imported table."""
     return alignment.label_spans(_times(spark, base_dir))
 
 
 def align_two_way(spark, base_dir):
+    """How well the packet and flow statistics spans of each label line up."""
     return alignment.align_two_way(alignment.label_spans(_times(spark, base_dir)[:2]))
 
 
 def alignment_score(spark, base_dir):
+    """Overall two-way alignment score and grade, with missing and poorly aligned labels."""
     return alignment.alignment_score(alignment.label_spans(_times(spark, base_dir)[:2]))
 
 
 def alignment_score_by_run(spark, base_dir):
+    """The two-way alignment score and grade of every run on its own."""
     runs = load_table(spark, base_dir, "packet_records").select("run_id").union(
         load_table(spark, base_dir, "flow_stat_rows").select("run_id"))
     return alignment.alignment_score(alignment.label_spans(_times(spark, base_dir)[:2], by_run=True), by_run=True,
@@ -155,14 +181,17 @@ def alignment_score_by_run(spark, base_dir):
 
 
 def align_three_way(spark, base_dir):
+    """How the packet, flow statistics and two-way flow spans of each label line up together."""
     return alignment.align_three_way(alignment.label_spans(_times(spark, base_dir)))
 
 
 def coverage_summary(spark, base_dir):
+    """Summary of the three-way alignment: statuses, grade, coverage per source, large gaps."""
     return alignment.coverage_summary(align_three_way(spark, base_dir))
 
 
 def collection_shortfall(spark, base_dir):
+    """Sources whose total time span is more than 10 s shorter than the longest one's."""
     return alignment.collection_shortfall(alignment.label_spans(_times(spark, base_dir)))
 
 
@@ -173,42 +202,52 @@ def _biflows(spark, base_dir):
 
 
 def protocol_validity(spark, base_dir):
+    """Flows, share, name and validity of every protocol value in the two-way flow table."""
     return flow_audit.protocol_validity(_biflows(spark, base_dir))
 
 
 def protocol_by_class(spark, base_dir):
+    """Class by protocol flow counts, zero-filled."""
     return flow_audit.protocol_by_class(_biflows(spark, base_dir))
 
 
 def flow_characteristics(spark, base_dir):
+    """Per class: flows, attack port shares, ephemeral sources, duration and packet statistics."""
     return flow_audit.flow_characteristics(_biflows(spark, base_dir))
 
 
 def tcp_flag_profile(spark, base_dir):
+    """Mean and maximum TCP flag counts per flow for the SYN attack classes."""
     return flow_audit.tcp_flag_profile(_biflows(spark, base_dir))
 
 
 def rate_and_port_checks(spark, base_dir):
+    """Whether flood classes have low packet rates and SYN / UDP floods use ephemeral ports."""
     return flow_audit.rate_and_port_checks(_biflows(spark, base_dir))
 
 
 def label_consistency(spark, base_dir):
+    """Class by binary label cross-table, flagging contradicting pairs."""
     return flow_audit.label_consistency(_biflows(spark, base_dir))
 
 
 def dataset_health(spark, base_dir):
+    """Class-group and valid-protocol shares and the health issues of the two-way flow table."""
     return flow_audit.dataset_health(_biflows(spark, base_dir))
 
 
 def duration_box_stats(spark, base_dir):
+    """Quartiles, whiskers and outliers of flow duration per class."""
     return flow_audit.duration_box_stats(_biflows(spark, base_dir))
 
 
 def feature_correlation(spark, base_dir):
+    """Pearson correlation of the named two-way flow features, every ordered pair."""
     return flow_audit.feature_correlation(_biflows(spark, base_dir))
 
 
 def top_ports(spark, base_dir):
+    """The ten most frequent destination ports of SYN attack flows."""
     return flow_audit.top_ports(_biflows(spark, base_dir))
 
 
@@ -230,6 +269,7 @@ def _flow_parts(spark, base_dir, bulk_gap_us: int | None = None):
 
 
 def assemble_flows(spark, base_dir):
+    """Two-way flows assembled from each capture file, with their 5-tuple, start and packets."""
     biflows, fp = _flow_parts(spark, base_dir)
     return biflows.flow_core(fp).select(*biflows.FLOW_KEY_OUT, "packets")
 
@@ -240,12 +280,14 @@ def _core_features(spark, base_dir, cols):
 
 
 def flow_volume_features(spark, base_dir):
+    """Duration, per-direction totals, rates and down/up ratio of every assembled flow."""
     return _core_features(spark, base_dir, [
         "flow_duration", "tot_fwd_pkts", "tot_bwd_pkts", "totlen_fwd_pkts", "totlen_bwd_pkts", "flow_byts_s",
         "flow_pkts_s", "fwd_pkts_s", "bwd_pkts_s", "down_up_ratio"])
 
 
 def flow_size_features(spark, base_dir):
+    """Packet-length, header and segment-size statistics per direction of every flow."""
     return _core_features(spark, base_dir, [
         "fwd_pkt_len_max", "fwd_pkt_len_min", "fwd_pkt_len_mean", "fwd_pkt_len_std",
         "bwd_pkt_len_max", "bwd_pkt_len_min", "bwd_pkt_len_mean", "bwd_pkt_len_std",
@@ -255,6 +297,7 @@ def flow_size_features(spark, base_dir):
 
 
 def flow_iat_features(spark, base_dir):
+    """Inter-arrival statistics of every flow, overall and per direction."""
     return _core_features(spark, base_dir, [
         "flow_iat_mean", "flow_iat_max", "flow_iat_min", "flow_iat_std",
         "fwd_iat_tot", "fwd_iat_max", "fwd_iat_min", "fwd_iat_mean", "fwd_iat_std",
@@ -262,6 +305,7 @@ def flow_iat_features(spark, base_dir):
 
 
 def flow_flag_features(spark, base_dir):
+    """TCP flag counts and first window sizes of every flow."""
     return _core_features(spark, base_dir, [
         "fwd_psh_flags", "bwd_psh_flags", "fwd_urg_flags", "bwd_urg_flags", "fin_flag_cnt", "syn_flag_cnt",
         "rst_flag_cnt", "psh_flag_cnt", "ack_flag_cnt", "urg_flag_cnt", "ece_flag_cnt", "cwr_flag_count",
@@ -269,11 +313,13 @@ def flow_flag_features(spark, base_dir):
 
 
 def flow_subflow_features(spark, base_dir):
+    """Packets and bytes per subflow (split at gaps over 1 s) in each direction."""
     return _core_features(spark, base_dir, [
         "subflow_fwd_pkts", "subflow_bwd_pkts", "subflow_fwd_byts", "subflow_bwd_byts"])
 
 
 def flow_activity_features(spark, base_dir):
+    """Active and idle period statistics of every flow (gaps over 5 s are idle)."""
     biflows, fp = _flow_parts(spark, base_dir)
     keys = biflows.flow_core(fp).select(*biflows.FLOW, *biflows.FLOW_KEY_OUT)
     act = biflows.flow_activity(fp)
@@ -283,6 +329,7 @@ def flow_activity_features(spark, base_dir):
 
 
 def flow_bulk_features(spark, base_dir, gap_s: float = 1.0):
+    """Bulk transfer statistics per direction of every flow."""
     biflows, fp = _flow_parts(spark, base_dir, bulk_gap_us=int(gap_s * 1_000_000))
     keys = biflows.flow_core(fp).select(*biflows.FLOW, *biflows.FLOW_KEY_OUT)
     bulk = biflows.flow_bulk(fp)
@@ -291,6 +338,7 @@ def flow_bulk_features(spark, base_dir, gap_s: float = 1.0):
 
 
 def build_biflow_dataset(spark, base_dir):
+    """The two-way flow table: all 82 features in order, labelled by capture file name."""
     from labelflow.operators import biflows
     return biflows.build_biflow_dataset(load_table(spark, base_dir, "capture_frames"))
 
@@ -298,22 +346,26 @@ def build_biflow_dataset(spark, base_dir):
 # ---- capture files ---------------------------------------------------------
 
 def inter_arrival_stats(spark, base_dir):
+    """Per capture file: mean, exact median and deviation of gaps between consecutive frames."""
     from labelflow.operators import captures
     return captures.inter_arrival_stats(load_table(spark, base_dir, "capture_frames"))
 
 
 def inter_arrival_stats_approx(spark, base_dir):
+    """Inter-arrival statistics with an approximate median, for very large captures."""
     from labelflow.operators import captures
     return captures.inter_arrival_stats(load_table(spark, base_dir, "capture_frames"), approx_accuracy=10_000)
 
 
 def capture_inventory(spark, base_dir):
+    """Listed capture files and absent class files: size, frames, validity and reason."""
     from labelflow.operators import captures
     return captures.capture_inventory(load_table(spark, base_dir, "capture_listing"),
                                       load_table(spark, base_dir, "capture_frames"))
 
 
 def merge_captures(spark, base_dir):
+    """Each class's frames from all runs in one time order, numbered per combined capture."""
     from labelflow.operators import captures
     return captures.merge_captures(load_table(spark, base_dir, "capture_frames"))
 
@@ -321,6 +373,7 @@ def merge_captures(spark, base_dir):
 # ---- leakage audit ---------------------------------------------------------
 
 def leakage_screen(spark, base_dir):
+    """Leakage risk patterns matched by every column name, with the column's cardinality class."""
     from labelflow.operators import leakage
     return leakage.leakage_screen(quality.cardinality_profile(_imported(spark, base_dir)))
 
@@ -330,17 +383,20 @@ def _packets_with_row_no(spark, base_dir):
 
 
 def encode_features(spark, base_dir):
+    """The packet table made numeric for probing: identifiers dropped, strings ranked, nulls zeroed."""
     from labelflow.operators import leakage
     enc = leakage.encode_for_probe(_packets_with_row_no(spark, base_dir))
     return enc.select("row_no", *[c for c in enc.columns if c != "row_no"])
 
 
 def feature_stats_by_class(spark, base_dir):
+    """Per numeric packet feature and class: statistics and the perfect-separation flag."""
     from labelflow.operators import leakage
     return leakage.feature_stats_by_class(load_table(spark, base_dir, "packet_records"))
 
 
 def stratified_split(spark, base_dir, seed: int = 42):
+    """Repeatable, exact 70/30 train/test split of the packet table by class."""
     from labelflow.operators import leakage
     split = leakage.stratified_split(_packets_with_row_no(spark, base_dir), "Label_binary", seed=seed)
     return split.select("row_no", F.col("Label_binary").cast("int").alias("label"), "split")
@@ -412,21 +468,25 @@ def tree_probe(spark, base_dir):
 
 
 def confusion_matrix(spark, base_dir):
+    """Actual by predicted counts of the probe tree's test predictions."""
     from labelflow.operators import leakage
     return leakage.confusion_matrix(_packet_probe(spark, base_dir).predictions)
 
 
 def classification_report(spark, base_dir):
+    """Accuracy and per-class precision, recall and F1 of the probe tree."""
     from labelflow.operators import leakage
     return leakage.classification_report(leakage.confusion_matrix(_packet_probe(spark, base_dir).predictions))
 
 
 def rank_feature_risk(spark, base_dir):
+    """The probe tree's features ranked by importance, with a leakage risk grade."""
     from labelflow.operators import leakage
     return leakage.rank_feature_risk(_packet_probe(spark, base_dir).importances)
 
 
 def prune_leaky_features(spark, base_dir):
+    """Per feature: whether to drop it and why, from importance and known protocol fields."""
     from labelflow.operators import leakage
     return leakage.prune_decisions(_packet_probe(spark, base_dir).importances)
 
@@ -470,14 +530,17 @@ def _combine(spark, base_dir, name):
 
 
 def combine_packet_runs(spark, base_dir):
+    """All runs' packet rows in one table without unknown or cooldown rows, each row once."""
     return _combine(spark, base_dir, "packet_records")
 
 
 def combine_flow_stat_runs(spark, base_dir):
+    """All runs' flow statistics in one table without unknown or cooldown rows, each row once."""
     return _combine(spark, base_dir, "flow_stat_rows")
 
 
 def export_chunked(spark, base_dir, max_mb: float = 95.0):
+    """Every imported table written as headed CSV chunks under a size limit, with a manifest."""
     from functools import reduce
     from labelflow.operators import clean
     from labelflow.session import scratch_path
@@ -499,36 +562,42 @@ def _stream(spark, base_dir, name):
 
 
 def latest_flow_table(spark, base_dir, switch_id: str | None = None):
+    """Current rules of every switch from the poll stream (each snapshot replaces the previous)."""
     from labelflow.streaming import changelog, controller
     out, ck = changelog.workspace(spark, "latest-flow-table")
     return controller.latest_flow_table_stream(_stream(spark, base_dir, "flow_polls"), out, ck, switch_id)
 
 
 def host_bindings(spark, base_dir):
+    """Latest MAC and attachment point of every source address, from the sighting stream."""
     from labelflow.streaming import changelog, controller
     out, ck = changelog.workspace(spark, "host-bindings")
     return controller.host_bindings_stream(_stream(spark, base_dir, "host_sightings"), out, ck)
 
 
 def port_bindings(spark, base_dir):
+    """Latest port, first sighting and port moves of every MAC address per switch."""
     from labelflow.streaming import changelog, controller
     out, ck = changelog.workspace(spark, "port-bindings")
     return controller.port_bindings_stream(_stream(spark, base_dir, "host_sightings"), out, ck)
 
 
 def host_bindings_windowed(spark, base_dir):
+    """Per-minute sightings per address from the stream, dropping rows far behind their run."""
     from labelflow.streaming import changelog, controller
     out, ck = changelog.workspace(spark, "host-windows")
     return controller.host_windows_stream(_stream(spark, base_dir, "host_sightings"), out, ck)
 
 
 def traffic_counters(spark, base_dir):
+    """Running packets, bytes, switches and learned addresses per run, from the stream."""
     from labelflow.streaming import changelog, controller
     out, ck = changelog.workspace(spark, "traffic-counters")
     return controller.traffic_counters_stream(_stream(spark, base_dir, "host_sightings"), out, ck)
 
 
 def traffic_counters_approx(spark, base_dir):
+    """Traffic counters with sketch-based distinct address counts, for spoofed floods."""
     from labelflow.streaming import changelog, controller
     out, ck = changelog.workspace(spark, "traffic-counters-approx")
     return controller.traffic_counters_stream(_stream(spark, base_dir, "host_sightings"), out, ck, approx=True)
@@ -562,8 +631,10 @@ def publish_flow_stats_dataset(spark, base_dir, out_dir):
 # ---- further audits ------------------------------------------------------------
 
 def label_shift_by_run(spark, base_dir):
+    """Per run and class, the class share within the run against its share in the whole table."""
     return quality.label_shift_by_run(_imported(spark, base_dir))
 
 
 def flow_stats_deltas(spark, base_dir):
+    """Counters added between consecutive readings of each rule, with per-interval rates."""
     return flow_stats.flow_stats_deltas(load_table(spark, base_dir, "flow_stat_rows"))
