@@ -142,3 +142,20 @@ def flow_stats_deltas(flow_stats: DataFrame, key: list[str] = RULE_KEY) -> DataF
         "pkt_rate_interval": F.when(F.col("interval_s") > 0, F.col("packets_added") / F.col("interval_s")),
         "byte_rate_interval": F.when(F.col("interval_s") > 0, F.col("bytes_added") / F.col("interval_s")),
     })
+
+
+def flow_burst_report(deltas: DataFrame, key: list[str] = RULE_KEY) -> DataFrame:
+    """Per run and phase: the highest per-interval packet rate of any rule, the rule holding it
+    (ties by the rule's key), the reading's time and the phase's readings with a rate.
+
+    Lifetime averages flatten a flood into the whole rule lifetime; the
+    interval rates show when and where the burst happened.
+    """
+    rated = deltas.filter(F.col("pkt_rate_interval").isNotNull())
+    rule = F.struct(*[F.col(c) for c in key if c != "run_id"])
+    best = F.max(F.struct(F.col("pkt_rate_interval"), F.col("timestamp"), rule.alias("rule")))
+    g = rated.groupBy("run_id", F.col("Label_multi").alias("phase")).agg(
+        best.alias("_b"), F.count("*").alias("rated_readings"))
+    return g.select("run_id", "phase", F.col("_b.pkt_rate_interval").alias("max_pkt_rate"),
+                    F.col("_b.timestamp").alias("at_timestamp"),
+                    *[F.col(f"_b.rule.{c}").alias(c) for c in key if c != "run_id"], "rated_readings")

@@ -638,3 +638,8 @@ def label_shift_by_run(spark, base_dir):
 def flow_stats_deltas(spark, base_dir):
     """Counters added between consecutive readings of each rule, with per-interval rates."""
     return flow_stats.flow_stats_deltas(load_table(spark, base_dir, "flow_stat_rows"))
+
+
+def flow_burst_report(spark, base_dir):
+    """Per run and phase: the highest per-interval packet rate of any rule and the rule holding it."""
+    return flow_stats.flow_burst_report(flow_stats.flow_stats_deltas(load_table(spark, base_dir, "flow_stat_rows")))
