@@ -643,3 +643,12 @@ def flow_stats_deltas(spark, base_dir):
 def flow_burst_report(spark, base_dir):
     """Per run and phase: the highest per-interval packet rate of any rule and the rule holding it."""
     return flow_stats.flow_burst_report(flow_stats.flow_stats_deltas(load_table(spark, base_dir, "flow_stat_rows")))
+
+
+def capture_clock_offsets(spark, base_dir):
+    """Per class capture file: first frame time, class phase start, the clock offset applied and the fallback flag."""
+    align = packets.file_alignment(load_table(spark, base_dir, "capture_frames"),
+                                   load_table(spark, base_dir, "run_phases"))
+    return align.select("run_id", "source_file", F.col("first_ts").alias("first_frame_us"),
+                        (F.col("first_ts") + F.col("offset_us")).alias("class_start_us"), "offset_us",
+                        (F.col("offset_us") / F.lit(1e6)).alias("offset_s"), "processed", "kept", "fallback")
