@@ -7,6 +7,8 @@ returns a DataFrame.  Nothing is collected; the caller decides how to act.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -652,3 +654,33 @@ def capture_clock_offsets(spark, base_dir):
     return align.select("run_id", "source_file", F.col("first_ts").alias("first_frame_us"),
                         (F.col("first_ts") + F.col("offset_us")).alias("class_start_us"), "offset_us",
                         (F.col("offset_us") / F.lit(1e6)).alias("offset_s"), "processed", "kept", "fallback")
+
+
+def run_scorecard(spark, base_dir):
+    """One row per run: capture yield, poll health, two-way alignment grade and largest class shift.
+
+    Each part is a per-run aggregate of its own job; the parts meet in
+    equi-joins on run_id (a few rows per run), so the scorecard costs little
+    more than its parts.
+    """
+    tables = {n: load_table(spark, base_dir, n) for n in
+              ["capture_frames", "flow_polls", "packet_records", "flow_stat_rows", "biflow_records"]}
+    runs = reduce(lambda a, b: a.union(b), [t.select("run_id") for t in tables.values()]) \
+        .filter(F.col("run_id").isNotNull()).distinct()
+    align = packets.file_alignment(tables["capture_frames"], load_table(spark, base_dir, "run_phases"))
+    yields = align.groupBy("run_id").agg(
+        F.sum("processed").alias("frames"), F.sum("kept").alias("kept_frames"),
+        F.count_if("fallback").alias("fallback_files"))
+    polls = flow_stats.poll_health(tables["flow_polls"]).select("run_id", "polls", "non_empty_pct")
+    scores = alignment_score_by_run(spark, base_dir).select(
+        "run_id", F.col("score_pct").alias("alignment_score_pct"), F.col("grade").alias("alignment_grade"))
+    shift = quality.label_shift_by_run({n: tables[n] for n in IMPORTED_TABLES}).groupBy("run_id").agg(
+        F.max(F.abs("shift_pct")).alias("max_class_shift_pct"))
+    out = runs.join(yields, "run_id", "left").join(polls, "run_id", "left") \
+              .join(scores, "run_id", "left").join(shift, "run_id", "left")
+    kept_pct = F.when(F.col("frames") > 0, F.col("kept_frames") / F.col("frames") * 100.0)
+    return out.select("run_id", F.coalesce("frames", F.lit(0)).cast("long").alias("frames"),
+                      F.coalesce("kept_frames", F.lit(0)).cast("long").alias("kept_frames"), kept_pct.alias("kept_pct"),
+                      F.coalesce("fallback_files", F.lit(0)).cast("long").alias("fallback_files"),
+                      F.coalesce("polls", F.lit(0)).cast("long").alias("polls"), "non_empty_pct",
+                      "alignment_score_pct", "alignment_grade", "max_class_shift_pct")

@@ -316,3 +316,21 @@ def test_stored_probe_is_reused(spark):
     assert first.root == again.root
     assert sorted(map(tuple, first.predictions.collect())) == sorted(map(tuple, again.predictions.collect()))
     assert first.rules.strip() and sum(r["importance"] for r in first.importances.collect()) == pytest.approx(1.0)
+
+
+def test_run_scorecard_agrees_with_its_parts(spark):
+    path = data_dir("odd")
+    card = {r["run_id"]: r for r in jobs.run_scorecard(spark, path).collect()}
+    runs = set()
+    for name in ["capture_frames", "flow_polls", "packet_records", "flow_stat_rows", "biflow_records"]:
+        runs |= {r[0] for r in load_table(spark, path, name).select("run_id").distinct().collect() if r[0] is not None}
+    assert set(card) == runs
+    for r in jobs.labelling_yield(spark, path).groupBy("run_id").agg(F.sum("processed").alias("p"), F.sum("kept").alias("k")).collect():
+        assert (card[r["run_id"]]["frames"], card[r["run_id"]]["kept_frames"]) == (r["p"], r["k"])
+    for r in jobs.poll_health(spark, path).collect():
+        assert card[r["run_id"]]["polls"] == r["polls"]
+    for r in jobs.alignment_score_by_run(spark, path).collect():
+        assert card[r["run_id"]]["alignment_grade"] == r["grade"]
+    shifts = jobs.label_shift_by_run(spark, path).groupBy("run_id").agg(F.max(F.abs("shift_pct")).alias("m")).collect()
+    for r in shifts:
+        assert card[r["run_id"]]["max_class_shift_pct"] == pytest.approx(r["m"])
