@@ -334,3 +334,27 @@ def test_run_scorecard_agrees_with_its_parts(spark):
     shifts = jobs.label_shift_by_run(spark, path).groupBy("run_id").agg(F.max(F.abs("shift_pct")).alias("m")).collect()
     for r in shifts:
         assert card[r["run_id"]]["max_class_shift_pct"] == pytest.approx(r["m"])
+
+
+def test_publish_writes_one_folder_per_run(spark):
+    path = data_dir("odd")
+    out = scratch_path(spark, "test-publish")
+    yields = jobs.publish_packet_dataset(spark, path, out)
+    stats = jobs.publish_flow_stats_dataset(spark, path, out)
+    packets = spark.read.parquet(os.path.join(out, "packets"))
+    assert packets.count() == jobs.build_packet_dataset(spark, path).count()
+    runs = {n.split("=", 1)[1] for n in files.list_names(spark, os.path.join(out, "packets")) if n.startswith("run_id=")}
+    assert runs == {r[0] for r in packets.select("run_id").distinct().collect()}
+    assert yields.count() == jobs.labelling_yield(spark, path).count()
+    assert spark.read.parquet(os.path.join(out, "flow_stats")).count() == jobs.build_flow_stats_dataset(spark, path).count()
+    assert stats.count() == jobs.poll_health(spark, path).count()
+
+
+def test_command_line_runs_a_job(spark, tmp_path, capsys):
+    from labelflow.__main__ import main
+    assert main(["--list"]) == 0
+    assert "build_packet_dataset" in capsys.readouterr().out
+    out = str(tmp_path / "classes")
+    assert main(["class_distribution", data_dir("odd"), out, "--format", "csv"]) == 0
+    back = spark.read.option("header", "true").csv(out)
+    assert back.count() == jobs.class_distribution(spark, data_dir("odd")).count()
