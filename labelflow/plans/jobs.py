@@ -684,3 +684,23 @@ def run_scorecard(spark, base_dir):
                       F.coalesce("fallback_files", F.lit(0)).cast("long").alias("fallback_files"),
                       F.coalesce("polls", F.lit(0)).cast("long").alias("polls"), "non_empty_pct",
                       "alignment_score_pct", "alignment_grade", "max_class_shift_pct")
+
+
+def biflow_parity(spark, base_dir):
+    """Per class: flows built from the captures against the imported two-way flow rows.
+
+    Both sides go through the same class characteristics (counts, means and
+    exact medians); a full outer join on the class keeps classes seen on
+    one side only.
+    """
+    from labelflow.operators import biflows
+    built = flow_audit.flow_characteristics(biflows.build_biflow_dataset(load_table(spark, base_dir, "capture_frames")))
+    imported = flow_audit.flow_characteristics(_biflows(spark, base_dir))
+    keep = ["flows", "median_duration", "median_fwd_pkts", "median_bwd_pkts"]
+    b = built.select("label", *[F.col(c).alias(f"built_{c}") for c in keep])
+    i = imported.select("label", *[F.col(c).alias(f"imported_{c}") for c in keep])
+    out = b.join(i, "label", "full")
+    return out.select("label", *[F.coalesce(F.col(f"{side}_flows"), F.lit(0)).alias(f"{side}_flows")
+                                 for side in ("built", "imported")],
+                      *[F.col(f"{side}_{c}") for c in keep[1:] for side in ("built", "imported")],
+                      (F.col("built_median_duration") - F.col("imported_median_duration")).alias("median_duration_diff"))

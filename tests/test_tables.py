@@ -358,3 +358,19 @@ def test_command_line_runs_a_job(spark, tmp_path, capsys):
     assert main(["class_distribution", data_dir("odd"), out, "--format", "csv"]) == 0
     back = spark.read.option("header", "true").csv(out)
     assert back.count() == jobs.class_distribution(spark, data_dir("odd")).count()
+
+
+def test_biflow_parity_matches_both_sides(spark):
+    from labelflow.operators import biflows, flow_audit
+    path = data_dir("sf0.001")
+    got = {r["label"]: r for r in jobs.biflow_parity(spark, path).collect()}
+    built = {r["label"]: r for r in flow_audit.flow_characteristics(
+        biflows.build_biflow_dataset(load_table(spark, path, "capture_frames"))).collect()}
+    imported = {r["label"]: r for r in jobs.flow_characteristics(spark, path).collect()}
+    assert set(got) == set(built) | set(imported)
+    for label, r in got.items():
+        assert r["built_flows"] == (built[label]["flows"] if label in built else 0)
+        assert r["imported_flows"] == (imported[label]["flows"] if label in imported else 0)
+        if label in built and label in imported:
+            assert r["median_duration_diff"] == pytest.approx(
+                built[label]["median_duration"] - imported[label]["median_duration"])
