@@ -84,3 +84,32 @@ def label_code(label: Column, codes: dict[str, int]) -> Column:
     for name, code in codes.items():
         pairs += [F.lit(name), F.lit(code)]
     return F.try_element_at(F.create_map(*pairs), label)
+
+
+def boundary_disagreement(rows: DataFrame, phases: DataFrame, t_us: Column, window_us: int = 2_000_000,
+                          label_col: str = "Label_multi") -> DataFrame:
+    """Rows within ``window_us`` of a phase change of their run, per change: rows before and after
+    it, and rows whose stored label differs from the timeline's label at their time.
+
+    A phase change is the start of every phase after a run's first.  The
+    few changes of each run travel as one array with the run's phases (a
+    broadcast equi-join on run_id), so no range join is planned.
+    """
+    w = Window.partitionBy("run_id").orderBy("phase_no")
+    changes = phases.select("run_id", "phase_no", "label", "start_us",
+                            F.lag("label").over(w).alias("previous")).filter(F.col("previous").isNotNull())
+    per_run = changes.groupBy("run_id").agg(F.collect_list(F.struct(
+        "phase_no", F.col("start_us").alias("at_us"), F.col("previous").alias("before"),
+        F.col("label").alias("after"))).alias("_changes"))
+    runs = maybe_broadcast(phase_arrays(phases).join(per_run, "run_id"))
+    joined = rows.withColumn("_t", t_us).join(runs, "run_id", "inner")
+    near = joined.select("run_id", "_t", label_col, "_phases", F.explode(F.filter(
+        "_changes", lambda c: F.abs(F.col("_t") - c["at_us"]) <= window_us)).alias("c"))
+    timeline = label_at(F.col("_phases"), F.col("_t"))
+    near = near.withColumn("_timeline", timeline)
+    differs = ~F.col(label_col).eqNullSafe(F.col("_timeline"))
+    return near.groupBy("run_id", F.col("c.phase_no").alias("phase_no"), F.col("c.at_us").alias("change_us"),
+                        F.col("c.before").alias("label_before"), F.col("c.after").alias("label_after")).agg(
+        F.count_if(F.col("_t") < F.col("c.at_us")).alias("rows_before"),
+        F.count_if(F.col("_t") >= F.col("c.at_us")).alias("rows_after"),
+        F.count_if(differs).alias("label_disagreements"))

@@ -704,3 +704,10 @@ def biflow_parity(spark, base_dir):
                                  for side in ("built", "imported")],
                       *[F.col(f"{side}_{c}") for c in keep[1:] for side in ("built", "imported")],
                       (F.col("built_median_duration") - F.col("imported_median_duration")).alias("median_duration_diff"))
+
+
+def phase_boundary_leak(spark, base_dir, window_s: float = 2.0):
+    """Imported packets within a few seconds of each phase change, and how many stored labels disagree there."""
+    t_us = F.round(F.col("timestamp") * 1_000_000).cast("long")
+    return labels.boundary_disagreement(load_table(spark, base_dir, "packet_records"),
+                                        load_table(spark, base_dir, "run_phases"), t_us, int(window_s * 1_000_000))
