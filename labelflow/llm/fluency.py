@@ -22,7 +22,7 @@ from labelflow.session import materialize
 
 ORDER = 4
 CLASSES = 32
-LIMIT_QUANTILE = 0.995
+LIMIT_QUANTILE = 0.999
 SPACE, DIGIT, STOP, CAPITAL, MARK, OTHER = range(26, 32)
 
 
