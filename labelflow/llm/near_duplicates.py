@@ -10,10 +10,12 @@ Equal sets are merged first.  Each key then links its members to one of them
 and those links are checked on the full sets; only members that still lie in
 different groups are compared with each other.  So a key shared by a large
 group of copies costs one comparison per member, and no group is dropped.
+Pairs whose short sketches already rule the similarity out aren't formed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -64,17 +66,23 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
     return grams[new], np.concatenate(([0], np.cumsum(np.bincount(docs[new], minlength=len(texts)))))
 
 
-def _signatures(grams: np.ndarray, starts: np.ndarray, bands: int, hashes: int) -> np.ndarray:
-    """The 2 x ``bands`` band hashes of each set, none of them empty; ``starts`` is where they begin."""
+def _signatures(grams: np.ndarray, starts: np.ndarray, bands: int, hashes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 2 x ``bands`` band hashes of each set and its MinHashes cut to four bits.
+
+    No set is empty; ``starts`` is where they begin.
+    """
     folded = (grams >> np.uint64(32)).astype(np.uint32) ^ grams.astype(np.uint32)
     seeds = np.random.default_rng(20240229).integers(1, 1 << 31, 2 * bands * hashes, dtype=np.uint64) * np.uint64(2)
     found = np.zeros((2 * bands, len(starts)), np.uint64)
+    bits = np.zeros((-(-len(seeds) // 16), len(starts)), np.uint64)
     for i, seed in enumerate(seeds):
         turned = folded * np.uint32(seed + np.uint64(1))
         turned ^= turned >> np.uint32(15)
         turned *= np.uint32(0x2C1B3C6D)
-        found[i // hashes] = _mix(found[i // hashes] ^ np.minimum.reduceat(turned, starts))
-    return (_mix(found + np.arange(2 * bands, dtype=np.uint64)[:, None])).T
+        least = _mix(np.minimum.reduceat(turned, starts).astype(np.uint64))
+        found[i // hashes] = _mix(found[i // hashes] ^ least)
+        bits[i // 16] |= (least & np.uint64(15)) << np.uint64(i % 16 * 4)
+    return (_mix(found + np.arange(2 * bands, dtype=np.uint64)[:, None])).T, bits.T
 
 
 def _lists(offsets: np.ndarray, values: np.ndarray, absent: np.ndarray | None = None) -> pa.Array:
@@ -92,20 +100,20 @@ def _describe(make: Callable[[np.ndarray, np.ndarray], list[pa.Array]], names: l
 
 
 def _sketch(bands: int, hashes: int):
-    """The size of each set, a name that equal sets share, and the band hashes (null for an empty set)."""
+    """The size of each set, a name that equal sets share, its band hashes and its short sketch (null if empty)."""
     def make(grams: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         sizes = np.diff(offsets)
         full = np.flatnonzero(sizes)
         starts = offsets[full]
         names = np.zeros((2, len(sizes)), np.uint64)
-        signatures = np.empty((0, 2 * bands), np.uint64)
+        signatures, bits = np.empty((0, 2 * bands), np.uint64), np.empty((0, 1), np.uint64)
         if len(full):
             names[0, full] = np.add.reduceat(_mix(grams), starts)
             names[1, full] = np.add.reduceat(_mix(_mix(grams) + _ODD), starts)
-            signatures = _signatures(grams, starts, bands, hashes)
-        ends = np.concatenate(([0], np.cumsum(sizes > 0))) * 2 * bands
+            signatures, bits = _signatures(grams, starts, bands, hashes)
+        ends, absent = np.concatenate(([0], np.cumsum(sizes > 0))), np.append(sizes == 0, False)
         return [pa.array(sizes), *(pa.array(name.view(np.int64)) for name in names),
-                _lists(ends, signatures.ravel(), np.append(sizes == 0, False))]
+                *(_lists(ends * x.shape[1], x.ravel(), absent) for x in (signatures, bits))]
     return make
 
 
@@ -135,13 +143,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Ids are unique longs.  Texts are linked if their sets of five-word
     shingles have a Jaccard similarity of at least ``min_percent``; links
     chain.  Null and empty texts have no shingles and stay alone.  With the
-    default bands a pair at exactly 75 % is missed about once in 250,000.
+    default bands a pair at exactly 75 % is missed about once in 100,000.
     """
     texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).alias("text"))
-    sketched = materialize(texts.mapInArrow(_describe(_sketch(bands, band_hashes), ["size", "name", "name2", "bands"]),
-                                            "id long, size long, name long, name2 long, bands array<long>"))
+    sketched = materialize(texts.mapInArrow(_describe(_sketch(bands, band_hashes), ["size", "name", "name2", "bands", "bits"]),
+                                            "id long, size long, name long, name2 long, bands array<long>, bits array<long>"))
     sets = sketched.where("size > 0 and id is not null").groupBy("size", "name", "name2").agg(
-        F.min("id").alias("rep"), F.first("bands").alias("bands"))
+        F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     tables = materialize(_tables(sets, bands))
 
     linked = tables.select(F.col("hub").alias("a"), F.col("rep").alias("b")).where(
@@ -151,14 +159,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         _describe(lambda grams, offsets: [_lists(offsets, grams)], ["grams"]), "id long, grams array<long>"))
     stars = materialize(_check(linked, grams, min_percent))
 
-    # What is left to compare: members of one key that the checked stars leave in different groups.
-    grouped = tables.join(connected_components(stars).withColumnRenamed("node", "rep"), "rep", "left").select(
-        "key", "rep", "size", F.coalesce("component", "rep").alias("part"))
-    split = grouped.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    unsettled = grouped.join(split.select("key"), "key")
-    crossing = (unsettled.alias("l").join(unsettled.alias("r"), (F.col("l.key") == F.col("r.key"))
-                                          & (F.col("l.part") < F.col("r.part"))
-                                          & _sizes_allow("l.size", "r.size", min_percent))
+    # What is left to compare: members of one key that the checked stars leave in different groups.  A second hub for
+    # each key, drawn at random, joins nearly all that belong together, so few are compared one by one.
+    def alike(left: str, right: str):
+        return ((F.col(f"{left}.part") != F.col(f"{right}.part"))
+                & _sizes_allow(f"{left}.size", f"{right}.size", min_percent)
+                & _sketches_allow(f"{left}.bits", f"{right}.bits", 2 * bands * band_hashes, min_percent))
+
+    member = F.struct("rep", "size", "part", "bits")
+    unsettled = materialize(_unsettled(tables.select("key", "rep", "size"), stars).join(sets.select("rep", "bits"), "rep")
+                            .select("key", member.alias("l")))
+    hubs = unsettled.groupBy("key").agg(F.min_by("l", F.xxhash64("key", "l.rep")).alias("r"))
+    more = unsettled.join(hubs, "key").where(alike("l", "r")).select(
+        F.least("l.rep", "r.rep").alias("a"), F.greatest("l.rep", "r.rep").alias("b")).distinct()
+    stars = materialize(stars.unionByName(_check(more, grams, min_percent)))
+    unsettled = _unsettled(unsettled.select("key", "l.rep", "l.size", "l.bits"), stars).select("key", member.alias("l"))
+    crossing = (unsettled.join(unsettled.withColumnRenamed("l", "r").withColumnRenamed("key", "same"),
+                               (F.col("key") == F.col("same")) & (F.col("l.part") < F.col("r.part")) & alike("l", "r"))
                 .select(F.least("l.rep", "r.rep").alias("a"), F.greatest("l.rep", "r.rep").alias("b")).distinct())
     links = stars.unionByName(_check(crossing, grams, min_percent))
 
@@ -169,11 +186,30 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     F.coalesce("component", "rep", "id").alias("component_id")))
 
 
+def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of keys that the links leave in more than one group, with their group as ``part``."""
+    grouped = members.join(connected_components(links).withColumnRenamed("node", "rep"), "rep", "left").withColumn(
+        "part", F.coalesce("component", "rep")).drop("component")
+    split = grouped.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    return grouped.join(split.select("key"), "key")
+
+
 def _sizes_allow(left: str, right: str, min_percent: int):
     """Sets whose sizes differ more than this can't be similar enough."""
     return 100 * F.least(left, right) >= min_percent * F.greatest(left, right)
 
 
+def _sketches_allow(left: str, right: str, hashes: int, min_percent: int):
+    """Whether the four-bit MinHashes differ in no more bits than those of similar sets do, plus 4.5 deviations.
+
+    Unequal MinHashes differ in two of four bits on average.
+    """
+    unequal = 1 - min_percent / 100
+    most = hashes * 2 * unequal + 4.5 * math.sqrt(hashes * (5 * unequal - 4 * unequal ** 2))
+    return F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                       lambda total, x: total + x) <= most
+
+
 def _tables(sets: DataFrame, bands: int) -> DataFrame:
     """Members of every table key that at least two sets share, with the key's smallest member as its hub."""
     halves = sets.select("rep", "size", F.posexplode("bands").alias("band", "hash"))
