@@ -138,12 +138,14 @@ def export_chunked(df: DataFrame, name: str, out_dir: str, max_mb: float = 95.0)
         .drop("_mid", "_pid", "_idx", "_start")
     staging = os.path.join(out_dir, f"_staging_{name}_{uuid.uuid4().hex[:8]}")
     numbered.repartition(chunks, "_chunk").write.partitionBy("_chunk") \
-        .option("header", "true").csv(staging)
+        .option("header", "true").option("maxRecordsPerFile", 0).csv(staging)
     manifest = []
     for i in range(1, chunks + 1):
         folder = os.path.join(staging, f"_chunk={i}")
         parts = [n for n in files.list_names(spark, folder) if n.endswith(".csv")]
         final = f"{name}.csv" if chunks == 1 else f"{name}_part_{i:03d}.csv"
+        if len(parts) > 1:
+            raise RuntimeError(f"{folder} holds {len(parts)} files; a chunk must be one file")
         if parts:
             files.rename(spark, os.path.join(folder, parts[0]), os.path.join(out_dir, final))
         manifest.append((i, final))

@@ -32,10 +32,6 @@ CORRELATION_FEATURES = [
 
 EPHEMERAL = (32768, 65535)
 
-# Protocol numbers are 8-bit, plus the odd EtherType put in their place; the
-# zero-filled cross table pivots on this bounded list.
-MAX_PROTOCOLS = 1024
-
 
 def _finite(c):
     return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
@@ -57,20 +53,13 @@ def protocol_validity(flows: DataFrame) -> DataFrame:
 
 
 def protocol_by_class(flows: DataFrame) -> DataFrame:
-    """Class x protocol flow counts, zero-filled (pivot, then back to long form)."""
-    protocols = [r[0] for r in flows.filter(F.col("protocol").isNotNull()).select("protocol").distinct()
-                 .orderBy("protocol").limit(MAX_PROTOCOLS + 1).collect()]
-    if len(protocols) > MAX_PROTOCOLS:
-        raise ValueError(f"more than {MAX_PROTOCOLS} distinct protocol values; not a protocol column")
-    classes = flows.filter(F.col(LABEL).isNotNull())
-    if not protocols:
-        return classes.select(F.col(LABEL).alias("label"), F.lit(None).cast("int").alias("protocol"),
-                              F.lit(0).cast("long").alias("flows")).limit(0)
-    wide = classes.groupBy(LABEL).pivot("protocol", protocols).agg(F.count(F.lit(1))).fillna(0)
-    entries = [F.struct(F.lit(p).cast("int").alias("protocol"), F.col(f"`{p}`").cast("long").alias("flows"))
-               for p in protocols]
-    return wide.select(F.col(LABEL).alias("label"), F.explode(F.array(*entries)).alias("e")) \
-               .select("label", "e.protocol", "e.flows")
+    """Class x protocol flow counts; a pair without flows counts 0."""
+    counts = flows.groupBy(LABEL, "protocol").agg(F.count("*").alias("flows"))
+    labels = counts.filter(F.col(LABEL).isNotNull()).select(F.col(LABEL).alias("label")).distinct()
+    protocols = counts.filter(F.col("protocol").isNotNull()).select("protocol").distinct()
+    # The result is this grid by definition, so pairing the two short lists adds nothing to it.
+    return labels.crossJoin(protocols).join(counts.withColumnRenamed(LABEL, "label"), ["label", "protocol"], "left") \
+                 .select("label", F.col("protocol").cast("int").alias("protocol"), F.coalesce("flows", F.lit(0)).alias("flows"))
 
 
 def flow_characteristics(flows: DataFrame) -> DataFrame:

@@ -30,21 +30,22 @@ def split_ids(df: DataFrame) -> DataFrame:
 def with_row_numbers(df: DataFrame, col: str = "row_no", materialize_input: bool = False) -> DataFrame:
     """Add the 1-based position of each row in the input's order.
 
-    Applied directly to a scan, the position is the stored row order.  The
-    input is read twice (partition sizes, then numbering); an input whose
-    partition layout can differ between two evaluations (a sort whose
-    partitions adaptive execution may coalesce) must be written once first
-    with ``materialize_input``.
+    A table read from Parquet is numbered by its files: the row's place in its
+    file plus the rows of the files before it in path order.  So the numbers
+    don't depend on how Spark splits the scan.  Any other input (a sort, an
+    aggregate) is written once with ``materialize_input`` and numbered in its
+    partitions' order.
     """
     if materialize_input:
         from labelflow.session import materialize
-        df = materialize(df)
-    base = split_ids(df)
+        base = split_ids(materialize(df)).drop("_mid")
+    else:
+        base = df.select("*", F.col("_metadata.file_path").alias("_pid"), F.col("_metadata.row_index").alias("_idx"))
     sizes = base.groupBy("_pid").agg((F.max("_idx") + 1).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
     out = base.join(maybe_broadcast(starts), on="_pid", how="inner")
-    return out.withColumn(col, F.col("_start") + F.col("_idx") + 1).drop("_mid", "_pid", "_idx", "_start")
+    return out.withColumn(col, F.col("_start") + F.col("_idx") + 1).drop("_pid", "_idx", "_start")
 
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
@@ -53,17 +54,21 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
 
     Null values are ignored.  Returns one row per group with at least one
     value: the group columns, ``count_col`` and one column per entry of
-    ``probs``.
+    ``probs``.  Equal values are counted first, so a very frequent one is a
+    single row of the sort; the sorted rows are written once, as two sorts
+    of the same rows may be split at different places.
     """
-    vals = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    ordered = vals.repartitionByRange(*[F.col(c) for c in group_cols], F.col("_v")) \
-                  .sortWithinPartitions(*group_cols, "_v")
+    from labelflow.session import materialize
+    counted = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull()) \
+                .groupBy(*group_cols, "_v").agg(F.count("*").alias("_w"))
+    ordered = materialize(counted.repartitionByRange(*[F.col(c) for c in group_cols], F.col("_v"))
+                          .sortWithinPartitions(*group_cols, "_v"))
     ranked = split_ids(ordered)
     # Rows of one group are contiguous inside a partition; a group may span partitions.
-    pieces = ranked.groupBy(*group_cols, "_pid").agg(F.count("*").alias("_cnt"), F.min("_idx").alias("_first"))
+    pieces = ranked.groupBy(*group_cols, "_pid").agg(F.sum("_w").alias("_cnt"))
     wg = Window.partitionBy(*group_cols).orderBy("_pid")
     pieces = pieces.select(
-        *group_cols, "_pid", "_first",
+        *group_cols, "_pid",
         (F.coalesce(F.sum("_cnt").over(wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_before"),
         F.sum("_cnt").over(Window.partitionBy(*group_cols)).alias("_n"),
     )
@@ -72,15 +77,19 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         targets.append(F.struct(F.lit(name).alias("name"), pos.alias("pos")))
-    ranked = ranked.join(maybe_broadcast(pieces), on=[*group_cols, "_pid"], how="inner")
-    ranked = ranked.withColumn("_rank", F.col("_before") + F.col("_idx") - F.col("_first"))
-    ranked = ranked.withColumn("_t", F.array(*targets))
-    hits = ranked.filter(F.exists("_t", lambda t: (F.col("_rank") == F.floor(t["pos"])) | (F.col("_rank") == F.ceil(t["pos"]))))
-    hits = hits.select(*group_cols, "_n", "_rank", "_v", F.explode("_t").alias("t"))
-    hits = hits.filter((F.col("_rank") == F.floor(F.col("t.pos"))) | (F.col("_rank") == F.ceil(F.col("t.pos"))))
+    inside = Window.partitionBy(*group_cols, "_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranked.withColumn("_upto", F.sum("_w").over(inside)) \
+                   .join(maybe_broadcast(pieces), on=[*group_cols, "_pid"], how="inner") \
+                   .withColumn("_last", F.col("_before") + F.col("_upto") - 1) \
+                   .withColumn("_first", F.col("_last") - F.col("_w") + 1)
+
+    def at(rank):
+        return rank.between(F.col("_first"), F.col("_last"))
+    hits = ranked.withColumn("_t", F.filter(F.array(*targets), lambda t: at(F.floor(t["pos"])) | at(F.ceil(t["pos"])))) \
+                 .select(*group_cols, "_n", "_first", "_last", "_v", F.explode("_t").alias("t"))
     per = hits.groupBy(*group_cols, "_n", F.col("t.name").alias("name"), F.col("t.pos").alias("pos")).agg(
-        F.max(F.when(F.col("_rank") == F.floor("t.pos"), F.col("_v"))).alias("lo"),
-        F.max(F.when(F.col("_rank") == F.ceil("t.pos"), F.col("_v"))).alias("hi"))
+        F.max(F.when(at(F.floor("t.pos")), F.col("_v"))).alias("lo"),
+        F.max(F.when(at(F.ceil("t.pos")), F.col("_v"))).alias("hi"))
     per = per.withColumn("value", F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("pos") - F.floor("pos")))
     out = per.groupBy(*group_cols, F.col("_n").alias(count_col)).pivot("name", list(probs)).agg(F.first("value"))
     return out

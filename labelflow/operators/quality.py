@@ -75,10 +75,12 @@ def _classify(distinct, n):
 
 
 def _as_text(df: DataFrame) -> list:
-    """Each column as text for a long (column, value) layout; null stays null."""
+    """Each column as text for a long (column, value) layout; null stays null, and -0.0 is the value 0.0."""
     out = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
+        if f.dataType.typeName() in ("float", "double"):
+            c = c + F.lit(0.0).cast(f.dataType)
         out.append(F.struct(F.lit(f.name).alias("column"), c.cast("string").alias("value")))
     return out
 
