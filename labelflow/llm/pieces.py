@@ -25,7 +25,7 @@ from labelflow.llm.batches import column, with_text_results
 SPACE = "▁"
 # A space opens a new chunk: no piece holds a space after another character.
 CHUNKS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-MEMO_CHUNKS = 500_000
+MEMO_CHUNKS = 1_500_000
 
 
 class PieceModel:
@@ -113,14 +113,21 @@ def marked(text: str) -> str:
 
 
 class _Memo(dict):
-    """Ids of a chunk as packed 32-bit integers, searched once while there is room."""
+    """Ids of a chunk as packed 32-bit integers, searched and decoded once while there is room.
+
+    ``lossy`` collects chunks that their ids don't give back.
+    """
 
     def __init__(self, model: PieceModel):
         super().__init__()
         self.model = model
+        self.lossy: set[str] = set()
 
     def __missing__(self, chunk: str) -> bytes:
-        packed = array("i", (i for ids in self.model.stream(chunk) for i in ids)).tobytes()
+        found = array("i", (i for ids in self.model.stream(chunk) for i in ids))
+        packed = found.tobytes()
+        if b"".join(map(self.model.surface.__getitem__, found)) != chunk.replace(SPACE, " ").encode():
+            self.lossy.add(chunk)
         if len(self) >= MEMO_CHUNKS:
             self.clear()
         if len(chunk) <= 64:
@@ -136,11 +143,12 @@ def _encoder(definition: bytes):
     def encode(texts: pa.Array) -> list[pa.Array]:
         ids, sizes, same = [], [], []
         for text in texts.to_pylist():
-            packed = b"".join(map(memo.__getitem__, chunks(marked(text))))
+            parts = chunks(marked(text))
+            packed = b"".join(map(memo.__getitem__, parts))
             ids.append(packed)
             sizes.append(len(packed) // 4)
-            # The model's own space sign reads back as a space.
-            same.append(model.decode(array("i", packed)) == text)
+            # A text is given back if its chunks are; the model's own space sign reads back as a space.
+            same.append(SPACE not in text and memo.lossy.isdisjoint(parts))
         offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
         values = pa.array(np.frombuffer(b"".join(ids), np.int32))
         return [pa.ListArray.from_arrays(pa.array(offsets), values), pa.array(sizes, pa.int64()), pa.array(same)]
