@@ -49,21 +49,26 @@ class PieceModel:
                 self.pieces[piece] = (i, library.get_score(i))
                 self.surface.append(piece.replace(SPACE, " ").encode())
         self.longest = max(map(len, self.pieces))
+        # Every ending of a piece, so a search backwards knows when no piece can be longer.
+        self.endings = {piece[i:]: None for piece in self.pieces for i in range(len(piece))} | self.pieces
         self.unknown = min(score for _, score in self.pieces.values()) - 10
         self.splits_at_spaces = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
 
     def stream(self, characters: Iterable[str]) -> Iterator[list[int]]:
         """Ids of the best segmentation, in order, as soon as they are certain."""
-        longest, pieces = self.longest, self.pieces
+        longest, pieces, endings = self.longest, self.pieces, self.endings
         window = ""  # characters since the last committed boundary
         scores, backs = [0.0], [(0, ())]  # per boundary of the window: best score, (start, ids)
         for character in characters:
             window += character
             end = len(window)
             best, back = float("-inf"), (end - 1, ())
-            for start in range(max(0, end - longest), end):
-                piece = pieces.get(window[start:end])
-                if piece and scores[start] + piece[1] > best:
+            for start in range(end - 1, max(0, end - longest) - 1, -1):
+                part = window[start:end]
+                if part not in endings:
+                    break
+                piece = endings[part]
+                if piece and scores[start] + piece[1] >= best:  # of equal ways, the longest last piece
                     best, back = scores[start] + piece[1], (start, (piece[0],))
             if character not in pieces and scores[end - 1] + self.unknown > best:
                 best = scores[end - 1] + self.unknown
