@@ -133,7 +133,8 @@ def score_fluency(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     """
     texts = docs.select(column(id_col).alias("id"), column(lang_col).alias("lang"), column(text_col).alias("text"))
     known = trusted.select(column(id_col).alias("id")).distinct()
-    models = fit_language_models(texts.join(known, "id", "left_semi"), "text", "lang")
+    # Trusted ids grow with the corpus, so they are dealt out with the texts at every size, never broadcast.
+    models = fit_language_models(texts.join(known.hint("shuffle_hash"), "id", "left_semi"), "text", "lang")
 
     def score(batches):
         for batch in batches:
