@@ -58,8 +58,8 @@ def read_words(texts: pa.Array) -> Symbols:
     return Symbols(names[words.codes] if len(names) else np.empty(0, np.uint64), words.offsets)
 
 
-BYTES = Unit(read_bytes, 16, 4 << 20)
-WORDS = Unit(read_words, 4, 1 << 20)
+BYTES = Unit(read_bytes, 32, 1 << 20)
+WORDS = Unit(read_words, 8, 1 << 19)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -123,7 +123,7 @@ def _segments(symbols: Symbols, window: int, gram: int):
 def _find_segments(unit: Unit, window: int):
     def run(batches):
         for batch in batches:
-            for part in byte_slices(batch, 1, 4 << 20):
+            for part in byte_slices(batch, 1, 1 << 19):  # small enough to stay in a core's cache
                 docs, starts, sizes, anchors, names = _segments(unit.read(texts_of(part.column(1))), window, unit.gram)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(docs)), pa.array(starts.astype(np.int32)),

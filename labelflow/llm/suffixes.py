@@ -37,20 +37,30 @@ class Segments:
         self.copies = table["n"].to_numpy()[owner]
 
     def suffix_array(self) -> np.ndarray:
-        """Positions in the order of what follows them, by doubling the length compared."""
-        rank, length = self.text, 1
-        n = len(rank)
-        while True:
-            following = np.zeros(n, np.int64)
-            following[:-length] = rank[length:] + 1
-            key = rank * (max(n, self.n_symbols) + 2) + following
-            order = np.argsort(key, kind="stable")
-            new = np.concatenate(([0], np.cumsum(np.diff(key[order]) != 0)))
-            rank = np.empty(n, np.int64)
-            rank[order] = new
+        """Positions in the order of what follows them.
+
+        Sorts by the first few symbols, then only what still looks equal by
+        twice the length each time.  As separators differ, equal stretches
+        never reach the end of the text.
+        """
+        n, length = len(self.text), max(1, 62 // self.n_symbols.bit_length())
+        key = np.zeros(n, np.int64)
+        for step in range(length):
+            key *= self.n_symbols
+            key[:max(0, n - step)] += self.text[step:]
+        order, rank, rows = np.arange(n), np.empty(n, np.int64), np.arange(n)
+        while len(rows):
+            by = np.argsort(key, kind="stable")
+            key, at = key[by], order[rows][by]
+            order[rows] = at
+            new = np.ones(len(rows) + 1, bool)
+            new[1:-1] = key[1:] != key[:-1]
+            rank[at] = rows[np.maximum.accumulate(np.where(new[:-1], np.arange(len(rows)), 0))]
+            tied = ~(new[:-1] & new[1:])
+            rows, at = rows[tied], at[tied]
+            key = rank[at] * n + rank[at + length]
             length *= 2
-            if new[-1] == n - 1 or length >= n:
-                return order
+        return order
 
 
 def repeats_by_interval_expansion(table: pa.Table, window: int) -> pa.RecordBatch:
@@ -69,13 +79,14 @@ def repeats_by_interval_expansion(table: pa.Table, window: int) -> pa.RecordBatc
     apart = np.ones(len(row), bool)
     apart[1:] = transform[row][1:] != transform[row][:-1]
     unsettled = np.flatnonzero(~apart)
+    low, high = row[unsettled - 1], row[unsettled]
     for _ in range(window - 1):
         before = np.cumsum(apart, dtype=np.int32)
-        parted = before[row[unsettled]] > before[row[unsettled - 1]]
+        parted = before[high] > before[low]
         if not parted.any():
             break
         apart[unsettled[parted]] = True
-        unsettled = unsettled[~parted]
+        unsettled, low, high = unsettled[~parted], low[~parted], high[~parted]
     group = np.cumsum(apart)
     whole = text.left[suffixes] >= window
     suffixes, group = suffixes[whole], group[whole]
