@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "labelflow",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -73,11 +75,20 @@ def materialize(df, name: str = "stage"):
 
     Used where one intermediate feeds several branches of a plan (which
     would otherwise recompute it per branch); it also cuts the lineage, so
-    a lost executor only costs the work after this point.
+    a lost executor only costs the work after this point.  The shuffle files
+    behind it are no longer needed then and are deleted at once.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    return df.checkpoint(eager=True)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a frame takes over the setting when it is made
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def spread(df):
