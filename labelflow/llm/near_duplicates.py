@@ -7,15 +7,14 @@ tables.  A table key can only be shared if both of its bands are, so bands
 that no other set has are dropped before keys are formed.
 
 Equal sets are merged first.  Each key then links its members to one of them
-and those links are checked on the full sets; only members that still lie in
-different groups are compared with each other.  So a key shared by a large
-group of copies costs one comparison per member, and no group is dropped.
-Pairs whose short sketches already rule the similarity out aren't formed.
+and those links are checked on the full sets, so a key shared by a large group of
+copies costs one comparison per member.  Only members that still lie in
+different groups are compared with each other: in blocks of bounded size, which
+give back the groups they find and never the pairs.  No group is dropped.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -33,6 +32,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BAND_HASHES = 2
 BANDS = 16
+BLOCK_SETS = 512
+BLOCK_SHINGLES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,23 +67,18 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
     return grams[new], np.concatenate(([0], np.cumsum(np.bincount(docs[new], minlength=len(texts)))))
 
 
-def _signatures(grams: np.ndarray, starts: np.ndarray, bands: int, hashes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 2 x ``bands`` band hashes of each set and its MinHashes cut to four bits.
-
-    No set is empty; ``starts`` is where they begin.
-    """
+def _band_hashes(grams: np.ndarray, starts: np.ndarray, bands: int, hashes: int) -> np.ndarray:
+    """The 2 x ``bands`` band hashes of each set; no set is empty, and ``starts`` is where they begin."""
     folded = (grams >> np.uint64(32)).astype(np.uint32) ^ grams.astype(np.uint32)
     seeds = np.random.default_rng(20240229).integers(1, 1 << 31, 2 * bands * hashes, dtype=np.uint64) * np.uint64(2)
     found = np.zeros((2 * bands, len(starts)), np.uint64)
-    bits = np.zeros((-(-len(seeds) // 16), len(starts)), np.uint64)
     for i, seed in enumerate(seeds):
         turned = folded * np.uint32(seed + np.uint64(1))
         turned ^= turned >> np.uint32(15)
         turned *= np.uint32(0x2C1B3C6D)
         least = _mix(np.minimum.reduceat(turned, starts).astype(np.uint64))
         found[i // hashes] = _mix(found[i // hashes] ^ least)
-        bits[i // 16] |= (least & np.uint64(15)) << np.uint64(i % 16 * 4)
-    return (_mix(found + np.arange(2 * bands, dtype=np.uint64)[:, None])).T, bits.T
+    return _mix(found + np.arange(2 * bands, dtype=np.uint64)[:, None]).T
 
 
 def _lists(offsets: np.ndarray, values: np.ndarray, absent: np.ndarray | None = None) -> pa.Array:
@@ -100,20 +96,20 @@ def _describe(make: Callable[[np.ndarray, np.ndarray], list[pa.Array]], names: l
 
 
 def _sketch(bands: int, hashes: int):
-    """The size of each set, a name that equal sets share, its band hashes and its short sketch (null if empty)."""
+    """The size of each set, a name that equal sets share and its band hashes (null if empty)."""
     def make(grams: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         sizes = np.diff(offsets)
         full = np.flatnonzero(sizes)
         starts = offsets[full]
         names = np.zeros((2, len(sizes)), np.uint64)
-        signatures, bits = np.empty((0, 2 * bands), np.uint64), np.empty((0, 1), np.uint64)
+        found = np.empty((0, 2 * bands), np.uint64)
         if len(full):
             names[0, full] = np.add.reduceat(_mix(grams), starts)
             names[1, full] = np.add.reduceat(_mix(_mix(grams) + _ODD), starts)
-            signatures, bits = _signatures(grams, starts, bands, hashes)
+            found = _band_hashes(grams, starts, bands, hashes)
         ends, absent = np.concatenate(([0], np.cumsum(sizes > 0))), np.append(sizes == 0, False)
         return [pa.array(sizes), *(pa.array(name.view(np.int64)) for name in names),
-                *(_lists(ends * x.shape[1], x.ravel(), absent) for x in (signatures, bits))]
+                _lists(ends * 2 * bands, found.ravel(), absent)]
     return make
 
 
@@ -135,6 +131,40 @@ def _check(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return joined.select("a", "b", "left", "right").mapInArrow(similar, "a long, b long")
 
 
+def _links_in_block(sets: pa.ListArray, min_percent: int) -> np.ndarray:
+    """Which sets of a block are similar enough, as a square of booleans."""
+    sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+    _, columns, counts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = counts[columns] > 1
+    rows = np.repeat(np.arange(len(sets)), sizes)[shared]
+    columns = (np.cumsum(counts > 1) - 1)[columns[shared]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    both = np.zeros((len(sets), len(sets)), np.int64)
+    width = (1 << 23) // len(sets) + 1
+    for low in range(0, int(columns[-1]) + 1 if len(columns) else 0, width):
+        start, stop = np.searchsorted(columns, (low, low + width))
+        holds = np.zeros((len(sets), columns[stop - 1] - low + 1), np.float32)
+        holds[rows[start:stop], columns[start:stop] - low] = 1
+        both += (holds @ holds.T).astype(np.int64)
+    return 100 * both >= min_percent * (sizes[:, None] + sizes - both)
+
+
+def _join_block(min_percent: int):
+    """Every set of a block that links connect to an earlier one, with the first set of its group."""
+    def run(block: pa.Table) -> pa.Table:
+        linked = _links_in_block(block["grams"].combine_chunks(), min_percent)
+        first = np.full(len(linked), -1)
+        for i in range(len(linked)):
+            reached = np.array([i] if first[i] < 0 else [], np.int64)
+            while len(reached):
+                first[reached] = i
+                reached = np.flatnonzero(linked[reached].any(axis=0) & (first < 0))
+        reps = block["rep"].to_numpy()
+        return pa.table({"a": reps[first], "b": reps}).filter(pa.array(first != np.arange(len(first))))
+    return run
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           min_percent: int = MIN_PERCENT, bands: int = BANDS,
                           band_hashes: int = BAND_HASHES) -> DataFrame:
@@ -146,10 +176,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     default bands a pair at exactly 75 % is missed about once in 100,000.
     """
     texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).alias("text"))
-    sketched = materialize(texts.mapInArrow(_describe(_sketch(bands, band_hashes), ["size", "name", "name2", "bands", "bits"]),
-                                            "id long, size long, name long, name2 long, bands array<long>, bits array<long>"))
+    sketched = materialize(texts.mapInArrow(_describe(_sketch(bands, band_hashes), ["size", "name", "name2", "bands"]),
+                                            "id long, size long, name long, name2 long, bands array<long>"))
     sets = sketched.where("size > 0 and id is not null").groupBy("size", "name", "name2").agg(
-        F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
+        F.min("id").alias("rep"), F.first("bands").alias("bands"))
     tables = materialize(_tables(sets, bands))
 
     linked = tables.select(F.col("hub").alias("a"), F.col("rep").alias("b")).where(
@@ -159,25 +189,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         _describe(lambda grams, offsets: [_lists(offsets, grams)], ["grams"]), "id long, grams array<long>"))
     stars = materialize(_check(linked, grams, min_percent))
 
-    # What is left to compare: members of one key that the checked stars leave in different groups.  A second hub for
-    # each key, drawn at random, joins nearly all that belong together, so few are compared one by one.
-    def alike(left: str, right: str):
-        return ((F.col(f"{left}.part") != F.col(f"{right}.part"))
-                & _sizes_allow(f"{left}.size", f"{right}.size", min_percent)
-                & _sketches_allow(f"{left}.bits", f"{right}.bits", 2 * bands * band_hashes, min_percent))
-
-    member = F.struct("rep", "size", "part", "bits")
-    unsettled = materialize(_unsettled(tables.select("key", "rep", "size"), stars).join(sets.select("rep", "bits"), "rep")
-                            .select("key", member.alias("l")))
-    hubs = unsettled.groupBy("key").agg(F.min_by("l", F.xxhash64("key", "l.rep")).alias("r"))
-    more = unsettled.join(hubs, "key").where(alike("l", "r")).select(
-        F.least("l.rep", "r.rep").alias("a"), F.greatest("l.rep", "r.rep").alias("b")).distinct()
-    stars = materialize(stars.unionByName(_check(more, grams, min_percent)))
-    unsettled = _unsettled(unsettled.select("key", "l.rep", "l.size", "l.bits"), stars).select("key", member.alias("l"))
-    crossing = (unsettled.join(unsettled.withColumnRenamed("l", "r").withColumnRenamed("key", "same"),
-                               (F.col("key") == F.col("same")) & (F.col("l.part") < F.col("r.part")) & alike("l", "r"))
-                .select(F.least("l.rep", "r.rep").alias("a"), F.greatest("l.rep", "r.rep").alias("b")).distinct())
-    links = stars.unionByName(_check(crossing, grams, min_percent))
+    blocks = _blocks(_unsettled(tables, stars)).join(grams.withColumnRenamed("id", "rep"), "rep")
+    links = stars.unionByName(blocks.groupBy("one", "low", "high").applyInArrow(_join_block(min_percent), "a long, b long"))
 
     named = sets.select("size", "name", "name2", "rep").join(
         connected_components(links).withColumnRenamed("node", "rep"), "rep", "left")
@@ -186,28 +199,31 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     F.coalesce("component", "rep", "id").alias("component_id")))
 
 
-def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of keys that the links leave in more than one group, with their group as ``part``."""
-    grouped = members.join(connected_components(links).withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-        "part", F.coalesce("component", "rep")).drop("component")
-    split = grouped.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    return grouped.join(split.select("key"), "key")
+def _unsettled(tables: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of keys that the links to the hubs leave in more than one group, by the first band of the key.
 
+    The hubs themselves have been compared with all others of their key.
+    """
+    grouped = tables.where("rep != hub").select("one", "key", "rep", "size").join(
+        connected_components(links).withColumnRenamed("node", "rep"), "rep", "left").withColumn(
+        "part", F.coalesce("component", "rep"))
+    split = grouped.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
+    return grouped.join(split.select("key"), "key").select("one", "rep", "size").distinct()
 
-def _sizes_allow(left: str, right: str, min_percent: int):
-    """Sets whose sizes differ more than this can't be similar enough."""
-    return 100 * F.least(left, right) >= min_percent * F.greatest(left, right)
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """Each member once for every pair of blocks (``low``, ``high``) of its band that it takes part in."""
+    counts = members.groupBy("one").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("n"))
+    return (members.join(counts, "one").withColumn("block", F.pmod(F.xxhash64("rep"), "n"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
+            .where("n = 1 or other != block")
+            .select("one", "rep", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
-def _sketches_allow(left: str, right: str, hashes: int, min_percent: int):
-    """Whether the four-bit MinHashes differ in no more bits than those of similar sets do, plus 4.5 deviations.
 
-    Unequal MinHashes differ in two of four bits on average.
-    """
-    unequal = 1 - min_percent / 100
-    most = hashes * 2 * unequal + 4.5 * math.sqrt(hashes * (5 * unequal - 4 * unequal ** 2))
-    return F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                       lambda total, x: total + x) <= most
+def _sizes_allow(left: str, right: str, min_percent: int):
+    """Sets whose sizes differ more than this can't be similar enough."""
+    return 100 * F.least(left, right) >= min_percent * F.greatest(left, right)
 
 
 def _tables(sets: DataFrame, bands: int) -> DataFrame:
@@ -219,7 +235,7 @@ def _tables(sets: DataFrame, bands: int) -> DataFrame:
         F.collect_list(F.when(F.col("band") >= bands, F.col("hash"))).alias("second")))
     keys = (kept.select("rep", "size", "second", F.explode("first").alias("one"))
             .select("rep", "size", "one", F.explode("second").alias("two"))
-            .select("rep", "size", F.xxhash64("one", "two").alias("key")))
+            .select("rep", "size", "one", F.xxhash64("one", "two").alias("key")))
     hubs = keys.groupBy("key").agg(F.min(F.struct("rep", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return keys.join(hubs, "key").select("key", "rep", "size", F.col("hub.rep").alias("hub"),
+    return keys.join(hubs, "key").select("one", "key", "rep", "size", F.col("hub.rep").alias("hub"),
                                          F.col("hub.size").alias("hub_size"))
