@@ -12,7 +12,9 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Collection, Iterable, Iterator
+from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -25,7 +27,7 @@ from labelflow.llm.batches import column, with_text_results
 SPACE = "▁"
 # A space opens a new chunk: no piece holds a space after another character.
 CHUNKS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-MEMO_CHUNKS = 1_500_000
+MEMO_CHUNKS = 1_000_000
 
 
 class PieceModel:
@@ -49,59 +51,63 @@ class PieceModel:
                 self.pieces[piece] = (i, library.get_score(i))
                 self.surface.append(piece.replace(SPACE, " ").encode())
         self.longest = max(map(len, self.pieces))
-        # Every ending of a piece, so a search backwards knows when no piece can be longer.
-        self.endings = {piece[i:]: None for piece in self.pieces for i in range(len(piece))} | self.pieces
+        self.finder = ahocorasick.Automaton()
+        for piece, (i, score) in self.pieces.items():
+            self.finder.add_word(piece, (len(piece), i, score))
+        self.finder.make_automaton()
         self.unknown = min(score for _, score in self.pieces.values()) - 10
         self.splits_at_spaces = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
 
-    def stream(self, characters: Iterable[str]) -> Iterator[list[int]]:
+    def stream(self, text: str) -> Iterator[list[int]]:
         """Ids of the best segmentation, in order, as soon as they are certain."""
-        longest, pieces, endings = self.longest, self.pieces, self.endings
-        window = ""  # characters since the last committed boundary
-        scores, backs = [0.0], [(0, ())]  # per boundary of the window: best score, (start, ids)
-        for character in characters:
-            window += character
-            end = len(window)
-            best, back = float("-inf"), (end - 1, ())
-            for start in range(end - 1, max(0, end - longest) - 1, -1):
-                part = window[start:end]
-                if part not in endings:
-                    break
-                piece = endings[part]
-                if piece and scores[start] + piece[1] >= best:  # of equal ways, the longest last piece
-                    best, back = scores[start] + piece[1], (start, (piece[0],))
-            if character not in pieces and scores[end - 1] + self.unknown > best:
-                best = scores[end - 1] + self.unknown
-                back = (end - 1, tuple(self.byte_ids[b] for b in character.encode()))
-            scores.append(best)
-            backs.append(back)
-            if end % (2 * longest) == 0:
-                shared = self._meeting(backs, max(1, end - longest + 1))
-                if shared:
-                    yield self._path(backs, shared)
-                    window = window[shared:]
-                    scores = [s - scores[shared] for s in scores[shared:]]
-                    backs = [(0, ())] + [(start - shared, ids) for start, ids in backs[shared + 1:]]
-        if window:
-            yield self._path(backs, len(window))
+        unknown, limit = self.unknown, 2 * self.longest
+        done = end = 0  # the last committed boundary and the last one reached
+        scores, lasts = [0.0], [None]  # per boundary from ``done`` on: best score, and the last piece on the way there
+        # Pieces come by their end, of those the longest first, so it wins among equal ways.
+        for at, piece in self.finder.iter(text):
+            while end <= at:
+                if end - done >= limit:
+                    shared = self._meeting(lasts, limit - self.longest + 1)
+                    if shared:
+                        yield self._path(text, done, lasts, shared)
+                        done += shared
+                        scores = [score - scores[shared] for score in scores[shared:]]
+                        lasts = lasts[shared:]
+                    limit = end - done + self.longest
+                scores.append(scores[-1] + unknown)  # the character as bytes, unless a piece does better
+                lasts.append(None)
+                end += 1
+            score = scores[-1 - piece[0]] + piece[2]
+            if score > scores[-1]:
+                scores[-1] = score
+                lasts[-1] = piece
+        if end > done:
+            yield self._path(text, done, lasts, end - done)
+        if end < len(text):
+            yield [self.byte_ids[b] for b in text[end:].encode()]
 
     @staticmethod
-    def _meeting(backs: list[tuple[int, tuple]], first: int) -> int:
+    def _meeting(lasts: list[tuple | None], first: int) -> int:
         """The last boundary that the best paths to all boundaries from ``first`` on share; 0 if none."""
-        alive = set(range(first, len(backs)))
+        alive = set(range(first, len(lasts)))
         while len(alive) > 1:
             latest = max(alive)
             alive.remove(latest)
-            alive.add(backs[latest][0])
+            alive.add(latest - (lasts[latest][0] if lasts[latest] else 1))
         return alive.pop()
 
-    @staticmethod
-    def _path(backs: list[tuple[int, tuple]], end: int) -> list[int]:
+    def _path(self, text: str, done: int, lasts: list[tuple | None], end: int) -> list[int]:
         found = []
         while end:
-            end, ids = backs[end]
-            found.append(ids)
-        return [i for ids in reversed(found) for i in ids]
+            piece = lasts[end]
+            if piece:
+                found.append(piece[1])
+                end -= piece[0]
+            else:
+                end -= 1
+                found.extend(self.byte_ids[b] for b in reversed(text[done + end].encode()))
+        found.reverse()
+        return found
 
     def encode(self, text: str) -> list[int]:
         """Ids of one text; a space is put before it, as the model expects."""
@@ -140,7 +146,9 @@ class _Memo(dict):
         return packed
 
 
+@lru_cache(maxsize=1)
 def _encoder(definition: bytes):
+    """The function that encodes an array of texts; tasks that share a Python process share its chunks."""
     model = PieceModel(definition)
     memo = _Memo(model)
     chunks = CHUNKS.findall if model.splits_at_spaces else (lambda text: [text] if text else [])
