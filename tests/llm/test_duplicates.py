@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from labelflow.llm import near_duplicates
 from labelflow.llm.components import connected_components
 from labelflow.llm.near_duplicates import near_duplicate_groups
 from labelflow.llm.repeats import BYTES, repeated_spans
@@ -103,6 +104,20 @@ def test_near_duplicates(docs, texts):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_links_apart_from_the_first_text_of_a_key(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
+    rng = random.Random(8)
+    base = [f"b{i}" for i in range(200)]
+    rows = []
+    for family in range(6):  # about 55 % alike between families, nearly the same within one
+        own = base[:140] + [f"f{family}x{i}" for i in range(60)]
+        for _ in range(4):
+            at = rng.randrange(150, 195)
+            rows.append((len(rows), " ".join(own[:at] + [f"n{len(rows)}"] + own[at + 1:])))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 4 for i in range(len(rows))}
+
+
 def test_vectors(spark):
     rng = random.Random(2)
     rows = []
