@@ -1,9 +1,16 @@
-"""SentencePiece encoding by a streaming Viterbi search, and decoding.
+"""SentencePiece encoding as the model's type asks for it, and decoding.
+
+The scores of a BPE model rank its merges: the best ranked pair of neighbours
+is joined until no pair is a piece.  No merge crosses two characters that
+stand side by side in no piece, so each stretch between such places is merged
+on its own.
+
+For a unigram model a streaming Viterbi search maximises the sum of the piece
+scores.  It keeps only the boundaries a future piece can still start from (the
+longest piece bounds them) and commits ids as soon as the best paths to all of
+those boundaries run through one common boundary, so texts of any length need
+a small window.
 
-The search maximises the sum of the model's piece scores.  It keeps only the
-boundaries a future piece can still start from (the longest piece bounds
-them) and commits ids as soon as the best paths to all of those boundaries
-run through one common boundary, so texts of any length need a small window.
 Characters without a piece become their UTF-8 bytes' pieces.
 """
 
@@ -13,6 +20,8 @@ import re
 from array import array
 from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -28,6 +37,7 @@ SPACE = "▁"
 # A space opens a new chunk: no piece holds a space after another character.
 CHUNKS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 MEMO_CHUNKS = 1_000_000
+SHORT = 64  # characters merged without a heap
 
 
 class PieceModel:
@@ -35,6 +45,7 @@ class PieceModel:
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
         library = SentencePieceProcessor(model_proto=model)
         self.pieces: dict[str, tuple[int, float]] = {}
@@ -50,15 +61,104 @@ class PieceModel:
             else:
                 self.pieces[piece] = (i, library.get_score(i))
                 self.surface.append(piece.replace(SPACE, " ").encode())
+        self.splits_at_spaces = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
+        definition = ModelProto.FromString(model)
+        kind = definition.trainer_spec.model_type
+        if kind == TrainerSpec.BPE:
+            self._prepare_merges(definition)
+            self.stream = self._merge
+        elif kind == TrainerSpec.UNIGRAM:
+            self._prepare_search()
+            self.stream = self._search
+        else:
+            raise ValueError(f"only BPE and unigram models are supported, not {TrainerSpec.ModelType.Name(kind)}")
+
+    def _prepare_merges(self, definition) -> None:
+        kinds = definition.SentencePiece
+        if any(piece.type == kinds.UNUSED for piece in definition.pieces):
+            raise ValueError("BPE models with unused pieces are not supported")
+        order = {score: rank for rank, score in enumerate(sorted({s for _, s in self.pieces.values()}, reverse=True))}
+        self.ranks = {piece: order[score] for piece, (_, score) in self.pieces.items()}
+        self.joined = {piece[i:i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
+        # Pieces that the model's user defined are found first, the longest one at each place, and never merged.
+        fixed = sorted((p.piece for p in definition.pieces if p.type == kinds.USER_DEFINED), key=len, reverse=True)
+        self.fixed = re.compile(f"({'|'.join(map(re.escape, fixed))})") if fixed else None
+
+    def _merge(self, text: str) -> Iterator[list[int]]:
+        """Ids left by the merges, in order, stretch by stretch."""
+        for i, part in enumerate(self.fixed.split(text) if self.fixed else [text]):
+            if i % 2:
+                yield [self.pieces[part][0]]
+                continue
+            if len(part) <= SHORT:
+                yield self._merged_short(part)
+                continue
+            start = 0
+            for end in range(1, len(part) + 1):
+                if part[end - 1:end + 1] not in self.joined:
+                    merged = self._merged_short if end - start <= SHORT else self._merged_long
+                    yield merged(part[start:end])
+                    start = end
+
+    def _merged_short(self, text: str) -> list[int]:
+        """Looks through all pairs for each merge, which is fastest for a few characters."""
+        symbols, rank_of, none = list(text), self.ranks.get, len(self.ranks)
+        ranks = [rank_of(left + right, none) for left, right in pairwise(text)]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank_of(symbols[i - 1] + symbols[i], none)
+            if i < len(ranks):
+                ranks[i] = rank_of(symbols[i] + symbols[i + 1], none)
+        return self._ids(symbols)
+
+    def _merged_long(self, text: str) -> list[int]:
+        """Keeps the pairs in a heap, so the time hardly grows faster than the text."""
+        n, rank_of = len(text), self.ranks.get
+        after, before = array("q", range(1, n + 1)), array("q", range(-1, n - 1))  # the neighbours of each symbol
+        # Pairs by rank, then place, each as one number.
+        pairs = [rank * n + i for i in range(n - 1) if (rank := rank_of(text[i:i + 2])) is not None]
+        heapify(pairs)
+        while pairs:
+            rank, left = divmod(heappop(pairs), n)
+            middle = after[left]
+            if not 0 < middle < n:
+                continue
+            end = after[middle]
+            if rank_of(text[left:end]) != rank:  # one of the two has been merged since
+                continue
+            after[left], after[middle] = end, 0
+            if end < n:
+                before[end] = left
+                if (rank := rank_of(text[left:after[end]])) is not None:
+                    heappush(pairs, rank * n + left)
+            if left and (rank := rank_of(text[before[left]:end])) is not None:
+                heappush(pairs, rank * n + before[left])
+        starts = [0]
+        while (end := after[starts[-1]]) < n:
+            starts.append(end)
+        return self._ids(text[start:after[start]] for start in starts)
+
+    def _ids(self, symbols: Iterable[str]) -> list[int]:
+        found = []
+        for symbol in symbols:
+            if piece := self.pieces.get(symbol):
+                found.append(piece[0])
+            else:
+                found.extend(self.byte_ids[b] for b in symbol.encode())
+        return found
+
+    def _prepare_search(self) -> None:
         self.longest = max(map(len, self.pieces))
         self.finder = ahocorasick.Automaton()
         for piece, (i, score) in self.pieces.items():
             self.finder.add_word(piece, (len(piece), i, score))
         self.finder.make_automaton()
         self.unknown = min(score for _, score in self.pieces.values()) - 10
-        self.splits_at_spaces = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
 
-    def stream(self, text: str) -> Iterator[list[int]]:
+    def _search(self, text: str) -> Iterator[list[int]]:
         """Ids of the best segmentation, in order, as soon as they are certain."""
         unknown, limit = self.unknown, 2 * self.longest
         done = end = 0  # the last committed boundary and the last one reached
