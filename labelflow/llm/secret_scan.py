@@ -25,9 +25,13 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
+# The name may end a longer one (DB_PASSWORD, client-secret, dbPassword).  A match ends where the value starts, so a
+# value that is itself a name ("login: password: ...") opens the next context.
 CONTEXT = re.compile(
-    r"""(?ai)\b(?:pass(?:word|phrase|wd|code)|pwd|secret|token|api[_ -]?key|credentials?|login)["']?"""
-    r"""\s*(?:\bis\b|\bwas\b|[:=]>?|->)\s*["'`]?([^\s"'`<>,;]{6,})""")
+    r"""(?ai)(?-i:(?<![A-Za-z0-9])|(?<=[a-z0-9])(?=[A-Z]))"""
+    r"""(?:pass(?:word|phrase|wd|code)|pwd|secret|token|api[_ -]?key|credential|login)s?["']?"""
+    r"""\s*(?:\bis\b|\bwas\b|[:=]>?|->)\s*["'`]?(?=[^\s"'`<>,;]{6})""")
+VALUE = re.compile(r"""(?a)[^\s"'`<>,;]+""")
 MIN_LOG10_GUESSES = 10.0
 REDACTED = "[REDACTED]"
 
@@ -97,10 +101,16 @@ def find_spans(text: str, min_log10_guesses: float = MIN_LOG10_GUESSES) -> list[
     found += [Span(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
     found += [Span(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
     known = {(s.value, s.end) for s in found}
+    reached = 0
     for m in CONTEXT.finditer(text):
-        end = m.start(1) + len(m[1].rstrip(".!?)]}"))
-        if (m.start(1), end) not in known and guess_cost(text[m.start(1):end]) >= min_log10_guesses:
-            found.append(Span(m.start(1), 3, end, m.start(1)))
+        start = m.end()
+        if start < reached:  # the end of a value that was looked at already
+            continue
+        value = VALUE.match(text, start)
+        reached = value.end()
+        end = start + len(value[0].rstrip(".!?)]}"))
+        if (start, end) not in known and guess_cost(text[start:end]) >= min_log10_guesses:
+            found.append(Span(start, 3, end, start))
     return sorted(found)
 
 
