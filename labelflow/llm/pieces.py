@@ -36,7 +36,8 @@ from labelflow.llm.batches import column, with_text_results
 SPACE = "▁"
 # A space opens a new chunk: no piece holds a space after another character.
 CHUNKS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-MEMO_CHUNKS = 1_000_000
+MEMO_BYTES = 32 << 20
+ENTRY_BYTES = 200  # what Python keeps for a remembered chunk besides its ids
 SHORT = 64  # characters merged without a heap
 
 
@@ -226,12 +227,15 @@ def marked(text: str) -> str:
 class _Memo(dict):
     """Ids of a chunk as packed 32-bit integers, searched and decoded once while there is room.
 
-    ``lossy`` collects chunks that their ids don't give back.
+    ``lossy`` collects chunks that their ids don't give back.  The memo is
+    emptied when it holds about ``limit`` bytes.
     """
 
-    def __init__(self, model: PieceModel):
+    def __init__(self, model: PieceModel, limit: int = MEMO_BYTES):
         super().__init__()
         self.model = model
+        self.limit = limit
+        self.size = 0
         self.lossy: set[str] = set()
 
     def __missing__(self, chunk: str) -> bytes:
@@ -239,17 +243,21 @@ class _Memo(dict):
         packed = found.tobytes()
         if b"".join(map(self.model.surface.__getitem__, found)) != chunk.replace(SPACE, " ").encode():
             self.lossy.add(chunk)
-        if len(self) >= MEMO_CHUNKS:
-            self.clear()
         if len(chunk) <= 64:
+            if self.size >= self.limit:
+                self.clear()
+                self.size = 0
             self[chunk] = packed
+            self.size += ENTRY_BYTES + len(packed)
         return packed
 
 
-@lru_cache(maxsize=1)
+_model = lru_cache(maxsize=1)(PieceModel)  # read once by each Python process
+
+
 def _encoder(definition: bytes):
-    """The function that encodes an array of texts; tasks that share a Python process share its chunks."""
-    model = PieceModel(definition)
+    """The function that encodes an array of texts; what it remembers goes with the task."""
+    model = _model(definition)
     memo = _Memo(model)
     chunks = CHUNKS.findall if model.splits_at_spaces else (lambda text: [text] if text else [])
 
@@ -275,13 +283,13 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text",
 
     A null or empty text has no ids and counts as a round trip.  The only
     texts that don't come back are those that hold the model's space sign
-    (U+2581) itself.
+    (U+2581) itself.  BPE models with unused pieces are refused.
     """
     with open(model_path, "rb") as file:
         definition = file.read()
     fields = [StructField("piece_ids", ArrayType(IntegerType())), StructField("n_pieces", LongType()),
               StructField("round_trip", BooleanType())]
-    return with_text_results(docs, text_col, fields, lambda: _encoder(definition), keep, limit=8 << 20)
+    return with_text_results(docs, text_col, fields, lambda: _encoder(definition), keep, limit=2 << 20)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, ids_col: str = "piece_ids") -> DataFrame:
