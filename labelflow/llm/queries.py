@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.llm import decontaminate, fluency, near_duplicates, pieces, secret_scan, substrings, token_counts, toxicity, vector_groups
+from labelflow.llm import (
+    decontaminate, fluency, near_duplicates, packing, pieces, secret_scan, substrings, token_counts, toxicity,
+    vector_groups, whitening,
+)
 from labelflow.sources.tables import load_table
 
 MAX_TRAINING_ROWS = 20_000
@@ -100,3 +103,23 @@ def score_document_fluency(spark: SparkSession, folder: str) -> DataFrame:
     """The perplexity of each document under a model of the documents labelled as good, and whether to keep it."""
     trusted = load_table(spark, folder, "labels").where("quality = 1").select("doc_id")
     return fluency.score_fluency(load_table(spark, folder, "documents"), trusted)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened components of each embedding, one row for each, with how well they were fitted."""
+    complete = whitening.complete_vectors(load_table(spark, folder, "embeddings"), "embedding")
+    vectors = complete.select("vec_id", whitening.on_grid("embedding", 64, 1_000_000).alias("vector"))
+    fitted = whitening.fit_whitening(vectors)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    explained = F.array(*map(F.lit, fitted.explained)).cast("array<double>")
+    rows = whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+                       "deviation", "whitened", F.get(explained, "place").alias("explained"),
+                       F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands in the training sequences of 2,048 tokens."""
+    return packing.pack_texts(load_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), MAX_TOKENS)
