@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -33,7 +34,9 @@ ISLANDS = 3
 EPOCHS = 3
 POPULATION = 8
 GENERATIONS = 40  # of each epoch
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 96 << 20
+ENTRY_BYTES = 180  # what Python keeps for a remembered word besides its ids
+SIGNS = ".,!?;:"
 
 
 class Packing(NamedTuple):
@@ -235,8 +238,19 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length",
                         F.col("places").alias("offset"))
 
 
+def _stem(word: str) -> str:
+    """The word without the sentence signs behind its last letter or digit."""
+    stem = word.rstrip(SIGNS)
+    return stem if stem and stem[-1].isalnum() else word
+
+
+@lru_cache(maxsize=1)
 def _piecer(definition: str, capacity: int, end_id: int):
-    """From an array of texts to the number of tokens of each and the checksums of its pieces."""
+    """From an array of texts to the number of tokens of each and the checksums of its pieces.
+
+    Tasks that share a Python process share the words it remembers, at most
+    about ``MEMO_BYTES``.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from tokenizers import Tokenizer
 
@@ -246,22 +260,39 @@ def _piecer(definition: str, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
     memo: dict[str, bytes] = {}
     size = 0
+    checked = False
 
-    def cut(texts: pa.Array) -> list[pa.Array]:
+    def remember(words: set[str]) -> None:
         nonlocal size
-        words = split_words(texts)
-        vocabulary = words.vocabulary.to_pylist()
         if size >= MEMO_BYTES:
             memo.clear()
             size = 0
-        new = [word for word in vocabulary if word not in memo]
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            memo[word] = packed = np.array(found.ids, "<u4").tobytes()
-            size += 150 + len(word) + len(packed)
-        packed = [memo[word] for word in vocabulary]
+        new = [word for word in words if word not in memo]
+        for low in range(0, len(new), 1 << 16):
+            part = new[low:low + (1 << 16)]
+            ids = [found.ids for found in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+            at = 0
+            for word, own in zip(part, ids, strict=True):
+                memo[word] = packed[at:(at := at + 4 * len(own))]
+            size += ENTRY_BYTES * len(part) + len(packed)
+
+    def cut(texts: pa.Array) -> list[pa.Array]:
+        nonlocal checked
+        words = split_words(texts)
+        vocabulary = words.vocabulary.to_pylist()
+        stems = [*map(_stem, vocabulary)]
+        signs = [word[len(stem):] for word, stem in zip(vocabulary, stems, strict=True)]
+        remember({*stems, *signs})
+        packed = [memo[stem] + memo[sign] if sign else memo[stem] for stem, sign in zip(stems, signs, strict=True)]
         counts, checksums = [], []
         for start, stop in zip(words.offsets, words.offsets[1:], strict=False):
             ids = memoryview(b"".join(map(packed.__getitem__, words.codes[start:stop].tolist())) + end)
+            if not checked and stop > start:
+                checked = True
+                whole = tokenizer.encode(texts[len(counts)].as_py(), add_special_tokens=False).ids
+                if np.array(whole, "<u4").tobytes() != ids[:-4]:
+                    raise ValueError("the tokenizer doesn't split texts at white space and before sentence signs")
             counts.append(len(ids) // 4)
             checksums.append([zlib.crc32(ids[at:at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity)])
         return [pa.array(counts, pa.int64()), pa.array(checksums, pa.list_(pa.int64()))]
@@ -277,13 +308,14 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int
     per piece: ``id_col``, ``piece`` (from 0), ``start`` in its text's tokens,
     ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit numbers),
     ``sequence_id`` and ``offset``.  The tokenizer is a ``tokenizers`` JSON
-    file that splits texts at white space.
+    file that splits texts at white space and between a letter and a sentence
+    sign; each task checks that on its first text.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     fields = [StructField("n_ids", LongType()), StructField("checksums", ArrayType(LongType()))]
     cut = with_text_results(docs.select(column(id_col).alias("id"), column(text_col).alias("text")), "text", fields,
-                            lambda: _piecer(definition, capacity, end_id), keep=["id"], limit=4 << 20)
+                            lambda: _piecer(definition, capacity, end_id), keep=["id"], limit=8 << 20)
     pieces = cut.select("id", "n_ids", F.posexplode("checksums").alias("piece", "ids_crc32")).withColumn(
         "start", F.col("piece").cast("long") * capacity)
     pieces = pieces.select("id", "piece", "start", F.least(F.lit(capacity), F.col("n_ids") - F.col("start")).alias("length"),
