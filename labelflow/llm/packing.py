@@ -18,7 +18,6 @@ import random
 import zlib
 from functools import lru_cache
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +38,17 @@ ENTRY_BYTES = 180  # what Python keeps for a remembered word besides its ids
 SIGNS = ".,!?;:"
 
 
-class Packing(NamedTuple):
+class Packing:
     """Sequences as lists of pieces, and how full each is."""
 
-    bins: list[list[int]]
-    fills: list[int]
+    def __init__(self, bins: list[list[int]], fills: list[int]):
+        self.bins = bins
+        self.fills = fills
+        # Lower is better: fewer sequences, then fuller ones.
+        self.key = len(bins), -sum(fill * fill for fill in fills)
 
     def rank(self) -> tuple[int, int]:
-        """Lower is better: fewer sequences, then fuller ones."""
-        return len(self.bins), -sum(fill * fill for fill in self.fills)
+        return self.key
 
 
 def lower_bound(sizes: np.ndarray, capacity: int) -> int:
@@ -63,16 +64,15 @@ def lower_bound(sizes: np.ndarray, capacity: int) -> int:
     return int((own + large + np.maximum(0, -(-rest // capacity))).max(initial=0))
 
 
-def best_fit(bins: list[list[int]], loose: list[int], sizes: list[int], capacity: int) -> Packing:
-    """Put each loose piece, the longest first, where it leaves the least room."""
-    bins = [list(b) for b in bins]
-    fills = [sum(map(sizes.__getitem__, b)) for b in bins]
+def best_fit(packing: Packing, loose: list[int], sizes: list[int], capacity: int) -> Packing:
+    """Put each loose piece, in order, where it leaves the least room; ``sizes`` fall, so the longest come first."""
+    bins, fills = [*packing.bins], [*packing.fills]
     rooms: list[list[int]] = [[] for _ in range(capacity + 1)]
     some = 0  # a bit for every size of room that is there
     for i, fill in enumerate(fills):
         rooms[capacity - fill].append(i)
         some |= 1 << capacity - fill
-    for piece in sorted(loose, key=sizes.__getitem__, reverse=True):
+    for piece in sorted(loose):
         size = sizes[piece]
         fitting = some >> size
         if fitting:
@@ -80,7 +80,7 @@ def best_fit(bins: list[list[int]], loose: list[int], sizes: list[int], capacity
             at = rooms[room].pop()
             if not rooms[room]:
                 some ^= 1 << room
-            bins[at].append(piece)
+            bins[at] = [*bins[at], piece]  # parents keep their lists
             fills[at] += size
         else:
             at, room = len(bins), capacity
@@ -94,41 +94,43 @@ def best_fit(bins: list[list[int]], loose: list[int], sizes: list[int], capacity
 def crossover(left: Packing, right: Packing, sizes: list[int], capacity: int, chance: random.Random) -> Packing:
     """A child with whole well-filled sequences of ``right``, and of ``left`` what they leave."""
     middle = sorted(right.fills)[len(right.fills) // 2]
-    injected = [b for b, fill in zip(right.bins, right.fills, strict=True) if fill >= middle and chance.random() < 0.5]
-    taken = set(chain.from_iterable(injected))
+    kept = [(b, fill) for b, fill in zip(right.bins, right.fills, strict=True) if fill >= middle and chance.random() < 0.5]
+    taken = {piece for b, _ in kept for piece in b}
     # Some of the emptier sequences are taken apart too, which lets the best fit find new partners.
     spared = sorted(left.fills)[len(left.fills) // 10]
-    kept, loose = injected, []
+    loose = []
     for b, fill in zip(left.bins, left.fills, strict=True):
         if taken.isdisjoint(b) and (fill > spared or chance.random() < 0.3):
-            kept.append(b)
+            kept.append((b, fill))
         else:
             loose += [piece for piece in b if piece not in taken]
-    return best_fit(kept, loose, sizes, capacity)
+    return best_fit(Packing([b for b, _ in kept], [fill for _, fill in kept]), loose, sizes, capacity)
 
 
-def evolve(sizes: list[int], guests: list[list[int]], capacity: int, seed: int) -> tuple[list[int], bool]:
+def evolve(lengths: list[int], guests: list[list[int]], capacity: int, seed: int) -> tuple[list[int], bool]:
     """The sequence of each piece after one epoch of one island, and whether no packing can have fewer.
 
     ``guests`` are packings of the epoch before, from all islands.
     """
     chance = random.Random(seed)
-    bound = lower_bound(np.array(sizes, np.int64), capacity)
-    everything = range(len(sizes))
+    bound = lower_bound(np.array(lengths, np.int64), capacity)
+    order = sorted(range(len(lengths)), key=lambda i: -lengths[i])  # pieces go by length from here on
+    sizes = [lengths[i] for i in order]
+    nothing = Packing([], [])
     population = []
     for guest in guests:
         bins: list[list[int]] = [[] for _ in range(max(guest, default=-1) + 1)]
-        for piece, b in enumerate(guest):
-            bins[b].append(piece)
-        population.append(best_fit(bins, [], sizes, capacity))
+        for piece, i in enumerate(order):
+            bins[guest[i]].append(piece)
+        population.append(Packing(bins, [sum(map(sizes.__getitem__, b)) for b in bins]))
     if not population:
-        population.append(best_fit([], list(everything), sizes, capacity))
+        population.append(best_fit(nothing, [*range(len(sizes))], sizes, capacity))
     best = min(population, key=Packing.rank)
     while len(best.bins) > bound and len(population) < POPULATION:
         # Others start from a random part packed first.
-        first = chance.sample(everything, len(sizes) // 2)
-        start = best_fit([], first, sizes, capacity)
-        population.append(best_fit(start.bins, list(set(everything).difference(first)), sizes, capacity))
+        first = set(chance.sample(range(len(sizes)), len(sizes) // 2))
+        start = best_fit(nothing, [*first], sizes, capacity)
+        population.append(best_fit(start, [i for i in range(len(sizes)) if i not in first], sizes, capacity))
         best = min(best, population[-1], key=Packing.rank)
     for _ in range(GENERATIONS):
         if len(best.bins) <= bound:
@@ -142,7 +144,7 @@ def evolve(sizes: list[int], guests: list[list[int]], capacity: int, seed: int)
     found = [0] * len(sizes)
     for b, pieces in enumerate(best.bins):
         for piece in pieces:
-            found[piece] = b
+            found[order[piece]] = b
     return found, len(best.bins) <= bound
 
 
@@ -168,7 +170,8 @@ def _pack_groups(groups: DataFrame, n_groups: int, capacity: int) -> DataFrame:
         tasks = state.select("group", "sizes", "guests", F.lit(epoch).alias("epoch"),
                              F.explode(F.sequence(F.lit(1), F.lit(ISLANDS))).alias("island"))
         # By number, as the few bytes of a group say nothing of the work in it.
-        spread = tasks.repartition(min(n_groups * ISLANDS, max(64, n_groups // 16)), "group", "island")
+        cores = groups.sparkSession.sparkContext.defaultParallelism
+        spread = tasks.repartition(min(n_groups * ISLANDS, max(4 * cores, n_groups // 16)), "group", "island")
         tried = spread.mapInArrow(_evolved(capacity), "group long, sizes array<int>, packing array<int>, sequences long, "
                                                       "closed boolean")
         best = materialize(tried.groupBy("group").agg(
@@ -194,7 +197,7 @@ def _placed(batches):
             for length, b in zip(lengths, bins, strict=True):
                 places.append(fills[b])
                 fills[b] += length
-            least = fills.index(min(fills))
+            least = fills.index(min(fills)) if len(fills) > 1 else -1  # so each level has at most half the pieces
             emptiest += [b == least for b in bins]
         offsets = np.concatenate(([0], np.cumsum(packing.value_lengths().to_numpy(zero_copy_only=False)))).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -315,7 +318,7 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int
         definition = file.read()
     fields = [StructField("n_ids", LongType()), StructField("checksums", ArrayType(LongType()))]
     cut = with_text_results(docs.select(column(id_col).alias("id"), column(text_col).alias("text")), "text", fields,
-                            lambda: _piecer(definition, capacity, end_id), keep=["id"], limit=8 << 20)
+                            lambda: _piecer(definition, capacity, end_id), keep=["id"])
     pieces = cut.select("id", "n_ids", F.posexplode("checksums").alias("piece", "ids_crc32")).withColumn(
         "start", F.col("piece").cast("long") * capacity)
     pieces = pieces.select("id", "piece", "start", F.least(F.lit(capacity), F.col("n_ids") - F.col("start")).alias("length"),

@@ -93,14 +93,16 @@ def test_few_pieces_are_packed_as_well_as_possible(seed):
 def test_evolution_beats_the_best_fit():
     """Best fit puts 6 beside 4 and needs a fifth sequence here; four are enough."""
     sizes = [6, 6, 5, 5, 4, 4, 3, 3, 2, 2]
-    plain = best_fit([], list(range(len(sizes))), sizes, 10)
+    plain = best_fit(Packing([], []), list(range(len(sizes))), sizes, 10)
     packing, closed = evolve(sizes, [], 10, 1)
     assert closed and max(packing) + 1 == 4 <= len(plain.bins)
 
 
 def test_a_child_holds_every_piece_once():
-    sizes = random.Random(5).choices(range(1, 60), k=300)
-    parents = [best_fit([], random.Random(i).sample(range(300), 300), sizes, 64) for i in range(2)]
+    sizes = sorted(random.Random(5).choices(range(1, 60), k=300), reverse=True)
+    halves = [random.Random(i).sample(range(300), 150) for i in range(2)]
+    parents = [best_fit(best_fit(Packing([], []), half, sizes, 64), [*set(range(300)).difference(half)], sizes, 64)
+               for half in halves]
     child: Packing = crossover(*parents, sizes, 64, random.Random(1))
     assert sorted(i for b in child.bins for i in b) == list(range(300))
     assert child.fills == [sum(sizes[i] for i in b) for b in child.bins] and max(child.fills) <= 64
