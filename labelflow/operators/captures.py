@@ -17,6 +17,8 @@ from labelflow.operators.ordering import exact_percentiles, with_row_numbers
 from labelflow.operators.packets import class_of_file
 from labelflow.operators.sequences import ordered_scan
 from labelflow.schemas import TRAFFIC_CLASSES
+from labelflow.session import materialize
+from labelflow.sources.captures import write_combined
 
 FILE_KEY = ["run_id", "source_file"]
 
@@ -52,6 +54,34 @@ def inter_arrival_stats(frames: DataFrame, approx_accuracy: int | None = None) -
                                             for c in ["mean", "median", "std"]])
 
 
+def capture_gap_report(frames: DataFrame, phases: DataFrame, threshold_s: float = 1.0) -> DataFrame:
+    """Per capture file: every stretch of its phase longer than ``threshold_s`` without a frame.
+
+    The file's clock is set to the start of its phase.  The edges of the
+    phase take part as events of their own, so silence before the first or
+    after the last frame shows too.  A file without such a stretch has one
+    row with nulls; ``longest_s`` is its longest one of any length.  Without
+    a phase of its class the gaps between all frames of a file count.
+    """
+    own = phases.groupBy("run_id", F.concat("label", F.lit(".pcap")).alias("source_file")).agg(
+        F.min_by(F.struct("start_us", "end_us"), "phase_no").alias("phase"))
+    found = frames.groupBy(*FILE_KEY).agg(F.min_by("ts_us", "frame_no").alias("first"), F.max("ts_us").alias("last"))
+    offset = F.coalesce(F.col("phase.start_us") - F.col("first"), F.lit(0))
+    files = maybe_broadcast(found.join(own, FILE_KEY, "left").select(
+        *FILE_KEY, offset.alias("offset"), F.col("phase.start_us").alias("start"),
+        F.when(F.col("phase").isNotNull(), F.coalesce("phase.end_us", F.col("last") + offset)).alias("end")))
+    times = frames.select(*FILE_KEY, "ts_us").join(files, FILE_KEY).withColumn("t_us", F.col("ts_us") + F.col("offset"))
+    inside = times.where("start is null or t_us between start and end").select(*FILE_KEY, "t_us")
+    edges = files.where("start is not null").select(*FILE_KEY, F.explode(F.array("start", "end")).alias("t_us"))
+    scanned = ordered_scan(inside.unionByName(edges), FILE_KEY, order=["t_us"], time_col="t_us",
+                           lags={"before_us": F.col("t_us")}).where("has_prev")
+    gaps = scanned.select(*FILE_KEY, F.col("before_us").alias("gap_start_us"), F.col("t_us").alias("gap_end_us"),
+                          ((F.col("t_us") - F.col("before_us")) / F.lit(1e6)).alias("gap_s"))
+    longest = gaps.groupBy(*FILE_KEY).agg(F.max("gap_s").alias("longest_s"))
+    return (files.select(*FILE_KEY).join(longest, FILE_KEY, "left").join(gaps.where(F.col("gap_s") > threshold_s), FILE_KEY, "left")
+            .select(*FILE_KEY, "gap_start_us", "gap_end_us", "gap_s", F.coalesce("longest_s", F.lit(0.0)).alias("longest_s")))
+
+
 def capture_inventory(listing: DataFrame, frames: DataFrame,
                       classes: list[str] = TRAFFIC_CLASSES) -> DataFrame:
     """Per listed file, plus every expected class file that is absent: size, frames, validity, reason.
@@ -81,7 +111,8 @@ def merge_captures(frames: DataFrame, classes: list[str] = TRAFFIC_CLASSES) -> D
     Order is ts_us, then run_id, then frame_no; a class whose frames come
     from one file keeps that file's frame order.  The numbering is a global
     range-partitioned sort plus per-partition counts, so a class with most
-    of the frames is still spread over many tasks.
+    of the frames is still spread over many tasks.  Other columns of the
+    frames are carried along.
     """
     cls = class_of_file(F.col("source_file"))
     f = frames.filter(F.col("source_file").isin(*[f"{c}.pcap" for c in classes])).withColumn("_class", cls)
@@ -94,65 +125,13 @@ def merge_captures(frames: DataFrame, classes: list[str] = TRAFFIC_CLASSES) -> D
     out = numbered.join(maybe_broadcast(starts), "_class")
     return out.select(F.concat(F.col("_class"), F.lit("_combined.pcap")).alias("combined_file"),
                       (F.col("_pos") - F.col("_first") + 1).alias("merged_no"),
-                      "run_id", "frame_no", "ts_us", "link_type", "frame")
+                      *[c for c in frames.columns if c != "source_file"])
 
 
-PCAP_MAGIC_US = 0xA1B2C3D4
-PCAP_SNAPLEN = 262144
-FRAMES_PER_PART = 1_000_000
-
-
-def write_merged_captures(merged: DataFrame, out_dir: str, frames_per_part: int = FRAMES_PER_PART) -> DataFrame:
-    """Write each combined capture as classic pcap files in merged order; report files, frames and bytes per class.
-
-    Frames are cut into parts of ``frames_per_part`` consecutive merged
-    numbers; each part (and link type, since one pcap file holds one) is
-    written by one task in order, named
-    ``<combined_file stem>.part-NNNNN.lt<link type>.pcap``; a task writes
-    under an attempt name and renames the finished file, so a retried task
-    never meets a half-written one.  ``out_dir`` must
-    be a folder every executor can write to (a mounted shared file system).
-    """
-    import os
-    import struct
-
-    part = F.floor((F.col("merged_no") - 1) / F.lit(frames_per_part)).cast("long")
-    wire = F.col("wire_length") if "wire_length" in merged.columns else F.octet_length("frame")
-    rows = merged.select("combined_file", "merged_no", "ts_us", "link_type", wire.cast("long").alias("wire_length"),
-                         "frame", part.alias("_part"))
-    rows = rows.repartition("combined_file", "_part").sortWithinPartitions("combined_file", "_part", "merged_no")
-
-    def write(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-        ctx = TaskContext.get()
-        attempt = f"{ctx.stageId()}-{ctx.partitionId()}-{ctx.taskAttemptId()}" if ctx else "0"
-        handles, stats = {}, {}
-        for pdf in batches:
-            for cf, p, ts, lt, wl, fr in zip(pdf["combined_file"], pdf["_part"], pdf["ts_us"], pdf["link_type"],
-                                              pdf["wire_length"], pdf["frame"]):
-                key = (cf, int(p), int(lt))
-                if key not in handles:
-                    name = f"{cf[:-5]}.part-{int(p):05d}.lt{int(lt)}.pcap"
-                    # A retried task writes its own attempt file; only a finished file gets the final name.
-                    fh = open(os.path.join(out_dir, f".{name}.attempt-{attempt}"), "xb")
-                    fh.write(struct.pack("<IHHiIII", PCAP_MAGIC_US, 2, 4, 0, 0, PCAP_SNAPLEN, int(lt)))
-                    handles[key] = fh
-                    stats[key] = [name, 0, 24]
-                data = bytes(fr)
-                handles[key].write(struct.pack("<IIII", int(ts) // 1_000_000, int(ts) % 1_000_000, len(data),
-                                               int(wl)) + data)
-                stats[key][1] += 1
-                stats[key][2] += 16 + len(data)
-        for key, fh in handles.items():
-            fh.close()
-            name = stats[key][0]
-            os.replace(os.path.join(out_dir, f".{name}.attempt-{attempt}"), os.path.join(out_dir, name))
-        yield pd.DataFrame([(k[0], v[0], v[1], v[2]) for k, v in stats.items()],
-                           columns=["combined_file", "file_name", "frames", "bytes"])
-
-    os.makedirs(out_dir, exist_ok=True)
-    written = rows.mapInPandas(write, "combined_file string, file_name string, frames long, bytes long")
-    return written.groupBy("combined_file").agg(
-        F.count("*").alias("files"), F.sum("frames").alias("frames"), F.sum("bytes").alias("bytes"),
-        F.sort_array(F.collect_list("file_name")).alias("file_names"))
+def write_combined_captures(frames: DataFrame, out_dir: str) -> DataFrame:
+    """One capture file per class with all runs' frames in time order, and what reading it back shows."""
+    merged = materialize(merge_captures(frames.select(*FILE_KEY, "frame_no", "ts_us", "link_type", "wire_length", "frame")))
+    sources = frames.groupBy(F.concat(class_of_file(F.col("source_file")), F.lit("_combined.pcap")).alias("combined_file")).agg(
+        F.count_distinct(*FILE_KEY).alias("source_files"))
+    return write_combined(merged, out_dir).join(sources, "combined_file").select(
+        "combined_file", "source_files", "frames", "captured_bytes", "wire_bytes", "first_ts_us", "last_ts_us", "size_bytes")

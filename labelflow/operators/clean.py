@@ -41,20 +41,23 @@ def combine_runs(df: DataFrame, denied=("unknown", "cooldown"), provenance=PROVE
 def write_combined(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Write a combined table once: Parquet for reuse and headed CSV in fixed column order.
 
-    When ``<out_dir>/<name>.parquet`` already exists nothing is recomputed
-    or written and the stored table is returned.
+    When a finished ``<out_dir>/<name>.parquet`` exists nothing is recomputed
+    or written and the stored table is returned.  A folder that an
+    interrupted write left behind is an error, as it isn't this job's to remove.
     """
     spark = df.sparkSession
     parquet = os.path.join(out_dir, f"{name}.parquet")
-    if not files.exists(spark, parquet):
+    if not files.exists(spark, os.path.join(parquet, "_SUCCESS")):
         df.write.mode("errorifexists").parquet(parquet)
         stored = spark.read.parquet(parquet)
         stored.write.mode("errorifexists").option("header", "true").csv(os.path.join(out_dir, f"{name}_csv"))
     return spark.read.parquet(parquet)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[str]:
-    return [n for n in files.list_names(spark, table_dir) if n.startswith("v=")]
+def _versions(spark: SparkSession, table_dir: str, finished: bool = True) -> list[str]:
+    """Names of the versions, by default of those that were written to the end."""
+    return [n for n in files.list_names(spark, table_dir) if n.startswith("v=")
+            and (not finished or files.exists(spark, os.path.join(table_dir, n, "_SUCCESS")))]
 
 
 def store_table(df: DataFrame, table_dir: str) -> None:
@@ -87,7 +90,7 @@ def clean_stored_table(spark: SparkSession, table_dir: str, dataset: str, dry_ru
     after = distinct - unknown_rows
     changed = after < before
     if changed and not dry_run:
-        versions = _versions(spark, table_dir)
+        versions = _versions(spark, table_dir, finished=False)
         target = os.path.join(table_dir, f"v={int(versions[-1][2:]) + 1:04d}")
         cleaned = current.dropDuplicates().filter(F.col(label_col).isNull() | (F.col(label_col) != unknown))
         cleaned.write.mode("errorifexists").parquet(target)
@@ -108,7 +111,8 @@ def csv_size_bytes(df: DataFrame) -> tuple[int, int]:
     return int(body["b"]) + header, int(body["n"])
 
 
-def export_chunked(df: DataFrame, name: str, out_dir: str, max_mb: float = 95.0) -> DataFrame:
+def export_chunked(df: DataFrame, name: str, out_dir: str, max_mb: float = 95.0,
+                   csv_options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` as headed CSV chunks of at most about ``max_mb`` MiB, with a note and a manifest.
 
     One chunk when the whole CSV fits; otherwise rows per chunk =
@@ -117,8 +121,9 @@ def export_chunked(df: DataFrame, name: str, out_dir: str, max_mb: float = 95.0)
     by one task; files are then given their final names.
     """
     spark = df.sparkSession
+    csv_options = csv_options or {}
     # One pass gives the CSV size and the rows of every input partition; positions follow from them.
-    line = F.octet_length(F.to_csv(F.struct(*[F.col(f"`{c}`") for c in df.columns]))) + 1
+    line = F.octet_length(F.to_csv(F.struct(*[F.col(f"`{c}`") for c in df.columns]), csv_options)) + 1
     base = split_ids(df)
     parts = base.groupBy("_pid").agg((F.max("_idx") + 1).alias("_n"), F.sum(line).alias("_b")).collect()
     rows = sum(int(r["_n"]) for r in parts)
@@ -138,7 +143,7 @@ def export_chunked(df: DataFrame, name: str, out_dir: str, max_mb: float = 95.0)
         .drop("_mid", "_pid", "_idx", "_start")
     staging = os.path.join(out_dir, f"_staging_{name}_{uuid.uuid4().hex[:8]}")
     numbered.repartition(chunks, "_chunk").write.partitionBy("_chunk") \
-        .option("header", "true").option("maxRecordsPerFile", 0).csv(staging)
+        .options(**csv_options).option("header", "true").option("maxRecordsPerFile", 0).csv(staging)
     manifest = []
     for i in range(1, chunks + 1):
         folder = os.path.join(staging, f"_chunk={i}")

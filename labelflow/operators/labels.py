@@ -30,6 +30,24 @@ def build_timeline(phases: DataFrame) -> DataFrame:
     )
 
 
+def complete_timelines(phases: DataFrame, frames: DataFrame, classes: list[str] = TRAFFIC_CLASSES) -> DataFrame:
+    """All stored phases, and for runs without any the phases that their capture files show.
+
+    A capture file named after a class is one phase, from its first frame to
+    its last or to the next phase's start, whichever comes first.  ``source``
+    tells ``stored`` phases from those of ``captures``.
+    """
+    files = frames.where(F.col("source_file").isin(*[f"{c}.pcap" for c in classes])).join(
+        phases.select("run_id").distinct(), "run_id", "left_anti")
+    found = files.groupBy("run_id", F.regexp_replace("source_file", r"\.pcap$", "").alias("label")).agg(
+        F.min_by("ts_us", "frame_no").alias("start_us"), F.max("ts_us").alias("last_us"))
+    order = Window.partitionBy("run_id").orderBy("start_us", "label")  # one row per class at most
+    captured = found.select("run_id", F.row_number().over(order).alias("phase_no"), "label", "start_us",
+                            F.least("last_us", F.lead("start_us").over(order)).alias("end_us"), F.lit("captures").alias("source"))
+    stored = phases.select("run_id", "phase_no", "label", "start_us", "end_us", F.lit("stored").alias("source"))
+    return stored.unionByName(captured)
+
+
 def phase_arrays(phases: DataFrame) -> DataFrame:
     """One row per run with its phases as an array sorted by ``phase_no``."""
     return (phases

@@ -166,57 +166,6 @@ def header_anomalies(packets: DataFrame) -> DataFrame:
                       (F.size("issues") == 0).alias("valid"))
 
 
-def subnet_table(subnets_rows: list) -> list[dict]:
-    """Subnet rows (in listed order) -> numeric ranges."""
-    from labelflow.functions.addresses import cidr_bounds
-    out = []
-    for r in subnets_rows:
-        lo, hi = cidr_bounds(r["cidr"])
-        gw = [int(x) for x in r["gateway_ip"].split(".")]
-        out.append({"cidr": r["cidr"], "lo": lo, "hi": hi, "gateway_ip": r["gateway_ip"],
-                    "gw": gw[0] * 16777216 + gw[1] * 65536 + gw[2] * 256 + gw[3]})
-    return out
-
-
-# A subnet table is a fixed, small dimension; refuse anything that is not.
-SUBNET_LIMIT = 10_000
-
-
-def classify_subnets(packets: DataFrame, subnets: DataFrame) -> DataFrame:
-    """Path class per distinct (ip_src, ip_dst): unknown, gateway, same subnet or inter-subnet.
-
-    Pairs are counted first (map-side partial aggregation), then each
-    address is matched to the first containing subnet of the small subnet
-    list, which is shipped to executors as a literal array.
-    """
-    rows = subnets.withColumn("_ord", F.monotonically_increasing_id()).orderBy("_ord").limit(SUBNET_LIMIT + 1).collect()
-    if len(rows) > SUBNET_LIMIT:
-        raise ValueError("subnet table is too large to ship to executors")
-    table = subnet_table(rows)
-    arr = F.array(*[F.struct(F.lit(s["cidr"]).alias("cidr"), F.lit(s["lo"]).cast("long").alias("lo"),
-                             F.lit(s["hi"]).cast("long").alias("hi"), F.lit(s["gateway_ip"]).alias("gateway_ip"),
-                             F.lit(s["gw"]).cast("long").alias("gw")) for s in table]) if table else \
-        F.array().cast("array<struct<cidr:string,lo:bigint,hi:bigint,gateway_ip:string,gw:bigint>>")
-    gateways = [s["gw"] for s in table]
-    pairs = packets.filter(F.col("ip_src").isNotNull() & F.col("ip_dst").isNotNull()) \
-                   .groupBy("ip_src", "ip_dst").agg(F.count("*").alias("rows"))
-    src = ipv4_to_long(F.col("ip_src"))
-    dst = ipv4_to_long(F.col("ip_dst"))
-    s_net = F.try_element_at(F.filter(arr, lambda s: src.between(s["lo"], s["hi"])), F.lit(1))
-    d_net = F.try_element_at(F.filter(arr, lambda s: dst.between(s["lo"], s["hi"])), F.lit(1))
-    out = pairs.withColumns({"_s": s_net, "_d": d_net, "_dl": dst})
-    is_gw = F.col("_dl").isin(*gateways) if gateways else F.lit(False)
-    cls = (F.when(F.col("_s").isNull() | F.col("_d").isNull(), "unknown")
-            .when(is_gw, "gateway")
-            .when(F.col("_s.cidr") == F.col("_d.cidr"), "same_subnet")
-            .otherwise("inter_subnet"))
-    out = out.withColumn("path_class", cls)
-    return out.select("ip_src", "ip_dst", F.col("_s.cidr").alias("src_cidr"), F.col("_d.cidr").alias("dst_cidr"),
-                      "path_class",
-                      F.when(F.col("path_class") == "inter_subnet", F.col("_d.gateway_ip")).alias("next_hop"),
-                      "rows")
-
-
 def tcp_issues(frames: DataFrame) -> DataFrame:
     """Per capture file: TCP frames, RST frames and retransmitted segments.
 

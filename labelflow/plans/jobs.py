@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelflow.operators import alignment, flow_audit, flow_stats, labels, packets, quality
+from labelflow.operators import alignment, flow_audit, flow_stats, labels, packets, quality, subnets, windows
 from labelflow.operators.ordering import with_row_numbers
 from labelflow.functions.timestamps import parse_epoch_us
 from labelflow.schemas import IMPORTED_TABLES, SOURCE_NAMES
@@ -79,7 +79,7 @@ def header_anomalies(spark, base_dir):
 
 def classify_subnets(spark, base_dir):
     """Path class (same subnet, inter-subnet, gateway, unknown) of every address pair against the subnet table."""
-    return packets.classify_subnets(load_table(spark, base_dir, "packet_records"),
+    return subnets.classify_subnets(load_table(spark, base_dir, "packet_records"),
                                     load_table(spark, base_dir, "subnets"))
 
 
@@ -369,7 +369,7 @@ def capture_inventory(spark, base_dir):
 def merge_captures(spark, base_dir):
     """Each class's frames from all runs in one time order, numbered per combined capture."""
     from labelflow.operators import captures
-    return captures.merge_captures(load_table(spark, base_dir, "capture_frames"))
+    return captures.merge_captures(load_table(spark, base_dir, "capture_frames").drop("wire_length"))
 
 
 # ---- leakage audit ---------------------------------------------------------
@@ -711,3 +711,66 @@ def phase_boundary_leak(spark, base_dir, window_s: float = 2.0):
     t_us = F.round(F.col("timestamp") * 1_000_000).cast("long")
     return labels.boundary_disagreement(load_table(spark, base_dir, "packet_records"),
                                         load_table(spark, base_dir, "run_phases"), t_us, int(window_s * 1_000_000))
+
+
+def build_window_dataset(spark, base_dir):
+    """Per run and second: traffic volume, protocol mix, address entropy and label, to train flood detectors."""
+    return windows.build_window_dataset(load_table(spark, base_dir, "packet_records"))
+
+
+def capture_gap_report(spark, base_dir, threshold_s: float = 1.0):
+    """Per capture file: stretches of its phase without frames, to find outages of the capture."""
+    from labelflow.operators import captures
+    return captures.capture_gap_report(load_table(spark, base_dir, "capture_frames"),
+                                       load_table(spark, base_dir, "run_phases"), threshold_s)
+
+
+def complete_timelines(spark, base_dir):
+    """Every run's phases, recovered from its capture files where none were stored."""
+    return labels.complete_timelines(load_table(spark, base_dir, "run_phases"), load_table(spark, base_dir, "capture_frames"))
+
+
+def trace_forged_sources(spark, base_dir):
+    """Switch ports and hosts that send under forged source addresses, and in which phases."""
+    return subnets.trace_forged_sources(load_table(spark, base_dir, "host_sightings"), load_table(spark, base_dir, "subnets"),
+                                        load_table(spark, base_dir, "run_phases"))
+
+
+def train_flow_detector(spark, base_dir):
+    """Train and store an attack detector on two-way flows; its scores on source addresses it has never seen."""
+    from labelflow.operators import detector
+    from labelflow.session import scratch_path
+    return detector.train_flow_detector(_biflows(spark, base_dir), scratch_path(spark, "flow-detector"))
+
+
+# ---- recordings and published datasets ------------------------------------------
+
+def process_recorded_runs(spark, base_dir, root: str | None = None, runs: list[str] | None = None):
+    """Build and store the three datasets of every recorded run; the classes of each run and dataset."""
+    from labelflow.plans import recorded
+    from labelflow.session import scratch_path
+    tables = [load_table(spark, base_dir, name) for name in ("capture_frames", "flow_polls", "run_phases")]
+    return recorded.process_recorded_runs(*tables, root or scratch_path(spark, "recorded"), runs)
+
+
+def publish_datasets(spark, base_dir, root: str | None = None):
+    """Combine, clean and export the three imported tables; what was read, dropped and published."""
+    from labelflow.plans import published
+    from labelflow.session import scratch_path
+    return published.publish_datasets(_imported(spark, base_dir), root or scratch_path(spark, "published"),
+                                      scratch_path(spark, "export"))
+
+
+def write_combined_captures(spark, base_dir, out_dir: str | None = None):
+    """Write one time-ordered capture file per class; its sources, frames and size."""
+    from labelflow.operators import captures
+    from labelflow.session import scratch_path
+    return captures.write_combined_captures(load_table(spark, base_dir, "capture_frames"),
+                                            out_dir or scratch_path(spark, "combined-captures"))
+
+
+def alert_floods(spark, base_dir):
+    """Hosts under a flood, from the stream of imported packets, and how far the stored labels agree."""
+    from labelflow.streaming import alerts, changelog
+    out, ck = changelog.workspace(spark, "flood-alerts")
+    return alerts.alert_floods_stream(_stream(spark, base_dir, "packet_records"), out, ck)

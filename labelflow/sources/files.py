@@ -34,6 +34,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files without content that match ``pattern``; Spark's readers pass over them."""
+    fs, p = _fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [] if s.isFile() and s.getLen() == 0)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, p = _fs(spark, src)
     if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)):

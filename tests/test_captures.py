@@ -79,31 +79,6 @@ def test_flow_features_match_plain_assembly(spark, folder):
                 assert _same(float(v), float(e[c])), (name, c, v, e[c])
 
 
-def test_merged_capture_files(spark, tmp_path):
-    import struct
-    from labelflow.operators import captures
-    path = data_dir("odd")
-    merged = jobs.merge_captures(spark, path)
-    report = {r["combined_file"]: r for r in captures.write_merged_captures(merged, str(tmp_path)).collect()}
-    expected = {}
-    for r in merged.collect():
-        expected.setdefault(r["combined_file"], []).append((r["merged_no"], r["ts_us"], bytes(r["frame"])))
-    for cf, frames in expected.items():
-        frames.sort()
-        assert report[cf]["frames"] == len(frames)
-        got = []
-        for name in report[cf]["file_names"]:
-            data = (tmp_path / name).read_bytes()
-            assert struct.unpack("<I", data[:4])[0] == 0xA1B2C3D4
-            pos = 24
-            while pos < len(data):
-                sec, usec, incl, _ = struct.unpack("<IIII", data[pos:pos + 16])
-                got.append((sec * 1_000_000 + usec, data[pos + 16:pos + 16 + incl]))
-                pos += 16 + incl
-        assert sorted(got) == sorted((t, f) for _, t, f in frames)
-        assert sum((tmp_path / n).stat().st_size for n in report[cf]["file_names"]) == report[cf]["bytes"]
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_basic_packet_layout(spark, folder):
     path = data_dir(folder)
@@ -125,35 +100,3 @@ def test_basic_packet_layout(spark, folder):
         for c, v in r.asDict().items():
             if c not in KEY:
                 assert _same(v, exp[c]), (c, v, exp[c])
-
-
-def test_pcap_source_reads_written_captures(spark, tmp_path):
-    import struct
-    from labelflow.operators import captures
-    from labelflow.sources.captures import read_captures
-    path = data_dir("odd")
-    merged = jobs.merge_captures(spark, path)
-    run_dir = tmp_path / "010126-1"
-    run_dir.mkdir()
-    captures.write_merged_captures(merged, str(run_dir)).collect()
-    # made-up damaged inputs for the test: a truncated capture and a file that is not a capture
-    good = sorted(run_dir.glob("*.pcap"))[0].read_bytes()
-    (run_dir / "cut.pcap").write_bytes(good[:24 + 16 + 10])
-    (run_dir / "junk.pcap").write_bytes(b"hello")
-    (run_dir / "nanos.pcap").write_bytes(struct.pack(">IHHiIII", 0xA1B23C4D, 2, 4, 0, 0, 65535, 1)
-                                         + struct.pack(">IIII", 5, 7_000, 3, 60) + b"abc")
-    rows = read_captures(spark, str(run_dir / "*.pcap"), split_bytes=4096).collect()
-    from labelflow.sources.captures import register
-    register(spark)
-    via_source = spark.read.format("pcap").load(str(run_dir / "*.pcap")).collect()
-    assert sorted((r["path"], r["frame_no"] or 0, r["error"] or "") for r in via_source) == \
-        sorted((str(run_dir / r["source_file"]), r["frame_no"] or 0, r["error"] or "") for r in rows)
-    frames = [r for r in rows if r["error"] is None]
-    errors = {r["source_file"]: r["error"] for r in rows if r["error"] is not None}
-    assert set(errors) == {"cut.pcap", "junk.pcap"}
-    nano = [r for r in frames if r["source_file"] == "nanos.pcap"]
-    assert [(r["frame_no"], r["ts_us"], r["wire_length"], bytes(r["frame"])) for r in nano] == [(1, 5_000_007, 60, b"abc")]
-    got = sorted((r["ts_us"], bytes(r["frame"])) for r in frames if r["source_file"] not in ("nanos.pcap", "cut.pcap"))
-    exp = sorted((r["ts_us"], bytes(r["frame"])) for r in merged.collect())
-    assert got == exp
-    assert all(r["run_id"] == "010126-1" for r in rows)

@@ -374,3 +374,25 @@ def test_biflow_parity_matches_both_sides(spark):
         if label in built and label in imported:
             assert r["median_duration_diff"] == pytest.approx(
                 built[label]["median_duration"] - imported[label]["median_duration"])
+
+
+def test_csv_import_keeps_text_and_reports_files(spark, tmp_path):
+    """Cells with quotes, commas and line breaks; missing, empty and headless files (all made up for the test)."""
+    from labelflow.sources.feature_csv import import_run_csvs
+    lines = {"010126-1": 'n,text,x\n1,"a ""b"", c\nd",2.5\n,  padded ,inf\n1,"a ""b"", c\nd",2.5\n',
+             "010126-2": "x,extra,text\r\n1e3,?,last\r\n", "010126-3": "", "010126-4": "no header here\n5\n", "old-5": "n,text,x\n7,skip,1\n"}
+    for run, text in lines.items():
+        (tmp_path / run).mkdir()
+        (tmp_path / run / "t.csv").write_bytes(text.encode())
+    (tmp_path / "010126-6").mkdir()
+    (tmp_path / "010126-6" / "u.csv").write_text("n\n3\n")
+    schemas = {"t": spark.createDataFrame([], "n int, text string, x double").schema, "u": spark.createDataFrame([], "n long").schema}
+    tables = import_run_csvs(spark, str(tmp_path), schemas, str(tmp_path / "out"))
+    twice = ("010126-1", 1, 'a "b", c\nd', 2.5)
+    assert sorted(tables["t"].collect(), key=str) == sorted(
+        [twice, twice, ("010126-1", None, "  padded ", float("inf")), ("010126-2", None, "last", 1000.0)], key=str)
+    assert [tuple(r) for r in tables["u"].collect()] == [("010126-6", 3)]
+    report = {(r.run_id, r.kind): (r.rows, r.problem) for r in spark.read.parquet(str(tmp_path / "out" / "import_report")).collect()}
+    assert {key: value for key, value in report.items() if key[1] == "t"} == {
+        ("010126-1", "t"): (3, None), ("010126-2", "t"): (1, None), ("010126-3", "t"): (0, "empty"),
+        ("010126-4", "t"): (0, "no rows under a known header"), ("010126-6", "t"): (0, "missing")}
