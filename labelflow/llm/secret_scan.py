@@ -3,7 +3,7 @@
 Three patterns find assignments, access key ids and long hexadecimal runs.
 Beside them, every value that stands in a credential context ("passphrase
 is ...") is priced by the guesses an attacker needs: the cheapest way to cut
-it into common words, dates, repeated characters, keyboard walks and
+it into common or speakable words, dates, repeated characters, keyboard walks and
 brute-force spans, found by dynamic programming.  Placeholders such as
 ``changeme123`` are cheap; a value above the threshold is reported too.
 """
@@ -43,6 +43,13 @@ my new the and api key pass word summer winter spring autumn company database se
 # Rows of common keyboards; a walk runs along a row in either direction.
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 
+# A run of letters that can be spoken is taken from a dictionary of so many words, whatever the language.
+DICTIONARY_WORDS = 15_000
+SPOKEN = re.compile(r"(?i)(?:[^\W\d_aeiouyà-æè-öø-ýÿœ]{0,4}[aeiouyà-æè-öø-ýÿœ])+[^\W\d_aeiouyà-æè-öø-ýÿœ]{0,4}")
+LETTERS = re.compile(r"[^\W\d_]+")
+# Addresses are no secrets.
+ADDRESS = re.compile(r"(?i)https?://[^@]*$|[^@/]+@[^@/]+\.[a-z]+$")
+
 _WORD_COST = {word: math.log10(rank + 1) for rank, word in enumerate(COMMON_WORDS, 1)}
 _LONGEST_WORD = max(map(len, COMMON_WORDS))
 _LEET = str.maketrans("@4310$5!7", "aaeiossit")
@@ -61,6 +68,8 @@ def guess_cost(value: str) -> float:
     def reach(start: int, end: int, cost: float) -> None:
         best[end] = min(best[end], best[start] + cost)
 
+    spoken = {m.start(): m.end() for m in LETTERS.finditer(value)
+              if len(m[0]) > 3 and (m[0][1:].islower() or m[0].isupper()) and SPOKEN.fullmatch(m[0])}
     run = walk = 0  # where the current repeat and the current keyboard walk end
     for i in range(n):
         kind = 10 if value[i].isdigit() else 26 if value[i].isalpha() else 33
@@ -69,6 +78,8 @@ def guess_cost(value: str) -> float:
             cost = min(_WORD_COST.get(lower[i:end], math.inf), _WORD_COST.get(plain[i:end], math.inf) + 0.5)
             if cost < math.inf:
                 reach(i, end, cost + (0 if value[i:end].islower() else 0.5))
+        if i in spoken:
+            reach(i, spoken[i], math.log10(DICTIONARY_WORDS))
         if found := _DATE.match(value, i):
             reach(i, found.end(), math.log10(365 * 120))
         run, walk = max(run, i + 1), max(walk, i + 1)
@@ -109,7 +120,7 @@ def find_spans(text: str, min_log10_guesses: float = MIN_LOG10_GUESSES) -> list[
         value = VALUE.match(text, start)
         reached = value.end()
         end = start + len(value[0].rstrip(".!?)]}"))
-        if (start, end) not in known and guess_cost(text[start:end]) >= min_log10_guesses:
+        if (start, end) not in known and not ADDRESS.match(text, start, end) and guess_cost(text[start:end]) >= min_log10_guesses:
             found.append(Span(start, 3, end, start))
     return sorted(found)
 

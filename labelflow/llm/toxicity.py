@@ -31,12 +31,12 @@ dit disait cite citation mot dijo dice cita citado llamó palabra""".split())
 CONTEXT_WORDS = 8
 QUOTED, REPORTED = 0.3, 0.7
 BASE_SCORE = 0.02
-SHORTEST_TERM = 4
+SHORTEST_STEM = 4  # shorter terms match whole words only
 
 
-def edits_allowed(term: str, stem: bool) -> int:
+def edits_allowed(term: str) -> int:
     """Misspellings tolerated in a term: none in short ones, as too many other words are near them."""
-    return 0 if stem or len(term) < 5 else 1 if len(term) < 9 else 2
+    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
 @dataclass
@@ -50,9 +50,11 @@ class Lexicon:
 class LexiconAutomaton:
     """All strings within each term's edit limit, as an automaton whose states are built on demand.
 
-    A state is the set of (trie node, edits spent) reachable with the
-    characters read so far, so a word that leaves every term's neighbourhood
-    stops after a few characters.
+    A state is the set of (trie node, awaited character, edits spent)
+    reachable with the characters read so far, so a word that leaves every
+    term's neighbourhood stops after a few characters.  Two neighbours that
+    changed places are one edit: after the first of them the other one is
+    awaited.
     """
 
     def __init__(self, lexicon: Lexicon):
@@ -61,7 +63,7 @@ class LexiconAutomaton:
         self.allowed = [0]  # most edits that any term below the node tolerates
         self.ends: dict[int, tuple[str, bool, int, float]] = {}
         for term, (stem, weight) in lexicon.terms.items():
-            node, edits = 0, edits_allowed(term, stem)
+            node, edits = 0, edits_allowed(term)
             self.allowed[0] = max(self.allowed[0], edits)
             for character in term:
                 if character not in self.children[node]:
@@ -72,19 +74,20 @@ class LexiconAutomaton:
                 self.allowed[node] = max(self.allowed[node], edits)
             self.ends[node] = (term, stem, edits, weight)
         self.states = {}
-        self.start = self._state([(0, 0)])
+        self.start = self._state([(0, "", 0)])
 
-    def _state(self, reached: list[tuple[int, int]]):
-        """The shared state of a set of (node, edits): its transitions, stem weight and word weight."""
-        least: dict[int, int] = {}
+    def _state(self, reached: list[tuple[int, str, int]]):
+        """The shared state of a set of places: its transitions, stem weight and word weight."""
+        least: dict[tuple[int, str], int] = {}
         while reached:
-            node, edits = reached.pop()
-            if edits <= self.allowed[node] and edits < least.get(node, math.inf):
-                least[node] = edits
-                reached += [(child, edits + 1) for child in self.children[node].values()]  # a character left out
-        key = frozenset(least.items())
+            node, awaited, edits = reached.pop()
+            if edits <= self.allowed[node] and edits < least.get((node, awaited), math.inf):
+                least[node, awaited] = edits
+                if not awaited:  # a character left out
+                    reached += [(child, "", edits + 1) for child in self.children[node].values()]
+        key = frozenset((node, awaited, edits) for (node, awaited), edits in least.items())
         if key not in self.states:
-            ended = [(stem, weight * 0.9 ** edits) for node, edits in key if node in self.ends
+            ended = [(stem, weight * 0.9 ** edits) for node, awaited, edits in key if not awaited and node in self.ends
                      for _, stem, most, weight in [self.ends[node]] if edits <= most]
             self.states[key] = ({}, key, max((w for stem, w in ended if stem), default=0.0),
                                 max((w for _, w in ended), default=0.0))
@@ -92,10 +95,16 @@ class LexiconAutomaton:
 
     def _step(self, state, character: str):
         reached = []
-        for node, edits in state[1]:
+        for node, awaited, edits in state[1]:
+            if awaited:
+                if awaited == character:
+                    reached.append((node, "", edits))
+                continue
             for expected, child in self.children[node].items():
-                reached.append((child, edits + (expected != character)))
-            reached.append((node, edits + 1))  # a character put in
+                reached.append((child, "", edits + (expected != character)))
+                if expected != character and (later := self.children[child].get(character)):
+                    reached.append((later, expected, edits + 1))
+            reached.append((node, "", edits + 1))  # a character put in
         state[0][character] = following = self._state(reached)
         return following
 
@@ -104,9 +113,9 @@ class LexiconAutomaton:
         state, stem = self.start, 0.0
         for character in word:
             state = state[0].get(character) or self._step(state, character)
-            if not state[1]:
-                return stem
             stem = max(stem, state[2])
+            if not state[1]:
+                break
         found = max(stem, state[3])
         return 0.0 if found and word in self.harmless else found
 
@@ -175,20 +184,20 @@ def _word_contexts(batches):
                  pa.array(rows[2] == 1)], names=["word", "before", "toxic"])
 
 
-def fit_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_terms: int = 5000) -> Lexicon:
+def fit_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> Lexicon:
     """Learn the lexicon from texts labelled 1 (toxic) or 0.
 
     A word or word beginning counts once per different word before it, so a
     text copied many times counts once.  It becomes a term if its share of
-    toxic contexts can't be chance among so many candidates.  At most
-    ``max_terms`` candidates, the most frequent ones, reach the caller.
+    toxic contexts can't be chance among so many candidates.  These reach
+    the caller; their number is bounded by that of the labelled texts.
     Without a toxic or a clean text the lexicon is empty.
     """
     rows = labelled.where(column(label_col).isin(0, 1)).select(column(text_col), column(label_col).cast("int"))
     seen = rows.mapInArrow(_word_contexts, StructType([StructField("word", StringType()),
                                                        StructField("before", StringType()),
                                                        StructField("toxic", BooleanType())]))
-    words = materialize(seen.where(F.length("word") >= SHORTEST_TERM).distinct().groupBy("word").agg(
+    words = materialize(seen.where("word != ''").distinct().groupBy("word").agg(
         F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")))
     total = words.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("n")).first()
     if not total.bad or not total.good:
@@ -196,12 +205,12 @@ def fit_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "t
     share = total.bad / (total.bad + total.good)
     support = max(3, math.ceil(math.log(20 * 5 * total.n) / -math.log(share)))
     begins = words.select("word", "bad", "good", F.explode(F.sequence(
-        F.lit(SHORTEST_TERM), F.least(F.length("word"), F.lit(16)))).alias("size"))
+        F.least(F.length("word"), F.lit(SHORTEST_STEM)), F.least(F.length("word"), F.lit(16)))).alias("size"))
     found = (begins.groupBy(F.substring("word", F.lit(1), F.col("size")).alias("begin"))
              .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"),
                   F.sum(F.when(F.length("word") == F.col("size"), F.col("bad")).otherwise(0)).alias("alone"))
              .where((F.col("bad") >= support) & (F.col("good") <= 0.02 * F.col("bad")))
-             .orderBy(F.desc("bad"), "begin").limit(max_terms).collect())
+             .collect())
     lexicon = Lexicon(choose_terms({r.begin: (r.bad, r.good, r.alone) for r in found}))
 
     def near(batches):
@@ -221,10 +230,15 @@ def choose_terms(counts: dict[str, tuple[int, int, int]]) -> dict[str, tuple[boo
 
     A beginning grows while one longer beginning keeps nearly all its toxic
     contexts; it is a whole word if it mostly stands alone, else a stem.
+    Beginnings too short for a stem are whole words.
     """
     terms: dict[str, tuple[bool, float]] = {}
     for begin in sorted(counts, key=lambda b: (len(b), b)):
-        if any(begin[:i] in terms for i in range(SHORTEST_TERM, len(begin) + 1)):
+        if len(begin) < SHORTEST_STEM:
+            bad, good, _ = counts[begin]
+            terms[begin] = False, (bad + 0.5) / (bad + good + 1)
+            continue
+        if any(begin[:i] in terms for i in range(SHORTEST_STEM, len(begin) + 1)):
             continue
         grown = begin
         while longer := [b for b in (grown + c for c in {k[len(grown)] for k in counts if len(k) > len(grown)
