@@ -22,7 +22,8 @@ from labelflow.llm.components import connected_components
 from labelflow.session import materialize
 
 MIN_COSINE = 0.93
-WINDOW = 64
+WINDOW = 1024
+CROWDING = 64  # so many times more vectors than in an even spread may lie between two that are linked
 MISS_RATE = 1e-4
 BLOCK = 512
 
@@ -30,11 +31,11 @@ BLOCK = 512
 def passes_needed(n: int, min_cosine: float, window: int, miss_rate: float) -> int:
     """Passes after which a pair at the angle limit was neighbours at least once, but for ``miss_rate``.
 
-    Among ``n`` vectors a pair is within the window if it agrees in about
-    log2(n / window) signs.
+    Among ``n`` evenly spread vectors a pair is within the window if it
+    agrees in about log2(n / window) signs; where vectors crowd it takes more.
     """
     agree = 1 - math.acos(min_cosine) / math.pi
-    together = agree ** max(1.0, math.log2(max(n, 2) / window))
+    together = agree ** max(1.0, math.log2(max(n, 2) * CROWDING / window))
     return math.ceil(math.log(miss_rate) / math.log(1 - together))
 
 
@@ -82,24 +83,20 @@ def _neighbour_links(min_cosine: float, window: int):
 
 
 def _forest(unit: np.ndarray, min_cosine: float, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links within the window that join rows not yet joined by closer ones."""
+    """For each row that links within the window connect to an earlier one: the first row it is connected to, and itself."""
     root = np.arange(len(unit))
-    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for step in range(1, min(window, len(unit) - 1) + 1):
-        apart = np.flatnonzero(root[:-step] != root[step:])
-        linked = apart[np.einsum("ij,ij->i", unit[apart], unit[apart + step]) >= min_cosine]
-        left.append(linked)
-        right.append(linked + step)
-        for i in linked:
-            x, y = root[i], root[i + step]
-            while root[x] != x:
-                x = root[x]
-            while root[y] != y:
-                y = root[y]
-            root[max(x, y)] = min(x, y)
-        while len(linked) and (root[root] != root).any():
-            root = root[root]
-    return np.concatenate(left), np.concatenate(right)
+    for low in range(0, len(unit), BLOCK):
+        near = unit[low:low + BLOCK] @ unit[low:low + BLOCK + window].T >= min_cosine
+        a, b = np.nonzero(near)
+        ahead = (b > a) & (b - a <= window)
+        a, b = a[ahead] + low, b[ahead] + low
+        while len(apart := np.flatnonzero(root[a] != root[b])):
+            a, b = a[apart], b[apart]
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+    joined = np.flatnonzero(root != np.arange(len(unit)))
+    return root[joined], joined
 
 
 def _count_links(min_cosine: float):

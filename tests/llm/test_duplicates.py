@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from labelflow.llm import near_duplicates
@@ -143,3 +144,22 @@ def test_components_of_long_paths(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 100), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, 99: 99, 100: 99}
+
+
+def test_vectors_in_a_crowded_label(spark):
+    """Pairs at the limit are found although thousands of vectors that aren't linked lie close by."""
+    rng = np.random.default_rng(9)
+    n, size = 12_000, 64
+    centre = rng.standard_normal(size)
+    units = centre / np.linalg.norm(centre) * 2.38 + rng.standard_normal((n, size)) / np.sqrt(size)  # a typical cosine of 0.85
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    noise = rng.standard_normal((300, size))
+    noise -= (noise * units[:300]).sum(axis=1, keepdims=True) * units[:300]
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    rows = np.concatenate((units, 0.94 * units[:300] + np.sqrt(1 - 0.94 ** 2) * noise))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    links = [np.count_nonzero(rows[low:low + 1000] @ rows.T >= 0.93, axis=1) - 1 for low in range(0, len(rows), 1000)]
+    table = spark.createDataFrame([(i, row.tolist(), 1) for i, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()}
+    expected = np.concatenate(links)
+    assert expected.sum() >= 600 and sum(found[i] != e for i, e in enumerate(expected)) <= 2
