@@ -5,7 +5,8 @@ Packets of one capture file with the same protocol and unordered pair of
 starts a new flow, and the flow's first packet fixes the forward direction.
 Sequence work (gaps, flow numbers, carried first-packet data, direction of
 the previous payload packet) runs through ``ordered_scan``, so a huge
-conversation is split over time buckets rather than sent to one task.
+conversation, even within one busy minute, is split over blocks of about
+equally many packets rather than sent to one task.
 Per-flow statistics are then plain grouped aggregations on the flow key.
 
 Packet length in the size and byte features is the transport payload
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from labelflow.functions.decode import decode_headers
 from labelflow.operators.labels import binary_label
 from labelflow.operators.packets import class_of_file
-from labelflow.operators.sequences import ordered_scan
+from labelflow.operators.sequences import even_blocks, ordered_scan
 from labelflow.schemas import BIFLOW_FEATURES, LABEL_CODES
 from labelflow.session import materialize
 
@@ -61,11 +62,11 @@ def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US, bulk_gap_
     lo, hi = F.least(a, bb), F.greatest(a, bb)
     p = p.withColumns({"lo_ip": lo["ip"], "lo_port": lo["port"], "hi_ip": hi["ip"], "hi_port": hi["port"]})
     p = p.withColumn("from_lo", (F.col("ip_src") == F.col("lo_ip")) & (F.col("sport") == F.col("lo_port")))
-    p = materialize(p)
+    p = even_blocks(p, CONV)
     # Pass 1: previous packet of the conversation, last packet from each endpoint,
     # and the previous payload packet.
     pay = F.col("payload") > 0
-    p = ordered_scan(p, CONV, lags={"prev_ts": F.col("ts_us")}, carries={
+    p = ordered_scan(p, CONV, block_col="block", lags={"prev_ts": F.col("ts_us")}, carries={
         "prev_lo_ts": (F.when(F.col("from_lo"), F.col("ts_us")), False),
         "prev_hi_ts": (F.when(~F.col("from_lo"), F.col("ts_us")), False),
         "prev_pay": (F.when(pay, F.struct(F.col("ts_us").alias("ts"), F.col("from_lo").alias("from_lo"))), False),
@@ -78,7 +79,7 @@ def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US, bulk_gap_
     # one, since its gap exceeds the flow timeout).
     new_run = pay & (F.col("prev_pay").isNull() | (F.col("prev_pay.from_lo") != F.col("from_lo"))
                      | (F.col("ts_us") - F.col("prev_pay.ts") > bulk_gap_us))
-    p = ordered_scan(p.drop("has_prev"), CONV, sums={
+    p = ordered_scan(p.drop("has_prev"), CONV, block_col="block", sums={
         "flow_seq": F.col("new_flow").cast("long"),
         "seg_seq": (F.col("new_flow") | (gap > IDLE_US)).cast("long"),
         "run_seq": new_run.cast("long"),

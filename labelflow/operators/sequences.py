@@ -2,9 +2,11 @@
 
 A plain window partitioned by a key puts the whole key in one task, and a
 single conversation can hold a large share of all packets.  ``ordered_scan``
-partitions by (key, time bucket) instead: previous-row values, carried
-values and running sums are computed inside each bucket, and a small table
-with one row per (key, bucket) carries each bucket's tail into the next.
+partitions by (key, block) instead: previous-row values, carried values and
+running sums are computed inside each block, and a small table with one row
+per (key, block) carries each block's tail into the next.  A block is a time
+bucket, or a stretch of about equally many rows set by ``even_blocks`` for
+keys that can be busy within one bucket.
 """
 
 from __future__ import annotations
@@ -12,11 +14,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelflow.session import materialize
+
 DEFAULT_BUCKET_US = 60 * 1_000_000
 
 
+def even_blocks(df: DataFrame, part: list[str], order: list[str] = ("ts_us", "frame_no"), name: str = "block") -> DataFrame:
+    """``df`` with the number of its stretch of rows in ``(part, order)``, written once.
+
+    Spark cuts the sorted order into stretches of about equally many rows,
+    however these are spread over keys and time, so the rows of one busy
+    key and minute lie in many stretches.  Stretches are numbered in order.
+    """
+    return materialize(df.repartitionByRange(*part, *order).withColumn(name, F.spark_partition_id()))
+
+
 def ordered_scan(df: DataFrame, part: list[str], order: list[str] = ("ts_us", "frame_no"),
-                 time_col: str = "ts_us", bucket_us: int = DEFAULT_BUCKET_US,
+                 time_col: str = "ts_us", bucket_us: int = DEFAULT_BUCKET_US, block_col: str | None = None,
                  lags: dict[str, Column] | None = None,
                  carries: dict[str, tuple[Column, bool]] | None = None,
                  sums: dict[str, Column] | None = None) -> DataFrame:
@@ -27,12 +41,15 @@ def ordered_scan(df: DataFrame, part: list[str], order: list[str] = ("ts_us", "f
     * ``carries``: ``{name: (value, inclusive)}`` -> last non-null ``value``
       up to and including (or strictly before) the row.
     * ``sums``: ``{name: value}`` -> running total including the row.
+
+    ``block_col`` names the column that ``even_blocks`` added for the same
+    key and order; without it, rows are split by time.
     """
     lags, carries, sums = lags or {}, carries or {}, sums or {}
     order = list(order)
     okey = F.struct(*[F.col(c) for c in order])
     b = "_bkt"
-    d = df.withColumn(b, F.floor(F.col(time_col) / F.lit(bucket_us)).cast("long"))
+    d = df.withColumn(b, F.col(block_col) if block_col else F.floor(F.col(time_col) / F.lit(bucket_us)).cast("long"))
     d = d.withColumns({f"_lv_{k}": v for k, v in lags.items()})
     d = d.withColumns({f"_cv_{k}": v for k, (v, _) in carries.items()})
     d = d.withColumns({f"_sv_{k}": v for k, v in sums.items()})

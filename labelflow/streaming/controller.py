@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.operators.sequences import ordered_scan
+from labelflow.operators.sequences import even_blocks, ordered_scan
 from labelflow.streaming.changelog import latest_before, read_changelog, run_micro_batches, write_once
 
 LLDP = "0x88cc"
@@ -92,11 +92,13 @@ def port_bindings(log: DataFrame) -> DataFrame:
     """Per (run_id, switch_id, eth_src): latest in_port, first sighting and port moves.
 
     Moves compare consecutive sightings in (ts_us, in_port) order; the
-    ordered scan splits a busy MAC address over time buckets, so one host
-    flooding the network is not sent to a single task.
+    ordered scan splits a busy MAC address over blocks of about equally many
+    sightings, so one host flooding the network is not sent to a single task.
     """
     key = ["run_id", "switch_id", "eth_src"]
-    scanned = ordered_scan(log, key, order=["ts_us", "in_port"], lags={"prev_port": F.col("in_port")})
+    order = ["ts_us", "in_port"]
+    scanned = ordered_scan(even_blocks(log, key, order), key, order=order, block_col="block",
+                           lags={"prev_port": F.col("in_port")})
     return scanned.groupBy(*key).agg(
         F.max(F.struct("ts_us", "in_port"))["in_port"].alias("in_port"),
         F.min("ts_us").alias("first_seen_us"),
