@@ -4,8 +4,8 @@ A table leaks its label when a few features (or an identifier) predict it
 almost perfectly.  The audit fits a depth-limited MLlib decision tree on a
 repeatable stratified split and grades accuracy and importance
 concentration.  Everything is distributed: string ranks come from a global
-sort of each column's distinct values, the split ranks rows inside
-(class, hash bucket) groups, and the tree is MLlib's.
+sort of each column's distinct values, the split ranks only the rows around
+its cut, and the tree is MLlib's.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from labelflow.operators.joins import maybe_broadcast
 from labelflow.operators.ordering import with_row_numbers
 from labelflow.schemas import IDENTIFIER_COLUMNS
+from labelflow.session import materialize
 
 LABELS = ["Label_multi", "Label_binary"]
 NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.DecimalType)
@@ -46,7 +47,7 @@ TREE_DEPTH = 10
 TREE_MIN_LEAF = 2
 SEED = 42
 TEST_SHARE = 0.3
-SPLIT_BUCKETS = 1024
+SPLIT_BITS = (12, 24)  # leading bits of a row's hash that narrow down where a split cuts
 
 
 def leakage_screen(cardinality: DataFrame, lists=SCREEN_LISTS) -> DataFrame:
@@ -151,27 +152,34 @@ def feature_stats_by_class(df: DataFrame, target: str = "Label_binary",
 
 
 def stratified_split(df: DataFrame, target: str = "Label_binary", test_share: float = TEST_SHARE,
-                     seed: int = SEED, buckets: int = SPLIT_BUCKETS) -> DataFrame:
+                     seed: int = SEED) -> DataFrame:
     """Exact, repeatable stratified split of rows with a ``row_no``: adds ``split``.
 
     Each class's rows are ordered by a seeded hash of ``row_no`` (ties by
-    row_no); the first floor(test_share * n + 0.5) are 'test'.  Ranks are
-    computed inside (class, hash bucket) groups plus the counts of earlier
-    buckets, so no class is ever gathered into one task, and the result
-    does not depend on partitioning.
+    row_no); the first floor(test_share * n + 0.5) are 'test'.  Only the last
+    of them has to be found: counts of the hash's leading bits narrow it down
+    twice, and the few rows left are ranked.  All rows are then compared with
+    it, so they are neither sorted nor shuffled, and the result does not
+    depend on partitioning.
     """
-    h = F.xxhash64(F.lit(seed), F.col("row_no"))
-    rows = df.filter(F.col(target).isNotNull()).withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets))})
-    counts = rows.groupBy(target, "_b").agg(F.count("*").alias("_n"))
-    wc = Window.partitionBy(target).orderBy("_b")
-    counts = counts.select(target, "_b",
-                           F.coalesce(F.sum("_n").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-                           F.sum("_n").over(Window.partitionBy(target)).alias("_total"))
-    ranked = rows.join(maybe_broadcast(counts), [target, "_b"])
-    rank = F.col("_before") + F.row_number().over(Window.partitionBy(target, "_b").orderBy("_h", "row_no"))
-    k = F.floor(F.lit(test_share) * F.col("_total") + F.lit(0.5))
-    out = ranked.withColumn("split", F.when(rank <= k, "test").otherwise("train"))
-    return out.drop("_h", "_b", "_before", "_total")
+    place = F.struct(F.xxhash64(F.lit(seed), F.col("row_no")).alias("hash"), F.col("row_no").alias("row_no"))
+    rows = df.filter(F.col(target).isNotNull())
+    left = rows.select(F.col(target).alias("_class"), place.alias("_place"))
+    cut = left.groupBy("_class").agg(F.floor(F.lit(test_share) * F.count("*") + F.lit(0.5)).alias("_rank"))
+    for bits in SPLIT_BITS:
+        bucket = F.shiftright(F.col("_place.hash"), 64 - bits)
+        counts = left.groupBy("_class", bucket.alias("_bucket")).agg(F.count("*").alias("_n"))
+        before = F.sum("_n").over(Window.partitionBy("_class").orderBy("_bucket")) - F.col("_n")
+        cut = (counts.withColumn("_before", before).join(maybe_broadcast(cut), "_class")
+               .filter((F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_n")))
+               .select("_class", (F.col("_rank") - F.col("_before")).alias("_rank"), "_bucket"))
+        cut = materialize(cut)
+        left = left.join(maybe_broadcast(cut.drop("_rank")), "_class").filter(bucket == F.col("_bucket")).drop("_bucket")
+        cut = cut.drop("_bucket")
+    ranked = left.withColumn("_at", F.row_number().over(Window.partitionBy("_class").orderBy("_place")))
+    last = ranked.join(maybe_broadcast(cut), "_class").filter(F.col("_at") == F.col("_rank")).select("_class", F.col("_place").alias("_last"))
+    out = rows.join(maybe_broadcast(last), F.col(target) == F.col("_class"), "left")
+    return out.withColumn("split", F.when(place <= F.col("_last"), "test").otherwise("train")).drop("_class", "_last")
 
 
 def probe_tree(train: DataFrame, features: list[str], target: str, depth: int = TREE_DEPTH,

@@ -202,6 +202,17 @@ def _flow(key, pk):
     r["bwd_urg_flags"] = sum(1 for p in bwd if (p[2]["bits"] or 0) & 32)
     r["init_fwd_win_byts"] = (fwd[0][2]["tcp_window"] if proto == 6 and fwd else -1)
     r["init_bwd_win_byts"] = (bwd[0][2]["tcp_window"] if proto == 6 and bwd else -1)
+    size = {tag: [p[2]["payload_len"] or 0 for p in part] for tag, part in (("pkt", pk), ("fwd", fwd), ("bwd", bwd))}
+    for tag, values in size.items():
+        m = _stats(values)
+        name = "pkt_len" if tag == "pkt" else f"{tag}_pkt_len"
+        r.update({f"{name}_mean": m[0], f"{name}_max": m[1], f"{name}_min": m[2], f"{name}_std": m[3]})
+    r.update(pkt_len_var=r["pkt_len_std"] ** 2, pkt_size_avg=r["pkt_len_mean"],
+             fwd_seg_size_avg=r["fwd_pkt_len_mean"], bwd_seg_size_avg=r["bwd_pkt_len_mean"],
+             fwd_act_data_pkts=sum(v > 0 for v in size["fwd"]),
+             fwd_header_len=sum(p[2]["header_len"] or 0 for p in fwd),
+             bwd_header_len=sum(p[2]["header_len"] or 0 for p in bwd),
+             fwd_seg_size_min=min(p[2]["header_len"] or 0 for p in fwd))
     # active periods and idle gaps (> 5 s)
     periods, start = [], ts[0]
     for a, b in zip(ts, ts[1:]):

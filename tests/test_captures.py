@@ -56,8 +56,8 @@ def test_packet_dataset_labels_and_yield(spark, folder):
         assert r["status"] == ("success" if n_kept > 0 else "empty")
 
 
-FEATURE_JOBS = ["flow_volume_features", "flow_iat_features", "flow_flag_features", "flow_activity_features",
-                "flow_bulk_features", "flow_subflow_features"]
+FEATURE_JOBS = ["flow_volume_features", "flow_size_features", "flow_iat_features", "flow_flag_features",
+                "flow_activity_features", "flow_bulk_features", "flow_subflow_features"]
 FLOW_KEY = ["run_id", "source_file", "src_ip", "src_port", "dst_ip", "dst_port", "protocol", "timestamp"]
 OPEN = {"totlen_fwd_pkts", "totlen_bwd_pkts", "flow_byts_s", "subflow_fwd_byts", "subflow_bwd_byts"}
 
