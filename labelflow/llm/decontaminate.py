@@ -29,7 +29,8 @@ RANK = 96
 MAX_SPREAD = 2  # the longest item of a group has at most so many times the words of its shortest
 STOP_WEIGHT = 2.0  # words found in more than about one block in seven tell nothing
 REGISTERS = 256  # of each distinct count; its error is about 6 %
-SKETCH_TEXTS = 20_000  # texts that the SVD is fitted on; word weights and the search cover all
+FREQUENT = 0.003  # occurrences a block from which a word's counts are multiplied as a dense column
+DENSE_BLOCKS = 1024
 MIN_COSINE = 0.5
 MIN_IN_ORDER = 0.6
 MIN_TELLING = 0.6
@@ -41,7 +42,7 @@ class LatentSpace:
 
     ids: list[int]
     items: list[list[int]]  # the words of each item, as features
-    index: dict[str, int]  # the words of all groups
+    index: pa.Array  # the words of all groups
     features: np.ndarray  # the feature of each of them, -1 if the group lacks it
     stride: int
     weights: np.ndarray
@@ -109,10 +110,9 @@ def word_weights(items: list[list[int]], counts: np.ndarray, blocks: float) -> n
     return weights
 
 
-def _look_up(words: Words, index: dict[str, int]) -> np.ndarray:
+def _look_up(words: Words, index: pa.Array) -> np.ndarray:
     """The place of each word of the vocabulary in the index of all groups, -1 if it has none."""
-    vocabulary = words.vocabulary.to_pylist()
-    return np.fromiter((index.get(w, -1) for w in vocabulary), np.int64, len(vocabulary))
+    return pc.index_in(words.vocabulary, index).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def _passages(words: Words, places: np.ndarray, features: np.ndarray, stride: int):
@@ -134,7 +134,7 @@ class ItemGroup:
 
     ids: list[int]
     items: list[list[int]]
-    index: dict[str, int]
+    index: pa.Array
     features: np.ndarray
     stride: int
     start: np.ndarray
@@ -154,20 +154,42 @@ def group_items(ids: list[int], texts: list[str], rank: int = RANK) -> list[Item
         own = np.full(len(index) + 1, -1, np.int64)  # the last entry is for words that no group has
         own[[index[word] for word in features]] = range(len(features))
         start = np.random.default_rng(7).standard_normal((len(features), min(rank, len(features))), np.float32)
-        found.append(ItemGroup([i for i, _ in group], [[features[w] for w in words] for _, words in group], index, own,
+        found.append(ItemGroup([i for i, _ in group], [[features[w] for w in words] for _, words in group], pa.array(index), own,
                                -(-len(group[-1][1]) // 2), start))
     return found
 
 
-def _add_sketch(sketch: np.ndarray, start: np.ndarray, known: np.ndarray, block: np.ndarray) -> None:
-    for low in range(0, len(known), 1 << 16):
-        some, where = known[low:low + (1 << 16)], block[low:low + (1 << 16)]
-        edges = np.flatnonzero(np.diff(where, prepend=-1))
-        rows = np.add.reduceat(start[some], edges)
-        rows = np.repeat(rows, np.diff(edges, append=len(some)), axis=0)
-        order = np.argsort(some, kind="stable")
-        heads = np.flatnonzero(np.diff(some[order], prepend=-1))
-        sketch[some[order][heads]] += np.add.reduceat(rows[order], heads)
+def _stretches(known: np.ndarray, block: np.ndarray, n_blocks: int, n_features: int):
+    """Stretches of blocks: the first one, frequent words with a table of their counts, and the other words with their blocks."""
+    frequent = np.flatnonzero(np.bincount(known, minlength=n_features) > FREQUENT * n_blocks)
+    column = np.full(n_features, -1)
+    column[frequent] = range(len(frequent))
+    for low in range(0, n_blocks, DENSE_BLOCKS):
+        size = min(DENSE_BLOCKS, n_blocks - low)
+        first, last = np.searchsorted(block, (low, low + size))
+        words, where = known[first:last], block[first:last] - low
+        at = column[words]
+        dense = at >= 0
+        counts = np.bincount(where[dense] * len(frequent) + at[dense], minlength=size * len(frequent))
+        yield low, frequent, counts.reshape(size, len(frequent)).astype(np.float32), words[~dense], where[~dense]
+
+
+def _block_sums(vectors: np.ndarray, frequent: np.ndarray, counts: np.ndarray, words: np.ndarray, where: np.ndarray) -> np.ndarray:
+    """The sum of the vectors of each block's words."""
+    sums = counts @ vectors[frequent]
+    edges = np.flatnonzero(np.diff(where, prepend=-1))
+    sums[where[edges]] += np.add.reduceat(vectors[words], edges)
+    return sums
+
+
+def _add_sketch(sketch: np.ndarray, start: np.ndarray, known: np.ndarray, block: np.ndarray, n_blocks: int) -> None:
+    """Multiply the blocks' word counts with ``start`` and back."""
+    for _, frequent, counts, words, where in _stretches(known, block, n_blocks, len(start)):
+        rows = _block_sums(start, frequent, counts, words, where)
+        sketch[frequent] += counts.T @ rows
+        order = np.argsort(words, kind="stable")
+        heads = np.flatnonzero(np.diff(words[order], prepend=-1))
+        sketch[words[order][heads]] += np.add.reduceat(rows[where[order]], heads)
 
 
 class _Sums:
@@ -197,7 +219,6 @@ def _corpus_sums(groups: list[ItemGroup]):
         for batch in batches:
             for part in byte_slices(batch, 0):
                 words = split_words(pc.utf8_lower(texts_of(part.column(0))))
-                chosen = part.column(1).to_numpy(zero_copy_only=False)
                 around = _surroundings(words)
                 places = _look_up(words, groups[0].index)
                 everything = np.zeros((1, REGISTERS), np.uint8)
@@ -207,8 +228,7 @@ def _corpus_sums(groups: list[ItemGroup]):
                     _register(own.seen, known, around[kept])
                     np.maximum(own.seen[-1], everything[0], out=own.seen[-1])
                     own.sizes += len(around), len(owner)
-                    fitted = chosen[owner[block]]
-                    _add_sketch(own.sketch, group.start, known[fitted], block[fitted])
+                    _add_sketch(own.sketch, group.start, known, block, len(owner))
         yield from (own.packed(place) for place, own in enumerate(sums))
     return run
 
@@ -224,24 +244,20 @@ def _added(shapes: list[tuple[int, int]]):
 
 
 def fit_latent_spaces(docs: DataFrame, ids: list[int], texts: list[str], text_col: str = "text",
-                      rank: int = RANK, sketch_texts: int = SKETCH_TEXTS) -> list[LatentSpace]:
+                      rank: int = RANK) -> list[LatentSpace]:
     """The latent spaces of a block of items and the corpus, one for each group of items of like length.
 
-    Word weights come from all documents.  A word counts once for each of its
-    surroundings, so text that is repeated very often, such as a leaked item,
-    doesn't make its own words look common.  The SVD covers the items and the
-    passages of about ``sketch_texts`` texts, chosen by a hash of the text.
-    It is a one-pass randomised SVD: every task multiplies these
-    passages' word counts with a random matrix and back, and the small sums
-    meet in two steps.  Items weigh as much as all passages together, so
-    the space keeps what tells the items apart.
+    Word weights and the SVD cover the items and all documents.  A word counts
+    once for each of its surroundings, so text that is repeated very often, such
+    as a leaked item, doesn't make its own words look common.  It is a one-pass
+    randomised SVD: every task multiplies its passages' word counts with a
+    random matrix and back, and the small sums meet in two steps.  Items weigh
+    as much as all passages together, so the space keeps what tells the items
+    apart.
     """
     groups = group_items(ids, texts, rank)
     shapes = [group.start.shape for group in groups]
-    places = 1 << 30
-    chosen = F.coalesce(F.pmod(F.xxhash64(column(text_col)), F.lit(places)), F.lit(0)) < int(
-        places * min(1.0, sketch_texts / max(docs.count(), 1)))
-    parts = docs.select(column(text_col), chosen).mapInArrow(_corpus_sums(groups), _Sums.SCHEMA)
+    parts = docs.select(column(text_col)).mapInArrow(_corpus_sums(groups), _Sums.SCHEMA)
     sums = [_Sums(shape) for shape in shapes]
     for row in parts.repartition(8).mapInArrow(_added(shapes), _Sums.SCHEMA).toLocalIterator():
         sums[row["place"]].add(row)
@@ -265,11 +281,9 @@ def _near_passages(space: LatentSpace, known: np.ndarray, block: np.ndarray, own
     """Pairs (passage, item) that are near in the latent space; passage i is the blocks i to i + 2 of its text."""
     n = len(owner)
     sums = np.zeros((n + 2, space.latent.shape[1]), np.float32)
-    edges = np.flatnonzero(np.diff(block, prepend=-1))
-    for low in range(0, len(edges), 4096):
-        some = edges[low:low + 4096]
-        stop = edges[low + 4096] if low + 4096 < len(edges) else len(known)
-        sums[block[some]] = np.add.reduceat(space.directions[known[some[0]:stop]], some - some[0])
+    for low, *stretch in _stretches(known, block, n, len(space.directions)):
+        part = _block_sums(space.directions, *stretch)
+        sums[low:low + len(part)] = part
     for low in range(0, n, 1 << 14):
         at = np.arange(low, min(n, low + (1 << 14)))
         latent = sums[at]
