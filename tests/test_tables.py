@@ -276,6 +276,15 @@ def test_combine_skips_existing_output(spark):
         assert fh.readline().strip() == ",".join(first.columns)
 
 
+def test_feature_csv_lines_are_read_no_wider_than_the_files(spark, tmp_path):
+    from labelflow.sources import feature_csv
+    (tmp_path / "010126-1").mkdir()
+    (tmp_path / "010126-1" / "t.csv").write_text('a,b,c\n1,"x,y,""z"", 2",3\n4\n')
+    schema = spark.createDataFrame([], "a int, b string, c int").schema
+    cells = feature_csv._cells(spark, str(tmp_path / "*" / "t.csv"), schema).select("cells", "is_header").collect()
+    assert sorted(cells, key=str) == sorted([(["a", "b", "c"], True), (["1", 'x,y,"z", 2', "3"], False), (["4", None, None], False)], key=str)
+
+
 def test_feature_csv_import_with_differing_headers(spark, tmp_path):
     from labelflow.sources.feature_csv import file_headers, read_feature_csv
     df = load_table(spark, data_dir("odd"), "flow_stat_rows")
