@@ -276,6 +276,16 @@ def test_combine_skips_existing_output(spark):
         assert fh.readline().strip() == ",".join(first.columns)
 
 
+def test_leakage_validation_encodes_a_table_once_for_all_targets(spark, tmp_path, monkeypatch):
+    rows = [("010126-1", i % 7, "tcp" if i % 2 else "udp", "attack" if i % 2 else "normal", i % 2) for i in range(60)]
+    spark.createDataFrame(rows, "run_id string, size int, protocol string, Label_multi string, Label_binary int").write.parquet(str(tmp_path / "t"))
+    encode, calls = leakage.encode_for_probe, []
+    monkeypatch.setattr(leakage, "encode_for_probe", lambda df: calls.append(1) or encode(df))
+    monkeypatch.setattr(jobs, "_imported", lambda spark, base_dir: {"t": spark.read.parquet(f"{base_dir}/t")})
+    found = {(r.target, r.accuracy, r.top_feature) for r in jobs.leakage_validation(spark, str(tmp_path)).collect()}
+    assert found == {("Label_binary", 1.0, "protocol"), ("Label_multi", 1.0, "protocol")} and len(calls) == 1
+
+
 def test_feature_csv_lines_are_read_no_wider_than_the_files(spark, tmp_path):
     from labelflow.sources import feature_csv
     (tmp_path / "010126-1").mkdir()
