@@ -17,7 +17,7 @@ import os
 import random
 import zlib
 from functools import lru_cache
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ GENERATIONS = 40  # of each epoch
 MEMO_BYTES = 96 << 20
 ENTRY_BYTES = 180  # what Python keeps for a remembered word besides its ids
 SIGNS = ".,!?;:"
+MARK = "|"  # stands between words that are encoded as one text
+MARKED_WORDS = 1 << 14
 
 
 class Packing:
@@ -261,24 +263,32 @@ def _piecer(definition: str, capacity: int, end_id: int):
     tokenizer.no_truncation()
     tokenizer.no_padding()
     end = np.array([end_id], "<u4").tobytes()
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
     memo: dict[str, bytes] = {}
     size = 0
     checked = False
 
+    def encode(texts: list[str]):
+        return tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
     def remember(words: set[str]) -> None:
         nonlocal size
         if size >= MEMO_BYTES:
             memo.clear()
             size = 0
         new = [word for word in words if word not in memo]
-        for low in range(0, len(new), 1 << 16):
-            part = new[low:low + (1 << 16)]
-            ids = [found.ids for found in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-            at = 0
-            for word, own in zip(part, ids, strict=True):
-                memo[word] = packed[at:(at := at + 4 * len(own))]
-            size += ENTRY_BYTES * len(part) + len(packed)
+        plain = [word for word in new if MARK not in word] if len(mark) == 1 else []
+        for part in batched(plain, MARKED_WORDS):
+            # One long text costs much less than a text for each word.
+            ids = np.array(encode([f" {MARK} ".join(part)])[0].ids, "<u4")
+            marks = np.flatnonzero(ids == mark[0])
+            if len(marks) == len(part) - 1:
+                packed = ids.tobytes()
+                starts, stops = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(packed)]
+                memo.update(zip(part, map(packed.__getitem__, map(slice, starts, stops)), strict=True))
+        for part in batched([word for word in new if word not in memo], MARKED_WORDS):
+            memo.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(part, encode([*part]), strict=True))
+        size += sum(ENTRY_BYTES + len(memo[word]) for word in new)
 
     def cut(texts: pa.Array) -> list[pa.Array]:
         nonlocal checked

@@ -3,11 +3,14 @@
 import random
 import zlib
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import tokenizers
 
-from labelflow.llm.packing import Packing, best_fit, crossover, evolve, lower_bound, pack_pieces, pack_texts
+from labelflow.llm.packing import Packing, _piecer, best_fit, crossover, evolve, lower_bound, pack_pieces, pack_texts
 from labelflow.llm.queries import tokenizer_file
 
 CAPACITY = 16
@@ -49,6 +52,29 @@ def test_pieces_hold_the_librarys_tokens(spark):
     assert check_places(rows, CAPACITY) == -(-sum(r["length"] for r in rows) // CAPACITY)
 
 
+def test_many_words_are_encoded_as_one_text(monkeypatch):
+    """The library gets far fewer texts than there are words, and the ids stay those of the whole text."""
+    words = [f"{'abcdefgh'[i % 8]}{'klmnoprst'[i % 9]}{'uvwxyz'[i % 6]}É{i}" for i in range(500)]
+    text = " ".join([*words, "a|b", "|", "||.", "｜", "İx", "<|endoftext|>", "e\u0301", "\u0301e", "don't"])
+    ids, sent = encoded(text), []
+    with open(PATH, encoding="utf-8") as file:
+        definition = file.read()
+    library = tokenizers.Tokenizer.from_str(definition)
+
+    class Watched:
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", SimpleNamespace(from_str=lambda _: Watched()))
+    counts, checksums = _piecer.__wrapped__(definition, len(ids), 0)(pa.array([text]))
+    assert counts.to_pylist() == [len(ids)] and checksums.to_pylist() == [[zlib.crc32(np.array(ids, "<u4").tobytes())]]
+    assert len(sent) < len(words) / 10
+
+
 def test_empty_table(spark):
     assert pack_texts(spark.createDataFrame([], "doc_id long, text string"), PATH, CAPACITY).count() == 0
 
