@@ -12,6 +12,7 @@ it is wider for short texts, whose perplexity is less certain.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,7 @@ SURE_WORDS = 200  # chance in the choice of words matters as much as differences
 LENGTHS = 8
 SHAPES = 3 * 3 * 2 * 2 * LENGTHS
 SPREAD = 4096
+TURNS = 8  # word pairs take more disk than their texts, so they are looked up for a share of the documents at a time
 
 
 def shapes_of(words: pa.Array) -> np.ndarray:
@@ -160,7 +162,9 @@ def score_fluency(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     known = trusted.select(column(id_col).alias("id")).distinct()
     held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
     # Trusted ids grow with the corpus, so they are dealt out with the texts at every size, never broadcast.
-    model, rare = fit_language_model(texts.join(known.where(~held_out).hint("shuffle_hash"), "id", "left_semi"), "text", min_share)
+    # They are written once, so the shuffle of all texts is gone before word pairs are counted.
+    chosen = materialize(texts.join(known.where(~held_out).hint("shuffle_hash"), "id", "left_semi").select("text"))
+    model, rare = fit_language_model(chosen, "text", min_share)
     size, names = len(model.word), ["id", "pair", "part", "words"]
 
     def score(batches):
@@ -183,11 +187,16 @@ def score_fluency(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
                                                   pa.array((1 / lengths[text]).astype(np.float32)), pa.nulls(len(text), pa.int64())], names=names)
 
     kind = texts.schema["id"].dataType.simpleString()
-    parts = texts.select("id", "text").mapInArrow(score, f"id {kind}, pair long, part float, words long")
     local = docs.sparkSession.range(1, SPREAD + 1).select((-F.col("id")).alias("pair"), F.lit(1.0).alias("gain"))
-    means = parts.join(rare.unionByName(local), "pair").groupBy(F.col("id").alias("of")).agg(
-        F.exp(-F.sum(F.col("part") * F.col("gain")) / F.count_if(F.col("pair") < 0)).alias("perplexity"),
-        F.sqrt(1 + SURE_WORDS / F.nullif(F.max("words"), F.lit(0))).alias("spread"))
+
+    def look_up(share):
+        parts = share.select("id", "text").mapInArrow(score, f"id {kind}, pair long, part float, words long")
+        return parts.join(rare.unionByName(local), "pair").groupBy(F.col("id").alias("of")).agg(
+            F.exp(-F.sum(F.col("part") * F.col("gain")) / F.count_if(F.col("pair") < 0)).alias("perplexity"),
+            F.sqrt(1 + SURE_WORDS / F.nullif(F.max("words"), F.lit(0))).alias("spread"))
+
+    turn = F.pmod(F.xxhash64("id"), F.lit(TURNS))
+    means = reduce(DataFrame.unionByName, [materialize(look_up(texts.where(turn == n))) for n in range(TURNS)])
     scored = materialize(texts.select("id", "lang").join(means, F.col("id").eqNullSafe(F.col("of")), "left").drop("of"))
     own = scored.join(known.where(held_out), "id", "left_semi").where("perplexity is not null")
     typical = own.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx(F.ln("perplexity"), 0.5, 100_000).alias("typical"))
