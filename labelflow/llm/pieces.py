@@ -3,7 +3,8 @@
 The scores of a BPE model rank its merges: the best ranked pair of neighbours
 is joined until no pair is a piece.  No merge crosses two characters that
 stand side by side in no piece, so each stretch between such places is merged
-on its own.
+on its own.  The stretches of many texts are merged together, one merge of each
+at a time, as rows of a table.
 
 For a unigram model a streaming Viterbi search maximises the sum of the piece
 scores.  It keeps only the boundaries a future piece can still start from (the
@@ -21,23 +22,22 @@ from array import array
 from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField
 
-from labelflow.llm.batches import column, with_text_results
+from labelflow.llm.batches import byte_slices, column, with_text_results
 
 SPACE = "▁"
-# A space opens a new chunk: no piece holds a space after another character.
-CHUNKS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-MEMO_BYTES = 32 << 20
-ENTRY_BYTES = 200  # what Python keeps for a remembered chunk besides its ids
+CODE_POINTS = 0x110000
+SLICE_BYTES = 2 << 20  # texts encoded together
+CHUNK_BYTES = 1 << 18  # different chunks merged together
 SHORT = 64  # characters merged without a heap
 
 
@@ -67,10 +67,10 @@ class PieceModel:
         kind = definition.trainer_spec.model_type
         if kind == TrainerSpec.BPE:
             self._prepare_merges(definition)
-            self.stream = self._merge
+            self.encode_chunks = self._merge
         elif kind == TrainerSpec.UNIGRAM:
             self._prepare_search()
-            self.stream = self._search
+            self.encode_chunks = self._search
         else:
             raise ValueError(f"only BPE and unigram models are supported, not {TrainerSpec.ModelType.Name(kind)}")
 
@@ -78,78 +78,151 @@ class PieceModel:
         kinds = definition.SentencePiece
         if any(piece.type == kinds.UNUSED for piece in definition.pieces):
             raise ValueError("BPE models with unused pieces are not supported")
+        # Symbols are numbers: a piece's place among all or, for a character without a piece, its code point after them.
+        self.none = len(self.pieces)
+        self.edge = self.none + CODE_POINTS
+        self.numbers = {piece: number for number, piece in enumerate(self.pieces)}
+        self.piece_ids = np.array([i for i, _ in self.pieces.values()], np.int32)
         order = {score: rank for rank, score in enumerate(sorted({s for _, s in self.pieces.values()}, reverse=True))}
-        self.ranks = {piece: order[score] for piece, (_, score) in self.pieces.items()}
-        self.joined = {piece[i:i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
+        self.ranks = np.array([*(order[score] for _, score in self.pieces.values()), self.none], np.int32)
+        self.characters = np.arange(self.none, self.edge, dtype=np.int32)
+        for piece, number in self.numbers.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = number
+        symbols = {c: int(self.characters[ord(c)]) for c in set("".join(self.pieces))} | self.numbers
+        self.joined = {self._pair(symbols[piece[:i]], symbols[piece[i:]]): number
+                       for piece, number in self.numbers.items() for i in range(1, len(piece))
+                       if piece[:i] in symbols and piece[i:] in symbols}
+        self.pairs = pd.Index(self.joined, dtype="int64")
+        self.made = np.array([*self.joined.values(), self.none], np.int32)  # the last one is for pairs not found
+        self.neighbours = {piece[i:i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
+        self.neighbour_pairs = pd.Index([self._pair(symbols[left], symbols[right]) for left, right in self.neighbours],
+                                        dtype="int64")
         # Pieces that the model's user defined are found first, the longest one at each place, and never merged.
         fixed = sorted((p.piece for p in definition.pieces if p.type == kinds.USER_DEFINED), key=len, reverse=True)
-        self.fixed = re.compile(f"({'|'.join(map(re.escape, fixed))})") if fixed else None
-
-    def _merge(self, text: str) -> Iterator[list[int]]:
-        """Ids left by the merges, in order, stretch by stretch."""
-        for i, part in enumerate(self.fixed.split(text) if self.fixed else [text]):
-            if i % 2:
-                yield [self.pieces[part][0]]
-                continue
-            if len(part) <= SHORT:
-                yield self._merged_short(part)
-                continue
-            start = 0
-            for end in range(1, len(part) + 1):
-                if part[end - 1:end + 1] not in self.joined:
-                    merged = self._merged_short if end - start <= SHORT else self._merged_long
-                    yield merged(part[start:end])
-                    start = end
-
-    def _merged_short(self, text: str) -> list[int]:
-        """Looks through all pairs for each merge, which is fastest for a few characters."""
-        symbols, rank_of, none = list(text), self.ranks.get, len(self.ranks)
-        ranks = [rank_of(left + right, none) for left, right in pairwise(text)]
-        while ranks and (best := min(ranks)) < none:
-            i = ranks.index(best)
-            symbols[i] += symbols.pop(i + 1)
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank_of(symbols[i - 1] + symbols[i], none)
-            if i < len(ranks):
-                ranks[i] = rank_of(symbols[i] + symbols[i + 1], none)
-        return self._ids(symbols)
-
-    def _merged_long(self, text: str) -> list[int]:
-        """Keeps the pairs in a heap, so the time hardly grows faster than the text."""
-        n, rank_of = len(text), self.ranks.get
+        self.fixed = re.compile("|".join(map(re.escape, fixed))) if fixed else None
+
+    def _pair(self, left, right):
+        """One number for two neighbouring symbols, or for each two of two arrays."""
+        return left * (self.edge + 1) + right
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The pieces that neighbours make, ``none`` where they make none."""
+        found = self.pairs.get_indexer(self._pair(left.astype(np.int64), right).ravel())
+        return self.made[found].reshape(left.shape)
+
+    def _merge(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids left by the merges, chunk by chunk, and how many each chunk has."""
+        texts = chunks.to_pylist()
+        if len(texts) != 1:
+            return self._merge_texts(texts)
+        found = [self._merge_texts([part])[0] for part in self._parts(texts[0])]
+        return np.concatenate(found), np.array([sum(map(len, found))])
+
+    def _parts(self, text: str) -> Iterator[str]:
+        """A text that may be very long, cut about every ``CHUNK_BYTES`` characters where no merge crosses."""
+        start = 0
+        while True:
+            end = start + CHUNK_BYTES
+            while text[end - 1:end + 1] in self.neighbours:
+                end += 1
+            yield text[start:end]
+            start = end
+            if start >= len(text):
+                return
+
+    def _merge_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        owners = np.repeat(np.arange(len(texts)), sizes)
+        symbols = self.characters[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
+        opens = np.diff(owners, prepend=-1) > 0  # where a stretch begins
+        inside = np.flatnonzero(~opens & (sizes > SHORT)[owners])
+        opens[inside] = self.neighbour_pairs.get_indexer(
+            self._pair(symbols[inside - 1].astype(np.int64), symbols[inside])) < 0
+        if self.fixed:
+            kept = np.ones(len(symbols), bool)
+            for start, text in zip(np.cumsum(sizes) - sizes, texts, strict=True):
+                for match in self.fixed.finditer(text):
+                    first, end = start + match.start(), start + match.end()
+                    symbols[first] = self.numbers[match[0]]
+                    kept[first + 1:end] = False
+                    opens[first] = True
+                    opens[end:end + 1] = True
+            symbols, owners, opens = symbols[kept], owners[kept], opens[kept]
+        kept = self._merge_stretches(symbols, np.flatnonzero(opens))
+        symbols, owners = symbols[kept], owners[kept]
+        # A character without a piece becomes its UTF-8 bytes.
+        points = symbols - self.none
+        plain = points >= 0
+        widths = 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)
+        ids = np.repeat(self.piece_ids[np.where(plain, 0, symbols)], widths)
+        data = points[plain].astype(np.uint32).tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(plain, widths)] = np.array(self.byte_ids, np.int32)[np.frombuffer(data, np.uint8)]
+        return ids, np.bincount(owners, widths, len(texts)).astype(np.int64)
+
+    def _merge_stretches(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Merges each stretch in its own place and returns where a symbol is left.
+
+        Stretches of one length are the rows of a table.  A merge shortens a
+        row by one symbol, so the rows still at work join those of the next
+        length.
+        """
+        left = np.zeros(len(symbols), bool)
+        sizes = np.diff(starts, append=len(symbols))
+        for start, size in zip(starts[sizes > SHORT], sizes[sizes > SHORT], strict=True):
+            symbols[start:start + size], left[start:start + size] = self._merge_long(symbols[start:start + size])
+        at = np.empty(0, np.int64)
+        rows, made = np.empty((0, SHORT + 2), np.int32), np.empty((0, SHORT + 1), np.int32)
+        for size in range(SHORT, 0, -1):
+            more = starts[sizes == size]
+            fresh = np.full((len(more), size + 2), self.edge, np.int32)
+            fresh[:, 1:-1] = symbols[more[:, None] + np.arange(size)]
+            at, rows = np.concatenate((at, more)), np.concatenate((rows, fresh))
+            made = np.concatenate((made, self._join(fresh[:, :-1], fresh[:, 1:])))
+            best = self.ranks[made].argmin(axis=1)  # the first one of equal rank
+            piece = made[np.arange(len(at)), best]
+            done = piece == self.none
+            places = at[done, None] + np.arange(size)
+            symbols[places] = rows[done, 1:-1]
+            left[places] = True
+            at, rows, made, best, piece = (values[~done] for values in (at, rows, made, best, piece))
+            each, columns = np.arange(len(at)), np.arange(size + 2)
+            rows[each, best] = piece
+            rows = rows[columns != best[:, None] + 1].reshape(-1, size + 1)
+            made = made[columns[:-1] != best[:, None]].reshape(-1, size)
+            made[each, best - 1] = self._join(rows[each, best - 1], piece)
+            made[each, best] = self._join(piece, rows[each, best + 1])
+        return left
+
+    def _merge_long(self, stretch: np.ndarray) -> tuple[list[int], np.ndarray]:
+        """Keeps the pairs in a heap, so the time hardly grows faster than the stretch."""
+        symbols, ranks, n = stretch.tolist(), self.ranks.tolist(), len(stretch)
         after, before = array("q", range(1, n + 1)), array("q", range(-1, n - 1))  # the neighbours of each symbol
+
+        def joined(i: int) -> int:
+            return self.joined.get(self._pair(symbols[i], symbols[after[i]]), self.none)
+
         # Pairs by rank, then place, each as one number.
-        pairs = [rank * n + i for i in range(n - 1) if (rank := rank_of(text[i:i + 2])) is not None]
+        pairs = [ranks[piece] * n + i for i in range(n - 1) if (piece := joined(i)) != self.none]
         heapify(pairs)
         while pairs:
-            rank, left = divmod(heappop(pairs), n)
-            middle = after[left]
+            rank, i = divmod(heappop(pairs), n)
+            middle = after[i]
             if not 0 < middle < n:
                 continue
-            end = after[middle]
-            if rank_of(text[left:end]) != rank:  # one of the two has been merged since
+            piece = joined(i)
+            if ranks[piece] != rank:  # one of the two has been merged since
                 continue
-            after[left], after[middle] = end, 0
+            end = after[middle]
+            symbols[i] = piece
+            after[i], after[middle] = end, 0
             if end < n:
-                before[end] = left
-                if (rank := rank_of(text[left:after[end]])) is not None:
-                    heappush(pairs, rank * n + left)
-            if left and (rank := rank_of(text[before[left]:end])) is not None:
-                heappush(pairs, rank * n + before[left])
-        starts = [0]
-        while (end := after[starts[-1]]) < n:
-            starts.append(end)
-        return self._ids(text[start:after[start]] for start in starts)
-
-    def _ids(self, symbols: Iterable[str]) -> list[int]:
-        found = []
-        for symbol in symbols:
-            if piece := self.pieces.get(symbol):
-                found.append(piece[0])
-            else:
-                found.extend(self.byte_ids[b] for b in symbol.encode())
-        return found
+                before[end] = i
+                if (piece := joined(i)) != self.none:
+                    heappush(pairs, ranks[piece] * n + i)
+            if i and (piece := joined(before[i])) != self.none:
+                heappush(pairs, ranks[piece] * n + before[i])
+        return symbols, np.array(after) > 0
 
     def _prepare_search(self) -> None:
         self.longest = max(map(len, self.pieces))
@@ -159,7 +232,16 @@ class PieceModel:
         self.finder.make_automaton()
         self.unknown = min(score for _, score in self.pieces.values()) - 10
 
-    def _search(self, text: str) -> Iterator[list[int]]:
+    def _search(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the best segmentations, chunk by chunk, and how many each chunk has."""
+        found, ends = array("i"), [0]
+        for chunk in chunks.to_pylist():
+            for ids in self.stream(chunk):
+                found.extend(ids)
+            ends.append(len(found))
+        return np.array(found, np.int32), np.diff(ends)
+
+    def stream(self, text: str) -> Iterator[list[int]]:
         """Ids of the best segmentation, in order, as soon as they are certain."""
         unknown, limit = self.unknown, 2 * self.longest
         done = end = 0  # the last committed boundary and the last one reached
@@ -212,7 +294,7 @@ class PieceModel:
 
     def encode(self, text: str) -> list[int]:
         """Ids of one text; a space is put before it, as the model expects."""
-        return [i for ids in self.stream(marked(text)) for i in ids]
+        return self.encode_chunks(pa.array([marked(text)]))[0].tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids made by ``encode``."""
@@ -224,55 +306,53 @@ def marked(text: str) -> str:
     return SPACE + text.replace(" ", SPACE) if text else ""
 
 
-class _Memo(dict):
-    """Ids of a chunk as packed 32-bit integers, searched and decoded once while there is room.
+def split_chunks(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+    """Texts with a space before each, cut where a space follows another character, and where each text's chunks end.
 
-    ``lossy`` collects chunks that their ids don't give back.  The memo is
-    emptied when it holds about ``limit`` bytes.
+    No piece holds a space after another character, unless ``at_spaces`` is
+    false: then each text is one chunk.
     """
-
-    def __init__(self, model: PieceModel, limit: int = MEMO_BYTES):
-        super().__init__()
-        self.model = model
-        self.limit = limit
-        self.size = 0
-        self.lossy: set[str] = set()
-
-    def __missing__(self, chunk: str) -> bytes:
-        found = array("i", (i for ids in self.model.stream(chunk) for i in ids))
-        packed = found.tobytes()
-        if b"".join(map(self.model.surface.__getitem__, found)) != chunk.replace(SPACE, " ").encode():
-            self.lossy.add(chunk)
-        if len(chunk) <= 64:
-            if self.size >= self.limit:
-                self.clear()
-                self.size = 0
-            self[chunk] = packed
-            self.size += ENTRY_BYTES + len(packed)
-        return packed
+    spaced = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
+    ends = np.concatenate(([0], np.cumsum(pc.binary_length(spaced).to_numpy(zero_copy_only=False), dtype=np.int64)))
+    data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8)[:ends[-1]]
+    blank = data == ord(" ")
+    opens = np.zeros(len(data) + 1, bool)
+    if at_spaces:
+        opens[1:-1] = blank[1:] & ~blank[:-1]
+    opens[ends] = True
+    starts = np.flatnonzero(opens).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return chunks, np.searchsorted(starts, ends)
 
 
-_model = lru_cache(maxsize=1)(PieceModel)  # read once by each Python process
+@lru_cache(maxsize=1)
+def _model(definition: bytes) -> PieceModel:
+    """The model, read once by each Python process."""
+    return PieceModel(definition)
 
 
 def _encoder(definition: bytes):
-    """The function that encodes an array of texts; what it remembers goes with the task."""
+    """The function that encodes an array of texts, each different chunk once."""
     model = _model(definition)
-    memo = _Memo(model)
-    chunks = CHUNKS.findall if model.splits_at_spaces else (lambda text: [text] if text else [])
+    surface = pa.array(model.surface, pa.binary())
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids, sizes, same = [], [], []
-        for text in texts.to_pylist():
-            parts = chunks(marked(text))
-            packed = b"".join(map(memo.__getitem__, parts))
-            ids.append(packed)
-            sizes.append(len(packed) // 4)
-            # A text is given back if its chunks are; the model's own space sign reads back as a space.
-            same.append(SPACE not in text and memo.lossy.isdisjoint(parts))
-        offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-        return [pa.ListArray.from_arrays(pa.array(offsets), values), pa.array(sizes, pa.int64()), pa.array(same)]
+        chunks, ends = split_chunks(pc.replace_substring(texts, SPACE, " "), model.splits_at_spaces)
+        chunks = chunks.dictionary_encode()
+        different = pa.record_batch([chunks.dictionary], ["chunk"])
+        found, same = [], []
+        for part in byte_slices(different, 0, CHUNK_BYTES):
+            ids, sizes = model.encode_chunks(pc.replace_substring(part["chunk"], " ", SPACE))
+            found.append(pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), ids))
+            back = pc.binary_join(pa.ListArray.from_arrays(found[-1].offsets, surface.take(pa.array(ids))), b"")
+            same.append(pc.equal(back, part["chunk"].cast(pa.binary())))
+        ids = pa.chunked_array(found, pa.list_(pa.int32())).combine_chunks().take(chunks.indices)
+        offsets = ids.offsets.to_numpy()[ends]
+        # A text is given back if its chunks are; the model's own space sign reads back as a space.
+        lost = ~pa.chunked_array(same, pa.bool_()).to_numpy()[chunks.indices.to_numpy()]
+        lost = np.diff(np.concatenate(([0], np.cumsum(lost)))[ends]) > 0
+        return [pa.ListArray.from_arrays(offsets, ids.values), pa.array(np.diff(offsets), pa.int64()),
+                pc.invert(pc.or_(pa.array(lost), pc.match_substring(texts, SPACE)))]
 
     return encode
 
@@ -289,7 +369,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text",
         definition = file.read()
     fields = [StructField("piece_ids", ArrayType(IntegerType())), StructField("n_pieces", LongType()),
               StructField("round_trip", BooleanType())]
-    return with_text_results(docs, text_col, fields, lambda: _encoder(definition), keep, limit=2 << 20)
+    return with_text_results(docs, text_col, fields, lambda: _encoder(definition), keep, SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, ids_col: str = "piece_ids") -> DataFrame:
@@ -299,7 +379,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids_col: str = "piece_ids
 
     @F.pandas_udf(StringType())
     def decoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = PieceModel(definition)
+        model = _model(definition)
         for ids in parts:
             yield ids.map(model.decode, na_action="ignore")
 
