@@ -17,10 +17,12 @@ import os
 import random
 import zlib
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, pairwise
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
@@ -33,11 +35,10 @@ ISLANDS = 3
 EPOCHS = 3
 POPULATION = 8
 GENERATIONS = 40  # of each epoch
-MEMO_BYTES = 96 << 20
-ENTRY_BYTES = 180  # what Python keeps for a remembered word besides its ids
+MEMO_BYTES = 48 << 20
 SIGNS = ".,!?;:"
 MARK = "|"  # stands between words that are encoded as one text
-MARKED_WORDS = 1 << 14
+JOINED_WORDS = 1 << 12
 
 
 class Packing:
@@ -47,7 +48,7 @@ class Packing:
         self.bins = bins
         self.fills = fills
         # Lower is better: fewer sequences, then fuller ones.
-        self.key = len(bins), -sum(fill * fill for fill in fills)
+        self.key = len(bins), -sum(map(mul, fills, fills))
 
     def rank(self) -> tuple[int, int]:
         return self.key
@@ -72,8 +73,11 @@ def best_fit(packing: Packing, loose: list[int], sizes: list[int], capacity: int
     rooms: list[list[int]] = [[] for _ in range(capacity + 1)]
     some = 0  # a bit for every size of room that is there
     for i, fill in enumerate(fills):
-        rooms[capacity - fill].append(i)
-        some |= 1 << capacity - fill
+        if fill < capacity:
+            rooms[capacity - fill].append(i)
+    for room, there in enumerate(rooms):
+        if there:
+            some |= 1 << room
     for piece in sorted(loose):
         size = sizes[piece]
         fitting = some >> size
@@ -88,8 +92,10 @@ def best_fit(packing: Packing, loose: list[int], sizes: list[int], capacity: int
             at, room = len(bins), capacity
             bins.append([piece])
             fills.append(size)
-        rooms[room - size].append(at)
-        some |= 1 << room - size
+        if room > size:
+            if not rooms[room - size]:
+                some |= 1 << room - size
+            rooms[room - size].append(at)
     return Packing(bins, fills)
 
 
@@ -243,10 +249,50 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length",
                         F.col("places").alias("offset"))
 
 
-def _stem(word: str) -> str:
-    """The word without the sentence signs behind its last letter or digit."""
-    stem = word.rstrip(SIGNS)
-    return stem if stem and stem[-1].isalnum() else word
+def _packed(ids: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """Ids as the bytes of 32-bit numbers, one value up to each stop."""
+    offsets = np.concatenate(([0], 4 * stops)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(stops), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
+
+
+def _word_encoder(tokenizer):
+    """From different words to the ids of each, by as few calls and texts as the tokenizer allows."""
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    # In models that mark the end of a word, every word of letters ends with one of these ids.
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    last = np.ones(tokenizer.get_vocab_size(), bool)
+    tokens = tokenizer.get_vocab(with_added_tokens=False)
+    last[[i for token, i in tokens.items() if not suffix or not token.endswith(suffix)]] = False
+    spelled = bool(suffix) and sum(len(token) == len(suffix) + 1 and token.endswith(suffix) for token in tokens) >= 256
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, np.int64) for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_part(words: list[str]) -> pa.Array:
+        # One long text costs much less than a text for each word.
+        if spelled and all(map(str.isalpha, words)):
+            ids = encode([" ".join(words)])[0]
+            stops = np.flatnonzero(last[ids]) + 1
+            if len(stops) == len(words):
+                return _packed(ids, stops)
+        if len(mark) == 1 and not any(MARK in word for word in words):
+            ids = encode([f" {MARK} ".join(words)])[0]
+            marks = np.flatnonzero(ids == mark[0])
+            if len(marks) == len(words) - 1:
+                return _packed(np.delete(ids, marks), np.append(marks, len(ids)) - np.arange(len(words)))
+        found = encode(words)
+        return _packed(np.concatenate(found), np.cumsum([*map(len, found)]))
+
+    def encode_words(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The words, in another order, and their ids."""
+        marked, letters = pc.match_substring(words, MARK), pc.utf8_is_alpha(words)
+        kinds = letters, marked, pc.invert(pc.or_(letters, marked))
+        sorted_words = [words.filter(kind) for kind in kinds]
+        parts = [_packed(np.array([], np.int64), np.array([], np.int64))]
+        parts += [encode_part([*part]) for some in sorted_words for part in batched(some.to_pylist(), JOINED_WORDS)]
+        return pa.concat_arrays(sorted_words), pa.concat_arrays(parts)
+
+    return encode_words
 
 
 @lru_cache(maxsize=1)
@@ -254,7 +300,7 @@ def _piecer(definition: str, capacity: int, end_id: int):
     """From an array of texts to the number of tokens of each and the checksums of its pieces.
 
     Tasks that share a Python process share the words it remembers, at most
-    about ``MEMO_BYTES``.
+    about ``MEMO_BYTES`` besides those of the texts at hand.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from tokenizers import Tokenizer
@@ -262,52 +308,58 @@ def _piecer(definition: str, capacity: int, end_id: int):
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    encode_words = _word_encoder(tokenizer)
+    normalized = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
     end = np.array([end_id], "<u4").tobytes()
-    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
-    memo: dict[str, bytes] = {}
-    size = 0
+    step = 4 * capacity
+    known, known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
     checked = False
 
-    def encode(texts: list[str]):
-        return tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-
-    def remember(words: set[str]) -> None:
-        nonlocal size
-        if size >= MEMO_BYTES:
-            memo.clear()
-            size = 0
-        new = [word for word in words if word not in memo]
-        plain = [word for word in new if MARK not in word] if len(mark) == 1 else []
-        for part in batched(plain, MARKED_WORDS):
-            # One long text costs much less than a text for each word.
-            ids = np.array(encode([f" {MARK} ".join(part)])[0].ids, "<u4")
-            marks = np.flatnonzero(ids == mark[0])
-            if len(marks) == len(part) - 1:
-                packed = ids.tobytes()
-                starts, stops = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(packed)]
-                memo.update(zip(part, map(packed.__getitem__, map(slice, starts, stops)), strict=True))
-        for part in batched([word for word in new if word not in memo], MARKED_WORDS):
-            memo.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(part, encode([*part]), strict=True))
-        size += sum(ENTRY_BYTES + len(memo[word]) for word in new)
+    def ids_of(words: pa.Array) -> pa.Array:
+        nonlocal known, known_ids
+        coded = words.dictionary_encode()
+        different = coded.dictionary
+        at = pc.index_in(different, known)
+        if at.null_count:
+            if known.nbytes + known_ids.nbytes > MEMO_BYTES:
+                known, known_ids, at = known[:0], known_ids[:0], pa.nulls(len(different), pa.int32())
+            new, ids = encode_words(different.filter(at.is_null()))
+            at = pc.coalesce(at, pc.add(pc.index_in(different, new), len(known)))
+            known, known_ids = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, ids])
+        return known_ids.take(at.take(coded.indices))
+
+    def ids_of_vocabulary(words: pa.Array) -> pa.Array:
+        """Sentence signs behind the last letter or digit of a word are looked up apart from it."""
+        bare = pc.ascii_rtrim(words, SIGNS)
+        before = pc.utf8_slice_codeunits(bare, -1).dictionary_encode()
+        # Some letters are normalized to a letter and an accent, which would stay with the signs.
+        parts = pa.array([normalized(sign)[-1:].isalnum() for sign in before.dictionary.to_pylist()], pa.bool_())
+        stems = pc.if_else(parts.take(before.indices), bare, words)
+        signed = pc.not_equal(pc.binary_length(stems), pc.binary_length(words))
+        lengths = pc.utf8_length(stems.filter(signed)).to_pylist()
+        signs = [word[n:] for word, n in zip(words.filter(signed).to_pylist(), lengths, strict=True)]
+        ids = ids_of(pa.concat_arrays([stems, pa.array(signs, pa.string())]))
+        behind = pc.replace_with_mask(pa.repeat(b"", len(words)), signed, ids[len(words):])
+        return pc.binary_join_element_wise(ids[:len(words)], behind, b"")
 
     def cut(texts: pa.Array) -> list[pa.Array]:
         nonlocal checked
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_pylist()
-        stems = [*map(_stem, vocabulary)]
-        signs = [word[len(stem):] for word, stem in zip(vocabulary, stems, strict=True)]
-        remember({*stems, *signs})
-        packed = [memo[stem] + memo[sign] if sign else memo[stem] for stem, sign in zip(stems, signs, strict=True)]
+        found = ids_of_vocabulary(words.vocabulary).cast(pa.large_binary()).take(pa.array(words.codes))
+        _, offsets, data = found.buffers()
+        places = np.frombuffer(offsets, np.int64)[words.offsets] if len(found) else words.offsets
+        view = memoryview(data or b"").cast("B")
         counts, checksums = [], []
-        for start, stop in zip(words.offsets, words.offsets[1:], strict=False):
-            ids = memoryview(b"".join(map(packed.__getitem__, words.codes[start:stop].tolist())) + end)
+        for start, stop in pairwise(places.tolist()):
+            ids = view[start:stop]
             if not checked and stop > start:
                 checked = True
                 whole = tokenizer.encode(texts[len(counts)].as_py(), add_special_tokens=False).ids
-                if np.array(whole, "<u4").tobytes() != ids[:-4]:
+                if np.array(whole, "<u4").tobytes() != ids:
                     raise ValueError("the tokenizer doesn't split texts at white space and before sentence signs")
-            counts.append(len(ids) // 4)
-            checksums.append([zlib.crc32(ids[at:at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity)])
+            counts.append(len(ids) // 4 + 1)
+            sums = [zlib.crc32(ids[at:at + step]) for at in range(0, len(ids) + 4, step)]
+            checksums.append([*sums[:-1], zlib.crc32(end, sums[-1])])
         return [pa.array(counts, pa.int64()), pa.array(checksums, pa.list_(pa.int64()))]
 
     return cut

@@ -75,6 +75,69 @@ def test_many_words_are_encoded_as_one_text(monkeypatch):
     assert len(sent) < len(words) / 10
 
 
+def checked_piecer(texts, capacity=CAPACITY):
+    """The checksums of all texts' pieces, compared with the library's own encoding."""
+    with open(PATH, encoding="utf-8") as file:
+        definition = file.read()
+    counts, checksums = _piecer.__wrapped__(definition, capacity, 0)(pa.array(texts, pa.string()))
+    whole = tokenizers.Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    for text, encoding, count, found in zip(texts, whole, counts.to_pylist(), checksums.to_pylist(), strict=True):
+        ids = [*encoding.ids, 0]
+        assert count == len(ids), text
+        assert found == [zlib.crc32(np.array(ids[at:at + capacity], "<u4").tobytes()) for at in range(0, len(ids), capacity)], text
+
+
+def test_letters_that_are_normalized_apart_keep_their_signs():
+    """The accent that these letters leave behind is one token with the sign after it."""
+    checked_piecer(["plain text, first.", "\u0958, \u0958", "x\u0130? \u0130!", "\u0958 \u0130 abc"])
+
+
+def test_random_texts_get_the_librarys_tokens():
+    """Texts made up of letters, accents, signs and white space that normalizers and word patterns treat specially."""
+    letters = "abcDEÉéİıßΣσς\ufb01ǅ|｜'’,.!?;:1²½ \t\n\u2003 \u0331\u0301\u0307\u0345\u0958汉🙂\u200d<|>endoftextH٣ªⅣ"
+    chance = random.Random(3)
+    checked_piecer(["plain text, first.", *("".join(chance.choices(letters, k=chance.randint(0, 60))) for _ in range(5000))])
+
+
+def test_words_of_letters_are_encoded_without_marks(monkeypatch):
+    """Known words aren't sent again, and new ones go together with nothing between them but a space."""
+    sent = []
+    with open(PATH, encoding="utf-8") as file:
+        definition = file.read()
+    library = tokenizers.Tokenizer.from_str(definition)
+
+    class Watched:
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", SimpleNamespace(from_str=lambda _: Watched()))
+    cut = _piecer.__wrapped__(definition, CAPACITY, 0)
+    cut(pa.array(["one two three", "three four"]))
+    assert "one two three four" in sent
+    sent.clear()
+    cut(pa.array(["four five", "one"]))
+    assert sent == ["five"]
+
+
+def test_words_are_forgotten_when_there_are_too_many(monkeypatch):
+    monkeypatch.setattr("labelflow.llm.packing.MEMO_BYTES", 0)
+    with open(PATH, encoding="utf-8") as file:
+        cut = _piecer.__wrapped__(file.read(), CAPACITY, 0)
+    for text in ("one two, three", "three four5.", "one two, three"):
+        counts, checksums = cut(pa.array([text]))
+        assert checksums.to_pylist() == [[zlib.crc32(np.array(encoded(text), "<u4").tobytes())]]
+
+
+def test_pieces_of_full_length_stand_alone():
+    sizes = [12, 5, 12, 7, 6, 12, 6]
+    packing, closed = evolve(sizes, [], 12, 1)
+    assert closed and sorted(np.bincount(packing, weights=sizes)) == [12] * 5
+
+
 def test_empty_table(spark):
     assert pack_texts(spark.createDataFrame([], "doc_id long, text string"), PATH, CAPACITY).count() == 0
 
