process_recorded_runs: carry flow state over only for conversations cut between blocks

Symptom: process_recorded_runs shuffled 39 MB for an input of 40,000 frames and 2,189 counter polls, mostly to assemble two-way flows.
Evidence: Both scans over a conversation's packets joined every packet with a table of one row per conversation and block. The join dealt all packets out again, and short conversations made that table as long as the packets.
Fix: Only the first and last conversation of a block can go on in another block. Their few tails, two per block at most, are broadcast; all other conversations hand nothing on. The second scan now goes on where the first one left the packets, without a copy in between.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1580 -> 1847 s, shuffle 3.68 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 25 -> 33 s, peak JVM execution memory of a task 463 -> 463 MB; at 6 GB of input CPU 9431 -> 7450 s, shuffle 23.87 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 6.46 GB, longest task 51 -> 63 s, peak JVM execution memory of a task 570 -> 638 MB; with hot keys, at 1 GB of input CPU 2191 -> 1213 s, shuffle 3.68 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 463 -> 463 MB.

@@ -6,7 +6,8 @@ partitions by (key, block) instead: previous-row values, carried values and
 running sums are computed inside each block, and a small table with one row
 per (key, block) carries each block's tail into the next.  A block is a time
 bucket, or a stretch of about equally many rows set by ``even_blocks`` for
-keys that can be busy within one bucket.
+keys that can be busy within one bucket.  Stretches cut few keys, so their
+tails are broadcast and the rows stay where the block was put together.
 """
 
 from __future__ import annotations
@@ -20,13 +21,21 @@ DEFAULT_BUCKET_US = 60 * 1_000_000
 
 
 def even_blocks(df: DataFrame, part: list[str], order: list[str] = ("ts_us", "frame_no"), name: str = "block") -> DataFrame:
-    """``df`` with the number of its stretch of rows in ``(part, order)``, written once.
+    """``df``, written once, with the stretch of rows in ``(part, order)`` that each row of a cut key lies in.
 
     Spark cuts the sorted order into stretches of about equally many rows,
     however these are spread over keys and time, so the rows of one busy
-    key and minute lie in many stretches.  Stretches are numbered in order.
+    key and minute lie in many stretches.  Stretches are numbered from 1 in
+    order.  A key that lies in one stretch as a whole has the number 0: only
+    the first and last key of a stretch can go on in another one.
     """
-    return materialize(df.repartitionByRange(*part, *order).withColumn(name, F.spark_partition_id()))
+    cut = materialize(df.repartitionByRange(*part, *order).withColumn(name, F.spark_partition_id() + 1))
+    key = F.struct(*part)
+    ends = cut.groupBy(name).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    split = ends.select(name, F.explode(F.array("_first", "_last")).alias("_split")).groupBy("_split").agg(
+        F.min(name).alias("_from"), F.max(name).alias("_to")).where("_from < _to").select("_split")
+    return cut.join(F.broadcast(split), key == F.col("_split"), "left").withColumn(  # fewer keys than stretches
+        name, F.when(F.col("_split").isNotNull(), F.col(name)).otherwise(0)).drop("_split")
 
 
 def ordered_scan(df: DataFrame, part: list[str], order: list[str] = ("ts_us", "frame_no"),
@@ -48,8 +57,8 @@ def ordered_scan(df: DataFrame, part: list[str], order: list[str] = ("ts_us", "f
     lags, carries, sums = lags or {}, carries or {}, sums or {}
     order = list(order)
     okey = F.struct(*[F.col(c) for c in order])
-    b = "_bkt"
-    d = df.withColumn(b, F.col(block_col) if block_col else F.floor(F.col(time_col) / F.lit(bucket_us)).cast("long"))
+    b = block_col or "_bkt"
+    d = df if block_col else df.withColumn(b, F.floor(F.col(time_col) / F.lit(bucket_us)).cast("long"))
     d = d.withColumns({f"_lv_{k}": v for k, v in lags.items()})
     d = d.withColumns({f"_cv_{k}": v for k, (v, _) in carries.items()})
     d = d.withColumns({f"_sv_{k}": v for k, v in sums.items()})
@@ -68,7 +77,7 @@ def ordered_scan(df: DataFrame, part: list[str], order: list[str] = ("ts_us", "f
     tail_aggs += [F.max_by(F.col(f"_cv_{k}"), F.when(F.col(f"_cv_{k}").isNotNull(), okey)).alias(f"_t_{k}")
                   for k in carries]
     tail_aggs += [F.sum(f"_sv_{k}").alias(f"_tot_{k}") for k in sums]
-    tails = d.groupBy(*part, b).agg(*tail_aggs)
+    tails = (d.where(F.col(b) > 0) if block_col else d).groupBy(*part, b).agg(*tail_aggs)
     wt = Window.partitionBy(*part).orderBy(b)
     prior = wt.rowsBetween(Window.unboundedPreceding, -1)
     cross = [*part, b, F.lag("_one").over(wt).isNotNull().alias("_has_prev_bkt")]
@@ -80,6 +89,8 @@ def ordered_scan(df: DataFrame, part: list[str], order: list[str] = ("ts_us", "f
     # Key columns may hold nulls (a null key is a group of its own), so the join is null-safe.
     tails = tails.select(*[F.col(c).alias(f"_k_{c}") for c in [*part, b]],
                          *[c for c in tails.columns if c not in (*part, b)])
+    if block_col:
+        tails = F.broadcast(tails)  # two rows per stretch at most, as only cut keys have any
     cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in [*part, b]]
     d = d.join(tails, on=cond, how="left").drop(*[f"_k_{c}" for c in [*part, b]])
     first_in_bucket = ~F.col("_has_prev_in")

@@ -58,3 +58,26 @@ def test_rows_of_a_busy_key_spread_over_blocks(spark, small_blocks):
     wrong = scanned.where("k = 'busy'").where(
         "place != ts_us - int(ts_us / 10) or before >= ts_us or ts_us - before > 2")
     assert wrong.count() == 0
+
+
+def test_only_keys_cut_between_blocks_hand_values_on(spark, small_blocks):
+    """Keys with missing parts are keys too, whether they are cut or lie in one block."""
+    rows = spark.range(6000).select(
+        F.when(F.col("id") % 3 > 0, F.lit("a")).alias("k"), F.when(F.col("id") % 2 > 0, F.col("id") % 500).alias("n"),
+        F.col("id").alias("ts_us"), F.col("id").alias("frame_no"))
+    cut = even_blocks(rows, ["k", "n"])
+    blocks = {(r.k, r.n): r.blocks for r in cut.groupBy("k", "n").agg(F.collect_set("block").alias("blocks")).collect()}
+    assert len(blocks[None, None]) > 1 and len(blocks["a", None]) > 1
+    assert all((found == [0]) == (len(found) == 1) for found in blocks.values()) and sum(found == [0] for found in blocks.values()) > 400
+    scanned = ordered_scan(cut, ["k", "n"], block_col="block", lags={"before": F.col("ts_us")},
+                           carries={"first": (F.col("ts_us"), True)}, sums={"place": F.lit(1)})
+    assert scanned._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 0
+    expected = {}
+    for r in sorted(rows.collect(), key=lambda r: r.ts_us):
+        expected.setdefault((r.k, r.n), []).append(r.ts_us)
+    found = scanned.collect()
+    assert len(found) == 6000
+    for r in found:
+        times = expected[r.k, r.n]
+        assert times[r.place - 1] == r.first == r.ts_us
+        assert r.has_prev == (r.place > 1) and r.before == (times[r.place - 2] if r.place > 1 else None)
