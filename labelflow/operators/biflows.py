flow_activity_features: move packets once, without what can be worked out later

Symptom: flow_activity_features shuffled 307 MB to describe the flows of 360,400 frames.
Evidence: Every packet was moved five times to be put into its flow, each time with both endpoints twice, as source and target and in order, and with copies of its time for the scan to carry over.
Fix: Packets now move with their endpoints once, in order, and whether the source is the lower one. The scan deals the rows out before it adds the values that it carries over, and a second scan over the same blocks finds the rows in place. The change before this one already broadcasts the tails of cut conversations.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 826 -> 672 s, shuffle 3.28 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 261 -> 261 MB; at 6 GB of input CPU 3578 -> 2699 s, shuffle 21.33 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 42 -> 46 s, peak JVM execution memory of a task 570 -> 638 MB; with hot keys, at 1 GB of input CPU 761 -> 615 s, shuffle 3.28 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 261 -> 261 MB.

@@ -60,9 +60,15 @@ def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US, bulk_gap_
     a = F.struct(F.col("ip_src").alias("ip"), F.col("sport").alias("port"))
     bb = F.struct(F.col("ip_dst").alias("ip"), F.col("dport").alias("port"))
     lo, hi = F.least(a, bb), F.greatest(a, bb)
-    p = p.withColumns({"lo_ip": lo["ip"], "lo_port": lo["port"], "hi_ip": hi["ip"], "hi_port": hi["port"]})
-    p = p.withColumn("from_lo", (F.col("ip_src") == F.col("lo_ip")) & (F.col("sport") == F.col("lo_port")))
-    p = even_blocks(p, CONV)
+    # Packets move with their endpoints once, in order, and whether the source is the lower one.
+    p = p.select("run_id", "source_file", "frame_no", "ts_us", "proto", "payload", "hdr", "bits", "tcp_window",
+                 lo["ip"].alias("lo_ip"), lo["port"].alias("lo_port"), hi["ip"].alias("hi_ip"), hi["port"].alias("hi_port"),
+                 (a <= bb).alias("src_is_lo"))
+
+    def endpoint(is_lo: Column) -> list[Column]:
+        return [F.when(is_lo, F.col(f"lo_{part}")).otherwise(F.col(f"hi_{part}")) for part in ("ip", "port")]
+    (src_ip, src_port), (dst_ip, dst_port) = endpoint(F.col("src_is_lo")), endpoint(~F.col("src_is_lo"))
+    p = even_blocks(p, CONV).withColumn("from_lo", (src_ip == F.col("lo_ip")) & (src_port == F.col("lo_port")))
     # Pass 1: previous packet of the conversation, last packet from each endpoint,
     # and the previous payload packet.
     pay = F.col("payload") > 0
@@ -84,10 +90,10 @@ def flow_packets(frames: DataFrame, timeout_us: int = FLOW_TIMEOUT_US, bulk_gap_
         "seg_seq": (F.col("new_flow") | (gap > IDLE_US)).cast("long"),
         "run_seq": new_run.cast("long"),
     }, carries={"first": (F.when(F.col("new_flow"), F.struct(
-        F.col("ip_src").alias("ip_src"), F.col("sport").alias("sport"), F.col("ip_dst").alias("ip_dst"),
-        F.col("dport").alias("dport"), F.col("ts_us").alias("ts_us"))), True)})
+        src_ip.alias("ip_src"), src_port.alias("sport"), dst_ip.alias("ip_dst"),
+        dst_port.alias("dport"), F.col("ts_us").alias("ts_us"))), True)})
     start = F.col("first.ts_us")
-    fwd = (F.col("ip_src") == F.col("first.ip_src")) & (F.col("sport") == F.col("first.sport"))
+    fwd = (src_ip == F.col("first.ip_src")) & (src_port == F.col("first.sport"))
     prev_dir = F.when(F.col("from_lo"), F.col("prev_lo_ts")).otherwise(F.col("prev_hi_ts"))
     return materialize(p.select(
         *FLOW, "seg_seq", "run_seq", "frame_no", "ts_us", fwd.alias("fwd"), "from_lo", "payload", "hdr", "bits", "tcp_window",

@@ -58,10 +58,10 @@ def ordered_scan(df: DataFrame, part: list[str], order: list[str] = ("ts_us", "f
     order = list(order)
     okey = F.struct(*[F.col(c) for c in order])
     b = block_col or "_bkt"
-    d = df if block_col else df.withColumn(b, F.floor(F.col(time_col) / F.lit(bucket_us)).cast("long"))
-    d = d.withColumns({f"_lv_{k}": v for k, v in lags.items()})
-    d = d.withColumns({f"_cv_{k}": v for k, (v, _) in carries.items()})
-    d = d.withColumns({f"_sv_{k}": v for k, v in sums.items()})
+    rows = df if block_col else df.withColumn(b, F.floor(F.col(time_col) / F.lit(bucket_us)).cast("long"))
+    values = {f"_lv_{k}": v for k, v in lags.items()} | {f"_cv_{k}": v for k, (v, _) in carries.items()} \
+        | {f"_sv_{k}": v for k, v in sums.items()}
+    d = (rows.repartition(*part, b) if block_col else rows).withColumns(values)  # rows move before they get the values
     w = Window.partitionBy(*part, b).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -77,7 +77,7 @@ def ordered_scan(df: DataFrame, part: list[str], order: list[str] = ("ts_us", "f
     tail_aggs += [F.max_by(F.col(f"_cv_{k}"), F.when(F.col(f"_cv_{k}").isNotNull(), okey)).alias(f"_t_{k}")
                   for k in carries]
     tail_aggs += [F.sum(f"_sv_{k}").alias(f"_tot_{k}") for k in sums]
-    tails = (d.where(F.col(b) > 0) if block_col else d).groupBy(*part, b).agg(*tail_aggs)
+    tails = (rows.where(F.col(b) > 0).withColumns(values) if block_col else d).groupBy(*part, b).agg(*tail_aggs)
     wt = Window.partitionBy(*part).orderBy(b)
     prior = wt.rowsBetween(Window.unboundedPreceding, -1)
     cross = [*part, b, F.lag("_one").over(wt).isNotNull().alias("_has_prev_bkt")]

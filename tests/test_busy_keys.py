@@ -6,7 +6,8 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from labelflow.operators.biflows import biflow_features
+from labelflow.functions.decode import decode_headers
+from labelflow.operators.biflows import biflow_features, flow_packets
 from labelflow.operators.sequences import even_blocks, ordered_scan
 from tests import brute
 
@@ -81,3 +82,28 @@ def test_only_keys_cut_between_blocks_hand_values_on(spark, small_blocks):
         times = expected[r.k, r.n]
         assert times[r.place - 1] == r.first == r.ts_us
         assert r.has_prev == (r.place > 1) and r.before == (times[r.place - 2] if r.place > 1 else None)
+
+
+def test_second_scan_finds_the_rows_in_place(spark, small_blocks):
+    rows = spark.range(4000).select((F.col("id") % 7).alias("k"), F.col("id").alias("ts_us"), F.col("id").alias("frame_no"))
+    once = ordered_scan(even_blocks(rows, ["k"]), ["k"], block_col="block", lags={"before": F.col("ts_us")})
+    starts = F.coalesce(F.col("ts_us") - F.col("before") > 7, F.lit(True)).cast("int")
+    twice = ordered_scan(once.drop("has_prev"), ["k"], block_col="block", sums={"starts": starts})
+    assert twice.where("starts != 1").count() == 0 and twice.count() == 4000
+    # All rows move once, and those of cut keys once more to find what their blocks hand on.
+    assert twice._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 2
+
+
+def test_packets_with_cut_headers_keep_their_direction(spark):
+    """Frames that end before or inside a port or an address, also between ports of one host."""
+    ends = [(CLIENT, SERVER), (SERVER, CLIENT), (CLIENT, (CLIENT[0], 80)), ((CLIENT[0], 80), CLIENT)]
+    rows = [("010124-1", f"{pair}-{size}.pcap", 1, 1_700_000_000_000_000, 1, bytearray(_frame(*ends[pair], 2, 0)[:size]))
+            for pair in range(len(ends)) for size in (25, 28, 32, 35, 36, 37, 38, 54)]
+    frames = spark.createDataFrame(rows, "run_id string, source_file string, frame_no long, ts_us long, link_type int, frame binary")
+    decoded = {r.source_file: (r.ip_src, r.src_port, r.ip_dst, r.dst_port) for r in decode_headers(frames).collect()}
+    found = {r.source_file: r for r in flow_packets(frames).collect()}
+    assert set(found) == set(decoded) and len(found) == len(rows)
+    for name, r in found.items():
+        assert (r.first.ip_src, r.first.sport, r.first.ip_dst, r.first.dport) == decoded[name]
+        whole = decoded[name][0] is not None and decoded[name][1] is not None
+        assert r.fwd is (True if whole else None)
